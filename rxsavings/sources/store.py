@@ -47,7 +47,11 @@ class SummaryStore:
             f"CREATE TABLE IF NOT EXISTS {self.table} ({cols}) USING parquet "
             f"OPTIONS ('partitionOverwriteMode' 'dynamic') "
             f"PARTITIONED BY ({parts}) LOCATION {_sql_text(self.path)}")
-        self.spark.sql(f"ALTER TABLE {self.table} RECOVER PARTITIONS")
+        try:
+            self.spark.sql(f"ALTER TABLE {self.table} RECOVER PARTITIONS")
+        except Exception as exc:  # a new store has no folder yet
+            if "FileNotFound" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
+                raise
 
     def read(self) -> DataFrame:
         """The stored rows, in the summary's column order."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -50,6 +51,8 @@ def duck(scale: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
