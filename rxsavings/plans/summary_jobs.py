@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsavings.functions.columns import short_drug_class
-from rxsavings.operators import quality, reports
+from rxsavings.operators import quality, reports, summary
 from rxsavings.operators.ordering import number_in_order
 from rxsavings.operators.view import SummaryFilter, filtered_view, summary_view
-from rxsavings.plans.common_sql import (SAVED_ROWS_SQL, SUMMARY_VIEW_SQL, cents,
-                                        money_label, per_rx, recode)
+from rxsavings.plans.common_sql import (SAVED_ROWS_SQL, SUMMARY_VIEW_SQL,
+                                        UNIT_PRICE_BUILD_SQL, money_label, per_rx, recode)
 from rxsavings.sources.tables import Tables
 
 
@@ -355,3 +355,22 @@ SELECT * FROM (
                  WHEN drug_class IS NULL THEN 'class_missing' END AS reason
   FROM ({SAVED_ROWS_SQL}) s) r
 WHERE reason IS NOT NULL"""
+
+
+def top_saving_drugs_rebuilt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten generics that would save the most, from a fresh unit-price build of the claims."""
+    t = Tables(spark, tables_dir)
+    return reports.top_saving_drugs(summary_view(
+        summary.build_from_unit_prices(t.rx_claims, t.drug_ref, t.price_list)))
+
+
+TOP_SAVING_DRUGS_REBUILT_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY diff DESC, generic_name ASC NULLS LAST) AS INTEGER)
+           AS rank, generic_name, diff, total, mc_total, rx_ct, per_rx
+  FROM (SELECT generic_name, diff, total, mc_total, rx_ct, {per_rx('diff', 'rx_ct')} AS per_rx
+        FROM (SELECT generic_name, coalesce(sum(total - mc_total), 0) AS diff,
+                     coalesce(sum(total), 0) AS total, coalesce(sum(mc_total), 0) AS mc_total,
+                     CAST(sum(rx_ct) AS BIGINT) AS rx_ct
+              FROM ({UNIT_PRICE_BUILD_SQL}) b GROUP BY generic_name) g) g2) r
+WHERE rank <= 10"""
