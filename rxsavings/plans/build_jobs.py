@@ -61,7 +61,7 @@ BUILD_FROM_PREPRICED_SQL = PREPRICED_BUILD_SQL
 def build_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn the reprice feed into summary rows in a new store; return them."""
     store = _new_store(spark, "feed-build")
-    store.replace_datasets(feed_rows(Tables(spark, tables_dir)))
+    store.replace_dataset(feed_rows(Tables(spark, tables_dir)), summary.FEED_DATASET)
     return store.read()
 
 
