@@ -99,6 +99,12 @@ def round_half_away(x: str | Column, places: int = 2) -> Column:
     return F.round(col(x) * scale, 0) / scale
 
 
+def benchmark_plus_fee(nadac: str | Column = "nadac", rx_ct: str | Column = "rx_ct",
+                       fee: int = DEFAULT_BENCHMARK_FEE) -> Column:
+    """Benchmark cost with a dispensing fee added per prescription."""
+    return col(nadac) + col(rx_ct) * F.lit(fee)
+
+
 def per_prescription(amount: str | Column, rx_ct: str | Column) -> Column:
     """Amount per prescription in cents; NULL when there are no prescriptions."""
     return round_half_away(F.try_divide(col(amount).cast("double"), col(rx_ct)))

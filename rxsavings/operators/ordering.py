@@ -16,10 +16,9 @@ def number_in_order(df: DataFrame, order: Column, name: str = "position") -> Dat
     is shifted by the row count of the partitions before it.  Only the per-partition
     counts are combined in one place.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(parts, order).sortWithinPartitions(order)
+    ensure_checkpoint_dir(df.sparkSession)
+    # No fixed partition count: adaptive execution sizes the range partitions from the data.
+    tagged = (df.repartitionByRange(order).sortWithinPartitions(order)
               .withColumns({"_part": F.spark_partition_id(),
                             "_row": F.monotonically_increasing_id()})
               .checkpoint(eager=True))

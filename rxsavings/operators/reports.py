@@ -11,7 +11,8 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxsavings.functions.columns import (BENCHMARK_FEES, DEFAULT_BENCHMARK_FEE, count_label,
+from rxsavings.functions.columns import (BENCHMARK_FEES, DEFAULT_BENCHMARK_FEE,
+                                         benchmark_plus_fee, count_label,
                                          count_sum, dollars_label, money_label, month_start,
                                          per_prescription, sum0)
 from rxsavings.operators.ordering import number_in_order, top_n, top_n_per_group
@@ -106,7 +107,7 @@ def totals_by_month(view: DataFrame) -> DataFrame:
 
 def _with_benchmark_fee(view: DataFrame, fee: int) -> DataFrame:
     return (view.where(F.col("nadac").isNotNull())
-            .withColumn("nadac", F.col("nadac") + F.col("rx_ct") * F.lit(fee)))
+            .withColumn("nadac", benchmark_plus_fee("nadac", "rx_ct", fee)))
 
 
 def monthly_spend(view: DataFrame, fee: int = DEFAULT_BENCHMARK_FEE) -> DataFrame:

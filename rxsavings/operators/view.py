@@ -16,6 +16,15 @@ from rxsavings import schemas
 from rxsavings.functions.columns import savings, short_drug_class
 
 
+def union_summaries(*summaries: DataFrame) -> DataFrame:
+    """Several summaries as one, by column name, duplicates kept."""
+    rows = [schemas.conform(s) for s in summaries]
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
+
+
 def summary_view(summary: DataFrame, datasets: Sequence[str] = ()) -> DataFrame:
     """Chosen datasets (all when none is chosen) with `diff` and short class names.
 

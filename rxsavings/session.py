@@ -17,9 +17,28 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Remove checkpoint files once the DataFrames that wrote them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
+def sizing_conf(input_bytes: int, executors_cores: int,
+                target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partition settings for a run over `input_bytes` of claims on `executors_cores` cores.
+
+    Shuffles start with enough partitions that each holds about `target_partition_bytes`
+    (at least two waves of tasks), and adaptive execution merges the small ones; scans
+    split files into pieces of at most 256 MB so a task's input fits in memory.
+    """
+    partitions = max(2 * executors_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(app_name: str = "rxsavings", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings; `conf` overrides them."""

@@ -52,16 +52,40 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
+# At most this many touched (dataset, year, month) partitions are named in a partition
+# filter; a batch touching more reads the store through a semi-join instead.
+MAX_NAMED_PARTITIONS = 10_000
+
+
+def _partition_label(*cols) -> "F.Column":
+    return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
+
+
+def touched_months(store: SummaryStore, updated: DataFrame) -> DataFrame:
+    """The store's rows in the (dataset, year, month) partitions that `updated` touches.
+
+    The touched partitions are named in a filter on the partition columns, so only their
+    folders are listed and read; the list is bounded by datasets times months.
+    """
+    months = updated.select(*MONTH_PARTITIONS).distinct()
+    labels = [r[0] for r in months.select(_partition_label(*MONTH_PARTITIONS))
+              .limit(MAX_NAMED_PARTITIONS + 1).collect()]
+    if len(labels) <= MAX_NAMED_PARTITIONS:
+        return store.read().where(_partition_label(*MONTH_PARTITIONS).isin(labels))
+    return store.read().join(broadcast_if_small(months), list(MONTH_PARTITIONS), "left_semi")
+
+
 def merge_months(store: SummaryStore, updated: DataFrame) -> None:
     """Write changed summary keys into the months they belong to, keeping the other keys."""
     keys = list(schemas.SUMMARY_KEYS)
-    months = broadcast_if_small(updated.select(*MONTH_PARTITIONS).distinct())
-    current = store.read().join(months, list(MONTH_PARTITIONS), "left_semi").alias("cur")
+    current = touched_months(store, updated).alias("cur")
     changed = updated.alias("new")
     same_key = [F.col(f"cur.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
     kept = current.join(changed, same_key, "left_anti")
-    # Cut the lineage to the store before overwriting the partitions it was read from.
-    merged = kept.unionByName(updated).checkpoint(eager=True)
+    # One file per month partition keeps later reads of the month cheap.  The checkpoint
+    # cuts the lineage to the store before its partitions are overwritten.
+    merged = (kept.unionByName(updated).repartition(*MONTH_PARTITIONS)
+              .checkpoint(eager=True))
     store.replace_datasets(merged)
 
 

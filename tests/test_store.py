@@ -58,3 +58,22 @@ def test_write_summary_job_twice_gives_same_store(spark):
     second = [tuple(r) for r in build_jobs.write_summary(spark, tables_dir("sf0.001")).collect()]
     assert_same_rows(first, second)
     assert os.path.isdir(tables_dir("sf0.001"))
+
+
+def test_loading_chosen_datasets_prunes_partitions(spark):
+    from rxsavings.operators.view import summary_view
+    store = _store(spark)
+    store.replace_datasets(builders.summary(spark, [_row("a", 1.0), _row("b", 2.0)]))
+    view = summary_view(store.read(), ["b"])
+    plan = view._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dataset" in plan and "(dataset" in plan
+    assert [r.total for r in view.collect()] == [2.0]
+
+
+def test_union_and_narrowing(spark):
+    from rxsavings.operators.view import union_summaries
+    from rxsavings.schemas import downcast_floats
+    a = builders.summary(spark, [_row("a", 1234567.89)])
+    both = union_summaries(a, a)
+    assert both.count() == 2 and both.collect()[0].total == 1234567.89
+    assert downcast_floats(a).collect()[0].total == 1234567.875

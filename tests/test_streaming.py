@@ -44,3 +44,17 @@ def test_kpi_stream(spark):
     r = claims_stream.kpi_by_dataset(spark.read.parquet(f"{root}/out")).collect()[0]
     assert (r.dataset, r.total, r.mc_total, r.diff, r.rx_ct, r.per_rx) == \
         ("payer_a", 1748.0, 334.0, 1414.0, 6, 235.67)
+
+
+def test_merge_reads_only_touched_partitions(spark):
+    root = tempfile.mkdtemp(prefix="touch-", dir="/tmp")
+    store = claims_stream.monthly_store(spark, f"{root}/store")
+    rows = [("a", "p", "g", "c", 2024, m, True, False, 1.0, 1.0, 1.0, 1) for m in range(1, 7)]
+    store.replace_datasets(builders.summary(spark, rows))
+    updated = builders.summary(spark, [("a", "p", "g", "c", 2024, 3, True, False, 5.0, 1.0, 1.0, 2)])
+    current = claims_stream.touched_months(store, updated)
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "InMemoryFileIndex(1 paths)" in plan
+    claims_stream.merge_months(store, updated)
+    got = sorted((r.month, r.total, r.rx_ct) for r in store.read().collect())
+    assert got == [(1, 1.0, 1), (2, 1.0, 1), (3, 5.0, 2), (4, 1.0, 1), (5, 1.0, 1), (6, 1.0, 1)]
