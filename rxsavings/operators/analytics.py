@@ -115,3 +115,19 @@ def distinct_pharmacies_by_month(claims: DataFrame, rsd: float = 0.01) -> DataFr
     return (claims.groupBy("dataset", F.year("dos").alias("year"), F.month("dos").alias("month"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("claims"),
                  F.approx_count_distinct("pharmacy_id", rsd).cast("bigint").alias("pharmacies")))
+
+
+def savings_by_labeler(priced: DataFrame, drug_ref: DataFrame) -> DataFrame:
+    """Saving, spend and prescriptions per labeler (the package's manufacturer code).
+
+    Priced rows are totalled per package first, so the join to the drug reference sees
+    one row per package, not per claim.
+    """
+    from rxsavings.operators.sizing import broadcast_if_small
+    per_package = priced.groupBy("ndc").agg(
+        *_money("total", "mc_total", "diff"), F.count(F.lit(1)).cast("bigint").alias("rx_ct"))
+    labelers = broadcast_if_small(drug_ref.select("ndc", "labeler_code"))
+    return (per_package.join(labelers, "ndc", "inner").groupBy("labeler_code")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("packages"),
+                 *_money("total", "mc_total", "diff"), count_sum().alias("rx_ct"))
+            .withColumn("per_rx", per_prescription("diff", "rx_ct")))

@@ -187,3 +187,19 @@ def nadac_price_history(nadac_price: DataFrame) -> DataFrame:
     return (nadac_price.groupBy("ndc", "effective_date", "end_date", "unit_price", "pricing_unit")
             .agg(F.min("as_of_date").alias("first_seen"),
                  F.count(F.lit(1)).cast("bigint").alias("snapshots")))
+
+
+def cost_plus_coverage_by_class(claims: DataFrame, drug_ref: DataFrame,
+                                price_list: DataFrame) -> DataFrame:
+    """Per drug class and service month: generic claim rows and the share with a cost-plus price."""
+    m = _price_matches(_claims_by_package_day(claims), drug_ref, price_list) \
+        .where(F.col("is_brand") == F.lit(False))
+    classes = broadcast_if_small(drug_attributes(drug_ref).select(
+        F.col("ndc").alias("_c_ndc"), "drug_class"))
+    n = F.col("_n")
+    return (m.join(classes, F.col("ndc") == F.col("_c_ndc"), "inner")
+            .groupBy("drug_class", F.year("dos").alias("year"), F.month("dos").alias("month"))
+            .agg(F.sum(n).cast("bigint").alias("generic_claims"),
+                 F.coalesce(F.sum(F.when(F.col("_matches") > 0, n)), F.lit(0)).cast("bigint")
+                 .alias("priced"))
+            .withColumn("share", F.col("priced") / F.col("generic_claims")))

@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from rxsavings.operators import analytics, quality, summary
 from rxsavings.operators.pricing import CLAIM_COLUMNS, priced_claims
-from rxsavings.plans.common_sql import (BACKDATED_PRICES_SQL, PRICED_CLAIMS_ALL_SQL,
-                                        SAVED_ROWS_SQL, UNIT_PRICE_BUILD_SQL, per_rx)
+from rxsavings.plans.common_sql import (BACKDATED_PRICES_SQL, FEE, MATCHED_CLAIMS_SQL,
+                                        PRICED_CLAIMS_ALL_SQL, SAVED_ROWS_SQL,
+                                        UNIT_PRICE_BUILD_SQL, per_rx)
 from rxsavings.session import work_dir
 from rxsavings.sources.tables import Tables
 
 B = f"({UNIT_PRICE_BUILD_SQL}) b"
+_MATCHED_FOR_LABELER_SQL = f"""
+SELECT ndc, qty * icp_unit AS total, qty * unit_price + {FEE} AS mc_total,
+       qty * icp_unit - (qty * unit_price + {FEE}) AS diff
+FROM ({MATCHED_CLAIMS_SQL}) m"""
 P = f"({PRICED_CLAIMS_ALL_SQL}) p"
 
 
@@ -255,3 +260,39 @@ WITH s AS (SELECT year, month, coalesce(sum(total), 0) AS saved_total,
 SELECT coalesce(s.year, n.year) AS year, coalesce(s.month, n.month) AS month, saved_total,
        saved_rx_ct, new_total, new_rx_ct, new_total - saved_total AS total_change
 FROM s FULL OUTER JOIN n ON s.year = n.year AND s.month = n.month"""
+
+
+def savings_by_labeler(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which labelers' generics drive the savings: totals per labeler code."""
+    t = Tables(spark, tables_dir)
+    return analytics.savings_by_labeler(_priced(t), t.drug_ref)
+
+
+SAVINGS_BY_LABELER_SQL = f"""
+SELECT labeler_code, packages, total, mc_total, diff, rx_ct, {per_rx('diff', 'rx_ct')} AS per_rx
+FROM (SELECT d.labeler_code, count(DISTINCT p.ndc) AS packages,
+             coalesce(sum(p.total), 0) AS total, coalesce(sum(p.mc_total), 0) AS mc_total,
+             coalesce(sum(p.diff), 0) AS diff, count(*) AS rx_ct
+      FROM ({_MATCHED_FOR_LABELER_SQL}) p JOIN drug_ref d ON p.ndc = d.ndc
+      GROUP BY d.labeler_code) s"""
+
+
+def cost_plus_coverage_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the price list is thin: share of generic claims with a cost-plus price."""
+    t = Tables(spark, tables_dir)
+    return quality.cost_plus_coverage_by_class(t.rx_claims, t.drug_ref, t.price_list)
+
+
+COST_PLUS_COVERAGE_BY_CLASS_SQL = f"""
+SELECT drug_class, year, month, generic_claims, priced, priced / generic_claims AS share
+FROM (SELECT d.gpi_0_category AS drug_class, CAST(year(k.dos) AS INTEGER) AS year,
+             CAST(month(k.dos) AS INTEGER) AS month, count(*) AS generic_claims,
+             count(*) FILTER (WHERE k.matches > 0) AS priced
+      FROM (SELECT c.ndc, c.dos,
+                   (SELECT count(*) FROM ({BACKDATED_PRICES_SQL}) p
+                     WHERE p.gpi = d2.gpi AND p.size = d2.size AND p.is_brand = d2.is_brand
+                       AND c.dos BETWEEN p.effective_date AND p.end_date) AS matches
+            FROM rx_claims c JOIN drug_ref d2 ON c.ndc = d2.ndc
+            WHERE d2.is_brand = false) k
+      JOIN drug_ref d ON k.ndc = d.ndc
+      GROUP BY ALL) s"""
