@@ -158,27 +158,28 @@ def price_overlaps(price_list: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ended = F.sum(F.when((F.col("kind") == 1) & F.col("valid"), 1).otherwise(0)).over(sweep)
     swept = events.where((F.col("row") == 1) | F.col("valid")).withColumn("_ended", ended)
-    starts = swept.where(F.col("row") == 1)
-    per_key = starts.groupBy(*PRICE_KEY).agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.count(F.when(F.col("valid"), 1)).alias("_nv"),
-        F.coalesce(F.sum(F.when(F.col("valid"), F.col("_ended"))), F.lit(0)).alias("_apart"))
+    starts = swept.where(F.col("row") == 1).select(
+        *PRICE_KEY, F.lit(1).alias("_versions"),
+        F.when(F.col("valid"), 1).otherwise(0).alias("_valid"),
+        F.when(F.col("valid"), F.col("_ended")).otherwise(0).alias("_apart"),
+        F.lit(0).alias("_mixed"))
 
     inverted = prices.where(F.col("end_date").isNotNull() & ~valid).alias("i")
     ordinary = prices.where(valid).alias("v")
-    cross_overlaps = (inverted.join(
+    mixed = inverted.join(
         ordinary,
         [F.col(f"i.{k}") == F.col(f"v.{k}") for k in PRICE_KEY]
         + [F.col("v.effective_date") <= F.col("i.end_date"),
-           F.col("v.end_date") >= F.col("i.effective_date")], "inner")
-        .groupBy(*[F.col(f"i.{k}").alias(k) for k in PRICE_KEY])
-        .agg(F.count(F.lit(1)).alias("_mixed")))
-
-    pairs = (F.col("_nv") * (F.col("_nv") - 1) / 2 - F.col("_apart")
-             + F.coalesce(F.col("_mixed"), F.lit(0)))
-    return (per_key.join(cross_overlaps, PRICE_KEY, "left")
-            .select(*PRICE_KEY, F.col("versions").cast("bigint"),
-                    pairs.cast("bigint").alias("overlapping_pairs"))
+           F.col("v.end_date") >= F.col("i.effective_date")], "inner").select(
+        *[F.col(f"i.{k}").alias(k) for k in PRICE_KEY], F.lit(0).alias("_versions"),
+        F.lit(0).alias("_valid"), F.lit(0).alias("_apart"), F.lit(1).alias("_mixed"))
+
+    # Both kinds of rows are totalled per key in one aggregation.
+    per_key = starts.unionByName(mixed).groupBy(*PRICE_KEY).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("_versions", "_valid", "_apart", "_mixed")])
+    pairs = F.col("_valid") * (F.col("_valid") - 1) / 2 - F.col("_apart") + F.col("_mixed")
+    return (per_key.select(*PRICE_KEY, F.col("_versions").alias("versions"),
+                           pairs.cast("bigint").alias("overlapping_pairs"))
             .where(F.col("overlapping_pairs") > 0))
 
 

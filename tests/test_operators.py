@@ -24,8 +24,13 @@ def test_number_in_order_spans_partitions(spark):
     assert sorted(got, key=lambda t: t[0]) == expected
 
 
+def _backdate(start):
+    return D(2022, 12, 31) if start < D(2024, 5, 15) else start
+
+
 def _pairs_brute(rows):
     out = {}
+    rows = [(g, _backdate(s), e) for g, s, e in rows]
     for key, group in itertools.groupby(sorted(rows, key=lambda r: r[0]), key=lambda r: r[0]):
         g = list(group)
         pairs = sum(1 for a, b in itertools.combinations(g, 2)
@@ -37,12 +42,12 @@ def _pairs_brute(rows):
 
 def test_price_overlaps_against_brute_force(spark):
     rng = random.Random(3)
-    base = D(2024, 6, 1)
+    base = D(2024, 5, 15)
     rows = []
-    for k in range(12):
-        for _ in range(rng.randint(1, 6)):
-            start = base + dt.timedelta(days=rng.randint(-30, 30))
-            end = None if rng.random() < 0.15 else start + dt.timedelta(days=rng.randint(-10, 40))
+    for k in range(40):
+        for _ in range(rng.randint(1, 7)):
+            start = base + dt.timedelta(days=rng.randint(-600, 60))
+            end = None if rng.random() < 0.15 else start + dt.timedelta(days=rng.randint(-30, 90))
             rows.append((f"G{k}", start, end))
     rows += [rows[0], rows[0]]  # exact repeats form pairs
     prices = builders.price_list(spark, [(g, s, e, 1.0, False) for g, s, e in rows])
@@ -108,3 +113,18 @@ def test_feed_problems_first_rule(spark):
     ], REPRICE_FEED)
     got = [r.reason for r in feed.feed_problems(df).collect()]
     assert sorted(got) == ["bad_month", "bad_number", "ndc_malformed", "total_missing"]
+
+
+def test_number_in_order_without_adaptive_execution(spark):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled",
+                                             "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        df = spark.createDataFrame([(f"p{i:03d}",) for i in range(37)] + [(None,)], "x string")
+        got = sorted((r.position, r.x) for r in
+                     number_in_order(df, F.col("x").asc_nulls_first()).collect())
+        assert got == list(enumerate([None] + [f"p{i:03d}" for i in range(37)], start=1))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
