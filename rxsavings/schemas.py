@@ -55,6 +55,9 @@ SUMMARY_KEYS = ("dataset", "product", "generic_name", "drug_class", "year", "mon
                 "is_less", "affiliated")
 SUMMARY_MEASURES = ("total", "mc_total", "nadac", "rx_ct")
 
+# Running headline totals per dataset, as the claim stream keeps them.
+DATASET_TOTALS = _struct(("dataset", S), ("total", DBL), ("mc_total", DBL), ("rx_ct", L))
+
 # The one summary schema every build writes and every report reads.
 SUMMARY = _struct(
     ("dataset", S), ("product", S), ("generic_name", S), ("drug_class", S), ("year", I),

@@ -118,23 +118,32 @@ def start_summary_stream(spark: SparkSession, source_dir: str, drug_ref: DataFra
     return writer.start()
 
 
+def totals_store(spark: SparkSession, path: str) -> SummaryStore:
+    """A table of running totals per dataset, partitioned by dataset."""
+    return SummaryStore(spark, path, partition_by=("dataset",), schema=schemas.DATASET_TOTALS)
+
+
 def start_kpi_stream(spark: SparkSession, source_dir: str, drug_ref: DataFrame,
-                     price_list: DataFrame, output_path: str, checkpoint_dir: str,
+                     price_list: DataFrame, totals: SummaryStore, checkpoint_dir: str,
                      max_files_per_trigger: int | None = None,
                      processing_time: str | None = None) -> StreamingQuery:
-    """Start running headline totals per dataset; each batch rewrites the small result."""
+    """Start running headline totals per dataset (see `totals_store`).
+
+    The aggregation state is one row per dataset; each batch replaces the partitions of
+    the datasets it holds, so a replayed batch writes the same totals again.
+    """
     ensure_checkpoint_dir(spark)
     _use_rocksdb_state(spark)
     priced = priced_claims(claim_stream(spark, source_dir, max_files_per_trigger),
                            drug_ref, price_list)
-    totals = priced.groupBy("dataset").agg(sum0("total").alias("total"),
-                                           sum0("mc_total").alias("mc_total"),
-                                           F.count(F.lit(1)).cast("bigint").alias("rx_ct"))
+    running = priced.groupBy("dataset").agg(sum0("total").alias("total"),
+                                            sum0("mc_total").alias("mc_total"),
+                                            F.count(F.lit(1)).cast("bigint").alias("rx_ct"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        totals.replace_datasets(batch)
 
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(write)
+    writer = (running.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(processingTime=processing_time) if processing_time \
         else writer.trigger(availableNow=True)

@@ -35,3 +35,30 @@ def test_reports_read_only_needed_columns(spark):
     plan = _plan(summary_jobs.totals_by_month(spark, tables_dir("sf0.001")))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "generic_name" not in scan and "product" not in scan
+
+
+def test_shuffle_join_path_gives_the_same_summary(spark):
+    """With broadcasting disabled the claims are shuffled on the package code instead."""
+    from rxsavings.operators.sizing import BROADCAST_MAX_ROWS_CONF
+    from tests.conftest import assert_same_rows
+    t = Tables(spark, tables_dir("sf0.001"))
+    broadcast = [tuple(r) for r in build_jobs.unit_price_rows(t).collect()]
+    saved = {k: spark.conf.get(k, None) for k in (BROADCAST_MAX_ROWS_CONF,
+                                                  "spark.sql.autoBroadcastJoinThreshold",
+                                                  "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    spark.conf.set(BROADCAST_MAX_ROWS_CONF, "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = build_jobs.unit_price_rows(t)
+        shuffled = [tuple(r) for r in rows.collect()]
+        plan = _plan(rows)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert "NestedLoop" not in plan
+    assert_same_rows(shuffled, broadcast)

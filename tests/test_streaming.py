@@ -37,11 +37,12 @@ def test_kpi_stream(spark):
     root = tempfile.mkdtemp(prefix="kpi-", dir="/tmp")
     drugs = builders.drug_ref(spark, builders.EXAMPLE_DRUGS)
     prices = builders.price_list(spark, builders.EXAMPLE_PRICES)
+    totals = claims_stream.totals_store(spark, f"{root}/out")
     for part in (builders.EXAMPLE_CLAIMS[:4], builders.EXAMPLE_CLAIMS[4:]):
         builders.claims(spark, part).write.mode("append").parquet(f"{root}/landing")
-        claims_stream.start_kpi_stream(spark, f"{root}/landing", drugs, prices, f"{root}/out",
+        claims_stream.start_kpi_stream(spark, f"{root}/landing", drugs, prices, totals,
                                        f"{root}/checkpoint").awaitTermination()
-    r = claims_stream.kpi_by_dataset(spark.read.parquet(f"{root}/out")).collect()[0]
+    r = claims_stream.kpi_by_dataset(totals.read()).collect()[0]
     assert (r.dataset, r.total, r.mc_total, r.diff, r.rx_ct, r.per_rx) == \
         ("payer_a", 1748.0, 334.0, 1414.0, 6, 235.67)
 
