@@ -63,8 +63,13 @@ class SummaryStore:
         return rows.select(*[F.col(f.name) for f in self._columns if f.name not in exclude])
 
     def replace_datasets(self, rows: DataFrame) -> None:
-        """Replace every partition present in `rows`; other partitions stay as they are."""
-        self._in_table_order(rows).write.insertInto(self.table, overwrite=True)
+        """Replace every partition present in `rows`; other partitions stay as they are.
+
+        Rows are rebalanced on the partition columns first, so each partition is written
+        by few tasks in files near the advisory size, and a large dataset is split.
+        """
+        rows = self._in_table_order(rows).hint("rebalance", *self.partition_by)
+        rows.write.insertInto(self.table, overwrite=True)
 
     def replace_dataset(self, rows: DataFrame, dataset: str) -> None:
         """Make `rows` the whole of `dataset`; with no rows the dataset disappears."""
@@ -72,7 +77,8 @@ class SummaryStore:
             raise ValueError("replace_dataset needs a store partitioned by dataset alone")
         staged = rows.where(F.col("dataset") == F.lit(dataset))
         view = f"{self.table}_incoming"
-        self._in_table_order(staged, exclude=("dataset",)).createOrReplaceTempView(view)
+        self._in_table_order(staged, exclude=("dataset",)).hint("rebalance") \
+            .createOrReplaceTempView(view)
         try:
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.table} "
                            f"PARTITION (dataset = {_sql_text(dataset)}) SELECT * FROM {view}")

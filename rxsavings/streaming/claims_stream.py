@@ -82,10 +82,8 @@ def merge_months(store: SummaryStore, updated: DataFrame) -> None:
     changed = updated.alias("new")
     same_key = [F.col(f"cur.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
     kept = current.join(changed, same_key, "left_anti")
-    # One file per month partition keeps later reads of the month cheap.  The checkpoint
-    # cuts the lineage to the store before its partitions are overwritten.
-    merged = (kept.unionByName(updated).repartition(*MONTH_PARTITIONS)
-              .checkpoint(eager=True))
+    # The checkpoint cuts the lineage to the store before its partitions are overwritten.
+    merged = kept.unionByName(updated).checkpoint(eager=True)
     store.replace_datasets(merged)
 
 
