@@ -204,3 +204,14 @@ def cost_plus_coverage_by_class(claims: DataFrame, drug_ref: DataFrame,
                  F.coalesce(F.sum(F.when(F.col("_matches") > 0, n)), F.lit(0)).cast("bigint")
                  .alias("priced"))
             .withColumn("share", F.col("priced") / F.col("generic_claims")))
+
+
+def brand_claims_excluded(claims: DataFrame, drug_ref: DataFrame) -> DataFrame:
+    """Per payer and service month: claims of known packages that are brand (or of unknown
+    brand status), which the unit-price build leaves out, and what was paid for them."""
+    ref = broadcast_if_small(drug_ref.select("ndc", F.col("is_brand").alias("_brand")))
+    brandish = F.coalesce(F.col("_brand") != F.lit(False), F.lit(True))
+    return (claims.join(ref, "ndc", "inner").where(brandish)
+            .groupBy("dataset", F.year("dos").alias("year"), F.month("dos").alias("month"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("claims"),
+                 F.coalesce(F.sum(F.col("qty") * F.col("icp_unit")), F.lit(0.0)).alias("paid")))

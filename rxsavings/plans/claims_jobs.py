@@ -296,3 +296,17 @@ FROM (SELECT d.gpi_0_category AS drug_class, CAST(year(k.dos) AS INTEGER) AS yea
             WHERE d2.is_brand = false) k
       JOIN drug_ref d ON k.ndc = d.ndc
       GROUP BY ALL) s"""
+
+
+def brand_claims_excluded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the unit-price build does not cover: brand claims and their paid amount."""
+    t = Tables(spark, tables_dir)
+    return quality.brand_claims_excluded(t.rx_claims, t.drug_ref)
+
+
+BRAND_CLAIMS_EXCLUDED_SQL = """
+SELECT c.dataset, CAST(year(c.dos) AS INTEGER) AS year, CAST(month(c.dos) AS INTEGER) AS month,
+       count(*) AS claims, coalesce(sum(c.qty * c.icp_unit), 0) AS paid
+FROM rx_claims c JOIN drug_ref d ON c.ndc = d.ndc
+WHERE d.is_brand IS NULL OR d.is_brand = true
+GROUP BY ALL"""
