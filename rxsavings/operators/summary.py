@@ -29,8 +29,9 @@ def summarize(rows: DataFrame, count_rows: bool = True) -> DataFrame:
     is one prescription; otherwise an `rx_ct` column is summed.
     """
     rx = F.count(F.lit(1)).cast("bigint") if count_rows else count_sum("rx_ct")
-    keyed = rows.withColumns({"year": F.year("dos"), "month": F.month("dos")}) \
-        if "dos" in rows.columns else rows
+    keyed = rows
+    if "dos" in rows.columns:
+        keyed = rows.withColumns({"year": F.year("dos"), "month": F.month("dos")})
     out = keyed.groupBy(*schemas.SUMMARY_KEYS).agg(
         sum0("total").alias("total"), sum0("mc_total").alias("mc_total"),
         sum0("nadac").alias("nadac"), rx.alias("rx_ct"))
