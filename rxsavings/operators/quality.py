@@ -138,31 +138,34 @@ def price_overlaps(price_list: DataFrame) -> DataFrame:
     """Price keys whose backdated versions overlap, with the number of overlapping pairs.
 
     Two versions overlap when both ends are known and each starts no later than the
-    other ends.  Pairs are counted, not listed: a sweep over each key's start and end
-    dates counts, for every version, the versions that ended strictly before it starts;
-    the overlapping pairs are all pairs less those.  A version that ends before it starts
-    (never seen in a consistent list) overlaps no other such version, and its overlaps
-    with ordinary versions are found with a join restricted to those rows.
+    other ends.  Pairs are counted, not listed.  For ordinary versions (start <= end)
+    the overlapping pairs are all pairs less those where one ends strictly before the
+    other starts; those are counted by a running count of end dates over each key's
+    distinct days, so the sweep sees one row per (key, day) however many versions a key
+    has.  A version that ends before it starts (never seen in a consistent list)
+    overlaps no other such version; its overlaps with ordinary versions are found with a
+    join restricted to those rows.
     """
     prices = backdate_prices(price_list).select(*PRICE_KEY, "effective_date", "end_date")
     valid = (F.col("end_date").isNotNull() & F.col("effective_date").isNotNull()
              & (F.col("effective_date") <= F.col("end_date")))
+    flag = valid.cast("int")
     events = prices.select(*PRICE_KEY, F.explode(F.array(
-        F.struct(F.col("effective_date").alias("day"), F.lit(0).alias("kind"),
-                 valid.alias("valid"), F.lit(1).alias("row")),
-        F.struct(F.col("end_date").alias("day"), F.lit(1).alias("kind"),
-                 valid.alias("valid"), F.lit(0).alias("row")))).alias("e")).select(
+        F.struct(F.col("effective_date").alias("day"), F.lit(1).alias("rows"),
+                 flag.alias("starts"), F.lit(0).alias("ends")),
+        F.struct(F.when(valid, F.col("end_date")).alias("day"), F.lit(0).alias("rows"),
+                 F.lit(0).alias("starts"), flag.alias("ends")))).alias("e")).select(
         *PRICE_KEY, "e.*")
-    # Starts sort before ends on the same day, so only ends strictly before a start count.
-    sweep = Window.partitionBy(*PRICE_KEY).orderBy("day", "kind") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ended = F.sum(F.when((F.col("kind") == 1) & F.col("valid"), 1).otherwise(0)).over(sweep)
-    swept = events.where((F.col("row") == 1) | F.col("valid")).withColumn("_ended", ended)
-    starts = swept.where(F.col("row") == 1).select(
-        *PRICE_KEY, F.lit(1).alias("_versions"),
-        F.when(F.col("valid"), 1).otherwise(0).alias("_valid"),
-        F.when(F.col("valid"), F.col("_ended")).otherwise(0).alias("_apart"),
-        F.lit(0).alias("_mixed"))
+    by_day = events.groupBy(*PRICE_KEY, "day").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("rows", "starts", "ends")])
+    # Ends on days strictly before this one: a version ending on the day another starts
+    # still overlaps it.
+    earlier = Window.partitionBy(*PRICE_KEY).orderBy(F.col("day").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    swept = by_day.select(
+        *PRICE_KEY, F.col("rows").alias("_versions"), F.col("starts").alias("_valid"),
+        (F.col("starts") * F.coalesce(F.sum("ends").over(earlier), F.lit(0))).alias("_apart"),
+        F.lit(0).cast("bigint").alias("_mixed"))
 
     inverted = prices.where(F.col("end_date").isNotNull() & ~valid).alias("i")
     ordinary = prices.where(valid).alias("v")
@@ -171,11 +174,12 @@ def price_overlaps(price_list: DataFrame) -> DataFrame:
         [F.col(f"i.{k}") == F.col(f"v.{k}") for k in PRICE_KEY]
         + [F.col("v.effective_date") <= F.col("i.end_date"),
            F.col("v.end_date") >= F.col("i.effective_date")], "inner").select(
-        *[F.col(f"i.{k}").alias(k) for k in PRICE_KEY], F.lit(0).alias("_versions"),
-        F.lit(0).alias("_valid"), F.lit(0).alias("_apart"), F.lit(1).alias("_mixed"))
+        *[F.col(f"i.{k}").alias(k) for k in PRICE_KEY], *[F.lit(0).cast("bigint").alias(c)
+                                                        for c in ("_versions", "_valid", "_apart")],
+        F.lit(1).cast("bigint").alias("_mixed"))
 
     # Both kinds of rows are totalled per key in one aggregation.
-    per_key = starts.unionByName(mixed).groupBy(*PRICE_KEY).agg(
+    per_key = swept.unionByName(mixed).groupBy(*PRICE_KEY).agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("_versions", "_valid", "_apart", "_mixed")])
     pairs = F.col("_valid") * (F.col("_valid") - 1) / 2 - F.col("_apart") + F.col("_mixed")
     return (per_key.select(*PRICE_KEY, F.col("_versions").alias("versions"),
