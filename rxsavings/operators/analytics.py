@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rxsavings.functions.columns import (count_sum, month_index, month_start,
                                          per_prescription, sum0)
 from rxsavings.operators.ordering import top_n
-from rxsavings.operators.sizing import broadcast_if_small
 
 
 def _money(*names: str):
@@ -126,7 +125,7 @@ def savings_by_labeler(priced: DataFrame, drug_ref: DataFrame) -> DataFrame:
     """
     per_package = priced.groupBy("ndc").agg(
         *_money("total", "mc_total", "diff"), F.count(F.lit(1)).cast("bigint").alias("rx_ct"))
-    labelers = broadcast_if_small(drug_ref.select("ndc", "labeler_code"))
+    labelers = drug_ref.select("ndc", "labeler_code")
     return (per_package.join(labelers, "ndc", "inner").groupBy("labeler_code")
             .agg(F.count(F.lit(1)).cast("bigint").alias("packages"),
                  *_money("total", "mc_total", "diff"), count_sum().alias("rx_ct"))

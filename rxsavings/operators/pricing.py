@@ -49,7 +49,7 @@ def price_in_effect(price_list: DataFrame, day: dt.date) -> DataFrame:
 def join_drug_ref(claims: DataFrame, drug_ref: DataFrame,
                   claim_columns: tuple[str, ...] = CLAIM_COLUMNS) -> DataFrame:
     """Claims with package attributes; unknown, malformed and NULL codes drop."""
-    attrs = broadcast_if_small(drug_attributes(drug_ref))
+    attrs = drug_attributes(drug_ref)
     return claims.select(*claim_columns).join(attrs, "ndc", "inner")
 
 
@@ -126,8 +126,7 @@ def specialty_codes(price_list: DataFrame) -> DataFrame:
 
 def flag_specialty(df: DataFrame, price_list: DataFrame, gpi: str = "gpi") -> DataFrame:
     """`df` with `is_special`: whether its product code is a specialty item; NULL code, NULL."""
-    codes = broadcast_if_small(specialty_codes(price_list)
-                               .select(F.col("gpi").alias("_special_gpi")))
+    codes = specialty_codes(price_list).select(F.col("gpi").alias("_special_gpi"))
     return (df.join(codes, F.col(gpi) == F.col("_special_gpi"), "left")
             .withColumn("is_special", F.when(F.col(gpi).isNull(), F.lit(None).cast("boolean"))
                         .otherwise(F.col("_special_gpi").isNotNull()))
@@ -139,10 +138,9 @@ def join_nadac_interval(feed: DataFrame, nadac_price: DataFrame) -> DataFrame:
 
     Every matching benchmark row yields a row; a feed row with none keeps NULL cost.
     """
-    bench = broadcast_if_small(
-        nadac_price.where(F.col("end_date").isNotNull())
-        .select(F.col("ndc").alias("b_ndc"), F.col("effective_date").alias("b_start"),
-                F.col("end_date").alias("b_end"), F.col("unit_price")))
+    bench = (nadac_price.where(F.col("end_date").isNotNull())
+             .select(F.col("ndc").alias("b_ndc"), F.col("effective_date").alias("b_start"),
+                     F.col("end_date").alias("b_end"), F.col("unit_price")))
     dated = feed.withColumn("_on", month_start())
     cond = ((F.col("ndc") == F.col("b_ndc")) & (F.col("_on") >= F.col("b_start"))
             & (F.col("_on") <= F.col("b_end")))

@@ -74,7 +74,7 @@ def _claims_by_package_day(claims: DataFrame) -> DataFrame:
 
 def _price_matches(keyed: DataFrame, drug_ref: DataFrame, price_list: DataFrame) -> DataFrame:
     """(dataset, ndc, dos, _n) with the package category and the number of price matches."""
-    ref = broadcast_if_small(drug_attributes(drug_ref).select("ndc", "is_brand"))
+    ref = drug_attributes(drug_ref).select("ndc", "is_brand")
     packages = broadcast_if_small(
         generic_package_prices(drug_ref, backdate_prices(price_list))
         .select(F.col("ndc").alias("p_ndc"), "effective_date", "end_date"))
@@ -199,8 +199,7 @@ def cost_plus_coverage_by_class(claims: DataFrame, drug_ref: DataFrame,
     """Per drug class and service month: generic claim rows and the share with a cost-plus price."""
     m = _price_matches(_claims_by_package_day(claims), drug_ref, price_list) \
         .where(F.col("is_brand") == F.lit(False))
-    classes = broadcast_if_small(drug_attributes(drug_ref).select(
-        F.col("ndc").alias("_c_ndc"), "drug_class"))
+    classes = drug_attributes(drug_ref).select(F.col("ndc").alias("_c_ndc"), "drug_class")
     n = F.col("_n")
     return (m.join(classes, F.col("ndc") == F.col("_c_ndc"), "inner")
             .groupBy("drug_class", F.year("dos").alias("year"), F.month("dos").alias("month"))
@@ -213,7 +212,7 @@ def cost_plus_coverage_by_class(claims: DataFrame, drug_ref: DataFrame,
 def brand_claims_excluded(claims: DataFrame, drug_ref: DataFrame) -> DataFrame:
     """Per payer and service month: claims of known packages that are brand (or of unknown
     brand status), which the unit-price build leaves out, and what was paid for them."""
-    ref = broadcast_if_small(drug_ref.select("ndc", F.col("is_brand").alias("_brand")))
+    ref = drug_ref.select("ndc", F.col("is_brand").alias("_brand"))
     brandish = F.coalesce(F.col("_brand") != F.lit(False), F.lit(True))
     return (claims.join(ref, "ndc", "inner").where(brandish)
             .groupBy("dataset", F.year("dos").alias("year"), F.month("dos").alias("month"))

@@ -1,4 +1,10 @@
-"""Join-side sizing: broadcast a side only when it has been counted and found small."""
+"""Join-side sizing: broadcast a side only when its size is known to be small.
+
+A side that is a filtered, projected scan of a table is left to the planner: it compares
+the files' size with `spark.sql.autoBroadcastJoinThreshold`, and adaptive execution
+re-checks the real size at run time.  A side that is itself the result of a join has no
+usable estimate (the planner multiplies its inputs' sizes), so it is counted here first.
+"""
 
 from __future__ import annotations
 

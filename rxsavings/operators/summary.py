@@ -16,7 +16,7 @@ from rxsavings import schemas
 from rxsavings.functions.columns import (PRICE_CUTOFF, PRICE_FLOOR, SPECIALTY_FEE,
                                          STANDARD_FEE, count_sum, dispensing_fee,
                                          is_cheaper, sum0)
-from rxsavings.operators.pricing import (broadcast_if_small, drug_attributes,
+from rxsavings.operators.pricing import (drug_attributes,
                                          flag_specialty, join_nadac_interval, priced_claims)
 
 FEED_DATASET = "feed"
@@ -57,8 +57,7 @@ def build_from_prepriced(prepriced: DataFrame, drug_ref: DataFrame) -> DataFrame
     The product name is the claim's own; only the generic name and class come from the
     drug reference.  No de-duplication: every row counts.
     """
-    names = broadcast_if_small(drug_attributes(drug_ref).select("ndc", "generic_name",
-                                                                "drug_class"))
+    names = drug_attributes(drug_ref).select("ndc", "generic_name", "drug_class")
     kept = prepriced.where((F.col("is_cp_listed") == F.lit(True))
                            & (F.col("is_brand") == F.lit(False)))
     rows = (kept.select("dataset", "ndc", "product", "dos", "affiliated", "total",
@@ -78,8 +77,8 @@ def build_from_feed(typed_feed: DataFrame, nadac_price: DataFrame, drug_ref: Dat
     dispensing fee is added per row, whatever its prescription count.
     """
     with_cost = join_nadac_interval(typed_feed, nadac_price)
-    attrs = broadcast_if_small(drug_attributes(drug_ref).select(
-        "ndc", "gpi", "product", "generic_name", "drug_class"))
+    attrs = drug_attributes(drug_ref).select("ndc", "gpi", "product", "generic_name",
+                                             "drug_class")
     joined = flag_specialty(with_cost.join(attrs, "ndc", "inner"), price_list)
     rows = (joined
             .withColumn("mc_total", F.col("mc_ic") + dispensing_fee("is_special", standard_fee,
