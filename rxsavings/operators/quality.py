@@ -125,7 +125,8 @@ def nadac_coverage(priced: DataFrame) -> DataFrame:
 
 
 def validate_summary_files(saved: DataFrame) -> DataFrame:
-    """Saved summary rows breaking the summary contract, with the first broken rule."""
+    """Saved summary rows breaking the summary rules (month 1-12, at least one
+    prescription, both amounts, a class), with the first broken rule."""
     rows = schemas.conform(saved)
     reason = (F.when(~F.coalesce(F.col("month").between(1, 12), F.lit(False)), F.lit("bad_month"))
               .when(~F.coalesce(F.col("rx_ct") >= 1, F.lit(False)), F.lit("rx_ct_not_positive"))

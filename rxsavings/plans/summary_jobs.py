@@ -343,7 +343,7 @@ SAVINGS_REPORT_SQL = _savings_report_sql(SUMMARY_VIEW_SQL)
 
 
 def validate_summary_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Saved summary rows that break the summary contract, with the broken rule."""
+    """Saved summary rows that break the summary rules, with the broken rule."""
     return quality.validate_summary_files(Tables(spark, tables_dir).summary_files)
 
 
