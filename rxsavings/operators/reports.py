@@ -18,6 +18,7 @@ from rxsavings.functions.columns import (BENCHMARK_FEES, DEFAULT_BENCHMARK_FEE,
 from rxsavings.operators.ordering import number_in_order, top_n, top_n_per_group
 from rxsavings.operators.view import (SummaryFilter, filter_affiliation, filter_classes,
                                       filtered_view, summary_view)
+from rxsavings.session import ensure_checkpoint_dir
 
 METRICS = ("total", "diff", "per_rx")
 
@@ -193,10 +194,29 @@ def product_options(summary: DataFrame, datasets: Sequence[str] = (),
                            F.col("product").asc_nulls_first())
 
 
+def report_grain(view: DataFrame) -> DataFrame:
+    """The view totalled per (class, generic, month, benchmark known), in the view's columns.
+
+    Every dashboard report is a sum over these groups, so one aggregation of the view
+    serves them all; rows without a benchmark cost keep a NULL `nadac`, so the monthly
+    spend series still leaves them out.
+    """
+    return (view.groupBy("drug_class", "generic_name", "year", "month",
+                         F.col("nadac").isNull().alias("_no_benchmark"))
+            .agg(*_money("total", "mc_total", "diff"), count_sum().alias("rx_ct"),
+                 F.sum("nadac").alias("nadac"))
+            .drop("_no_benchmark"))
+
+
 def savings_report(summary: DataFrame, f: SummaryFilter = SummaryFilter(),
                    fee: int = DEFAULT_BENCHMARK_FEE, metric: str = "diff") -> DataFrame:
-    """One dashboard refresh under `f`, every report stacked as (report, key, measure, value)."""
-    view = filtered_view(summary, f)
+    """One dashboard refresh under `f`, every report stacked as (report, key, measure, value).
+
+    The filtered view is aggregated once to `report_grain`, which is checkpointed: the
+    five reports read that small aggregate instead of scanning the summary five times.
+    """
+    ensure_checkpoint_dir(summary.sparkSession)
+    view = report_grain(filtered_view(summary, f)).checkpoint(eager=True)
 
     def stack(report: str, df: DataFrame, key: Column | None, measures: Sequence[str]):
         keyed = df.withColumn("key", (key if key is not None else F.lit(None)).cast("string"))

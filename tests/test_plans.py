@@ -62,3 +62,9 @@ def test_shuffle_join_path_gives_the_same_summary(spark):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
     assert "NestedLoop" not in plan
     assert_same_rows(shuffled, broadcast)
+
+
+def test_savings_report_scans_the_summary_once(spark):
+    df = summary_jobs.savings_report(spark, tables_dir("sf0.001"))
+    assert "FileScan" not in _plan(df)
+    assert df.count() > 0
