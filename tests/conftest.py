@@ -28,7 +28,9 @@ def spark():
     builder = (SparkSession.builder.master("local[4]").appName("rxsavings-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
-               .config("spark.driver.memory", "4g"))
+               .config("spark.driver.memory", "4g")
+               .config("spark.sql.warehouse.dir",
+                       tempfile.mkdtemp(prefix="rxsavings-warehouse-", dir="/tmp")))
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     session = builder.getOrCreate()
