@@ -128,3 +128,14 @@ def test_number_in_order_without_adaptive_execution(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_glob_reads_every_matching_file_with_declared_schema(spark, tmp_path):
+    from rxsavings.schemas import RX_CLAIMS
+    from rxsavings.sources.tables import read_parquet
+    rows = [("N1", D(2024, 1, 1), 1.0, 1.0, 1.0, True)]
+    builders.claims(spark, rows * 2).write.parquet(str(tmp_path / "carrier_a.parquet"))
+    builders.claims(spark, rows * 3).write.parquet(str(tmp_path / "carrier_b.parquet"))
+    builders.claims(spark, rows).write.parquet(str(tmp_path / "other.parquet"))
+    df = read_parquet(spark, str(tmp_path / "carrier*.parquet"), RX_CLAIMS)
+    assert df.count() == 5 and df.schema == RX_CLAIMS
