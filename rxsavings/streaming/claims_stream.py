@@ -15,6 +15,8 @@ same partitions again: progress is checkpointed and nothing is counted twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,16 +77,49 @@ def touched_months(store: SummaryStore, updated: DataFrame) -> DataFrame:
     return store.read().join(broadcast_if_small(months), list(MONTH_PARTITIONS), "left_semi")
 
 
-def merge_months(store: SummaryStore, updated: DataFrame) -> None:
-    """Write changed summary keys into the months they belong to, keeping the other keys."""
-    keys = list(schemas.SUMMARY_KEYS)
-    current = touched_months(store, updated).alias("cur")
-    changed = updated.alias("new")
-    same_key = [F.col(f"cur.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
-    kept = current.join(changed, same_key, "left_anti")
-    # The checkpoint cuts the lineage to the store before its partitions are overwritten.
-    merged = kept.unionByName(updated).checkpoint(eager=True)
-    store.replace_datasets(merged)
+def committed_attempt(spark: SparkSession, staging_root: str, batch_id: int) -> str | None:
+    """The staging folder of a completed earlier attempt at `batch_id`, if there is one.
+
+    An attempt is complete once its marker folder `<attempt>.done`, written after the
+    attempt's data, holds the attempt's path.
+    """
+    try:
+        rows = spark.read.text(f"{staging_root}/batch-{batch_id}-*.done").collect()
+    except Exception as exc:  # no attempt has completed
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    paths = sorted(r.value for r in rows)
+    return paths[0] if paths else None
+
+
+def merge_months(store: SummaryStore, updated: DataFrame, staging_root: str | None = None,
+                 batch_id: int | None = None) -> None:
+    """Write changed summary keys into the months they belong to, keeping the other keys.
+
+    With a staging folder the merge is in two steps: the complete new contents of the
+    touched months are first written to a folder of this attempt, and only then copied
+    over the store's partitions.  A replay of the same batch after a failure finds a
+    completed attempt and copies it again, so a failure in the middle of the overwrite
+    cannot lose the months' other keys.
+    """
+    spark = updated.sparkSession
+    staged = committed_attempt(spark, staging_root, batch_id) if staging_root else None
+    if staged is None:
+        keys = list(schemas.SUMMARY_KEYS)
+        current = touched_months(store, updated).alias("cur")
+        changed = updated.alias("new")
+        same_key = [F.col(f"cur.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+        merged = current.join(changed, same_key, "left_anti").unionByName(updated)
+        if staging_root is None:
+            # Cut the lineage to the store before overwriting the partitions it was read from.
+            store.replace_datasets(merged.checkpoint(eager=True))
+            return
+        staged = f"{staging_root}/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+        schemas.conform(merged).write.parquet(staged)
+        spark.createDataFrame([(staged,)], "value string").coalesce(1) \
+            .write.text(f"{staged}.done")
+    store.replace_datasets(spark.read.schema(schemas.SUMMARY).parquet(staged))
 
 
 def start_summary_stream(spark: SparkSession, source_dir: str, drug_ref: DataFrame,
@@ -100,11 +135,13 @@ def start_summary_stream(spark: SparkSession, source_dir: str, drug_ref: DataFra
     totals = summarize(priced_claims(claim_stream(spark, source_dir, max_files_per_trigger),
                                      drug_ref, price_list))
 
+    staging = f"{checkpoint_dir.rstrip('/')}/merges"
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                merge_months(store, batch)
+                merge_months(store, batch, staging, batch_id)
         finally:
             batch.unpersist()
 

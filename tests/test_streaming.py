@@ -59,3 +59,24 @@ def test_merge_reads_only_touched_partitions(spark):
     claims_stream.merge_months(store, updated)
     got = sorted((r.month, r.total, r.rx_ct) for r in store.read().collect())
     assert got == [(1, 1.0, 1), (2, 1.0, 1), (3, 5.0, 2), (4, 1.0, 1), (5, 1.0, 1), (6, 1.0, 1)]
+
+
+def test_replayed_merge_recovers_from_an_interrupted_overwrite(spark):
+    import glob
+    import shutil
+    root = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
+    store = claims_stream.monthly_store(spark, f"{root}/store")
+    rows = [("a", "p", g, "c", 2024, 3, True, False, 1.0, 1.0, 1.0, 1) for g in ("g1", "g2")]
+    store.replace_datasets(builders.summary(spark, rows))
+    updated = builders.summary(spark, [("a", "p", "g1", "c", 2024, 3, True, False, 5.0, 1.0, 1.0, 2)])
+    staging = f"{root}/merges"
+    claims_stream.merge_months(store, updated, staging, 7)
+    first = sorted(tuple(r) for r in store.read().collect())
+    # Simulate a failure inside the overwrite: the month's folder is gone, not yet replaced.
+    for folder in glob.glob(f"{root}/store/dataset=a/year=2024/month=3"):
+        shutil.rmtree(folder)
+    assert store.read().count() == 0
+    claims_stream.merge_months(store, updated, staging, 7)
+    assert sorted(tuple(r) for r in store.read().collect()) == first
+    assert sorted((r.generic_name, r.total) for r in store.read().collect()) == \
+        [("g1", 5.0), ("g2", 1.0)]
