@@ -34,6 +34,15 @@ def split_claims(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
     return passing, failing
 
 
+def quarantine_claims(claims: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write the claims that cannot be repriced, with their reason, to `quarantine_path`
+    (partitioned by dataset, replacing those datasets) and return the other claims unchanged."""
+    passing, failing = split_claims(claims)
+    (failing.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dataset").parquet(quarantine_path))
+    return passing
+
+
 def validate_claims(claims: DataFrame) -> DataFrame:
     """Claims that cannot be repriced, with why: code missing or malformed, no qty, no price."""
     return split_claims(claims)[1].select("claim_id", "dataset", "ndc", "dos", "reason")

@@ -34,7 +34,7 @@ def validate_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims set aside before repricing, written to a quarantine table with the reason."""
     claims = Tables(spark, tables_dir).rx_claims
     path = work_dir(spark, "claims-quarantine")
-    quality.validate_claims(claims).write.mode("overwrite").partitionBy("dataset").parquet(path)
+    quality.quarantine_claims(claims, path)
     return spark.read.parquet(path).select("claim_id", "dataset", "ndc", "dos", "reason")
 
 

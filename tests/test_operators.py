@@ -139,3 +139,15 @@ def test_glob_reads_every_matching_file_with_declared_schema(spark, tmp_path):
     builders.claims(spark, rows).write.parquet(str(tmp_path / "other.parquet"))
     df = read_parquet(spark, str(tmp_path / "carrier*.parquet"), RX_CLAIMS)
     assert df.count() == 5 and df.schema == RX_CLAIMS
+
+
+def test_quarantine_passes_good_claims_on(spark, tmp_path):
+    # Made-up claims: a good one, a hyphenated code, a missing quantity, a missing price.
+    c = builders.claims(spark, [("00012345678", D(2024, 1, 1), 1.0, 1.0, None, None),
+                                ("0001-234-5678", D(2024, 1, 1), 1.0, 1.0, 1.0, True),
+                                ("00012345678", D(2024, 1, 1), None, 1.0, 1.0, True),
+                                ("00012345678", D(2024, 1, 1), -2.0, None, 1.0, True)])
+    passing = quality.quarantine_claims(c, str(tmp_path / "q"))
+    assert [r.claim_id for r in passing.collect()] == [1]
+    reasons = sorted(r.reason for r in spark.read.parquet(str(tmp_path / "q")).collect())
+    assert reasons == ["ndc_malformed", "price_missing", "qty_missing"]
