@@ -23,15 +23,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def sizing_conf(input_bytes: int, executors_cores: int,
+def sizing_conf(largest_shuffle_bytes: int, executors_cores: int,
                 target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
-    """Partition settings for a run over `input_bytes` of claims on `executors_cores` cores.
+    """Partition settings for a run whose largest shuffle moves `largest_shuffle_bytes`.
 
-    Shuffles start with enough partitions that each holds about `target_partition_bytes`
-    (at least two waves of tasks), and adaptive execution merges the small ones; scans
-    split files into pieces of at most 256 MB so a task's input fits in memory.
+    Shuffles start with enough partitions that the largest holds about
+    `target_partition_bytes` each (and at least two waves of tasks); adaptive execution
+    merges the partitions of smaller shuffles.  Scans split files into pieces of at most
+    `target_partition_bytes` so a task's input fits in memory.
     """
-    partitions = max(2 * executors_cores, -(-input_bytes // target_partition_bytes))
+    partitions = max(2 * executors_cores, -(-largest_shuffle_bytes // target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
