@@ -130,3 +130,17 @@ def savings_by_labeler(priced: DataFrame, drug_ref: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("packages"),
                  *_money("total", "mc_total", "diff"), count_sum().alias("rx_ct"))
             .withColumn("per_rx", per_prescription("diff", "rx_ct")))
+
+
+def savings_per_30_days(priced: DataFrame) -> DataFrame:
+    """Saving per 30 days of supply, per generic, so long fills compare with short ones.
+
+    Over priced rows with a known saving and a positive days' supply.
+    """
+    rows = priced.where(F.col("diff").isNotNull() & (F.col("days_supply") > 0))
+    return (rows.groupBy("generic_name")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("rx_ct"),
+                 F.sum("days_supply").cast("bigint").alias("days_supply"),
+                 F.sum("diff").alias("diff"))
+            .withColumn("diff_per_30_days",
+                        F.round(F.col("diff") / F.col("days_supply") * 30 * 100, 0) / 100))

@@ -310,3 +310,24 @@ SELECT c.dataset, CAST(year(c.dos) AS INTEGER) AS year, CAST(month(c.dos) AS INT
 FROM rx_claims c JOIN drug_ref d ON c.ndc = d.ndc
 WHERE d.is_brand IS NULL OR d.is_brand = true
 GROUP BY ALL"""
+
+
+def savings_per_30_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saving per 30 days of supply for every generic."""
+    return analytics.savings_per_30_days(_priced(Tables(spark, tables_dir), "days_supply"))
+
+
+SAVINGS_PER_30_DAYS_SQL = f"""
+SELECT generic_name, rx_ct, days_supply, diff,
+       round(diff / days_supply * 30 * 100) / 100 AS diff_per_30_days
+FROM (SELECT d.gpi_10_generic_name AS generic_name, count(*) AS rx_ct,
+             CAST(sum(c.days_supply) AS BIGINT) AS days_supply,
+             sum(c.qty * c.icp_unit - (c.qty * p.unit_price + {FEE})) AS diff
+      FROM rx_claims c
+      JOIN drug_ref d ON c.ndc = d.ndc
+      JOIN ({BACKDATED_PRICES_SQL}) p
+        ON d.gpi = p.gpi AND d.size = p.size AND d.is_brand = p.is_brand
+       AND c.dos BETWEEN p.effective_date AND p.end_date
+      WHERE d.is_brand = false AND c.days_supply > 0
+        AND c.qty * c.icp_unit - (c.qty * p.unit_price + {FEE}) IS NOT NULL
+      GROUP BY d.gpi_10_generic_name) s"""
