@@ -35,8 +35,12 @@ def con(scale):
 
 @pytest.mark.parametrize("mod,name", list(_pairs()))
 def test_job_matches_reference_sql(spark, scale, con, mod, name):
-    got = [tuple(r) for r in getattr(mod, name)(spark, tables_dir(scale)).collect()]
-    expected = con.execute(getattr(mod, name.upper() + "_SQL")).fetchall()
+    df = getattr(mod, name)(spark, tables_dir(scale))
+    got = [tuple(r) for r in df.collect()]
+    result = con.execute(getattr(mod, name.upper() + "_SQL"))
+    columns = [d[0] for d in result.description]
+    expected = result.fetchall()
+    assert df.columns == columns
     assert_same_rows(got, expected)
 
 
