@@ -53,13 +53,35 @@ def distinct_claims(claims: DataFrame) -> DataFrame:
     return claims.distinct()
 
 
+def row_fingerprint(df: DataFrame) -> tuple:
+    """Two 64-bit hashes of the whole row, equal for rows that `distinct()` treats as equal.
+
+    NULLs are recorded in a mask (the hash functions skip them), and negative zero is
+    folded into zero as grouping does.  Two differing rows share both hashes with a
+    probability of about 2**-128.
+    """
+    masks, values = [], []
+    for i, f in enumerate(df.schema.fields):
+        c = F.col(f.name)
+        if i % 62 == 0:
+            masks.append(F.lit(0).cast("long"))
+        bit = F.when(c.isNull(), F.lit(1 << (i % 62))).otherwise(F.lit(0)).cast("long")
+        masks[-1] = masks[-1] + bit
+        values.append(c + F.lit(0.0) if f.dataType.typeName() in ("double", "float") else c)
+    return F.xxhash64(*masks, *values), F.xxhash64(F.lit("second"), *masks, *values)
+
+
 def duplicate_claims_report(claims: DataFrame) -> DataFrame:
     """Claim numbers on two or more rows: row count and number of distinct versions.
 
-    Rows are first counted per distinct whole row, then per claim number; both steps
-    aggregate before their shuffle, so a claim number with many rows stays cheap.
+    Versions are told apart by a 128-bit fingerprint of the whole row, so the shuffles
+    carry (claim, fingerprint, count) instead of whole claim rows.  Rows are counted per
+    (claim, fingerprint) and then per claim; both steps aggregate before their shuffle,
+    so a claim number with many rows stays cheap.
     """
-    versions = claims.groupBy(*claims.columns).agg(F.count(F.lit(1)).alias("_n"))
+    fp1, fp2 = row_fingerprint(claims)
+    versions = (claims.select("claim_id", fp1.alias("_fp1"), fp2.alias("_fp2"))
+                .groupBy("claim_id", "_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_n")))
     return (versions.groupBy("claim_id")
             .agg(F.sum("_n").cast("bigint").alias("row_count"),
                  F.count(F.lit(1)).cast("bigint").alias("versions"))

@@ -151,3 +151,13 @@ def test_quarantine_passes_good_claims_on(spark, tmp_path):
     assert [r.claim_id for r in passing.collect()] == [1]
     reasons = sorted(r.reason for r in spark.read.parquet(str(tmp_path / "q")).collect())
     assert reasons == ["ndc_malformed", "price_missing", "qty_missing"]
+
+
+def test_fingerprint_tells_nulls_apart_and_folds_negative_zero(spark):
+    from rxsavings.operators.quality import row_fingerprint
+    df = spark.createDataFrame([(None, 1.0), (1.0, None), (0.0, 2.0), (-0.0, 2.0)],
+                               "a double, b double")
+    fp1, fp2 = row_fingerprint(df)
+    got = [tuple(r) for r in df.select(fp1, fp2).collect()]
+    assert got[0] != got[1] and got[2] == got[3]
+    assert df.distinct().count() == len(set(got))
