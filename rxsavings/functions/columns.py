@@ -84,8 +84,11 @@ def short_drug_class(drug_class: str | Column = "drug_class",
 
 
 def month_start(year: str | Column = "year", month: str | Column = "month") -> Column:
-    """First day of the month; an impossible year or month fails the job."""
-    return F.make_date(col(year), col(month), F.lit(1))
+    """First day of the month; an impossible month fails the job in any SQL mode."""
+    m = col(month)
+    bad = F.concat(F.lit("no such month: "), col(year).cast("string"), F.lit("-"), m.cast("string"))
+    return F.when(~m.between(1, 12), F.raise_error(bad)).otherwise(
+        F.make_date(col(year), m, F.lit(1)))
 
 
 def month_index(year: str | Column = "year", month: str | Column = "month") -> Column:

@@ -208,3 +208,9 @@ def test_r3_affiliation_column_must_be_unique(spark):
         summary.build_from_unit_prices(claims.withColumn("affiliate_code", F.lit(1)), drugs, prices)
     with pytest.raises(ValueError):
         summary.build_from_unit_prices(claims.drop("is_affiliated"), drugs, prices)
+
+
+def test_r15_impossible_month_fails_monthly_report(spark):
+    rows = builders.summary(spark, [_summary_row(month=13)])
+    with pytest.raises(Exception):
+        reports.monthly_spend(summary_view(rows)).collect()
