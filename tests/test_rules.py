@@ -214,3 +214,23 @@ def test_r15_impossible_month_fails_monthly_report(spark):
     rows = builders.summary(spark, [_summary_row(month=13)])
     with pytest.raises(Exception):
         reports.monthly_spend(summary_view(rows)).collect()
+
+
+# Made-up feed values that are not plain decimal numbers.
+NOT_PLAIN = [" 5", "5 ", "+5", ".5", "5.", "1e3", "0x10", "1_000", "5\n", "", "NaN", "1,5"]
+
+
+@pytest.mark.parametrize("text", NOT_PLAIN)
+def test_feed_rejects_text_that_is_not_a_plain_number(spark, text):
+    row = ("00012345678", "2024", "6", text, "1.0", "1.0", "1")
+    bad = feed.feed_problems(_feed(spark, [row])).collect()
+    assert [r.reason for r in bad] == ["bad_number"]
+    with pytest.raises(Exception):
+        feed.type_feed(_feed(spark, [row])).collect()
+
+
+@pytest.mark.parametrize("text,value", [("-3.25", -3.25), ("007", 7.0), ("84.0", 84.0)])
+def test_feed_accepts_plain_numbers(spark, text, value):
+    row = ("00012345678", "2024", "6", text, "1.0", "1.0", "1")
+    assert feed.feed_problems(_feed(spark, [row])).count() == 0
+    assert feed.type_feed(_feed(spark, [row])).collect()[0].qty == value
