@@ -80,3 +80,26 @@ def test_replayed_merge_recovers_from_an_interrupted_overwrite(spark):
     assert sorted(tuple(r) for r in store.read().collect()) == first
     assert sorted((r.generic_name, r.total) for r in store.read().collect()) == \
         [("g1", 5.0), ("g2", 1.0)]
+
+
+def test_running_stream_picks_up_files_as_they_arrive(spark):
+    root = tempfile.mkdtemp(prefix="live-", dir="/tmp")
+    drugs = builders.drug_ref(spark, builders.EXAMPLE_DRUGS)
+    prices = builders.price_list(spark, builders.EXAMPLE_PRICES)
+    store = claims_stream.monthly_store(spark, f"{root}/store")
+    first, second = builders.EXAMPLE_CLAIMS[:3], builders.EXAMPLE_CLAIMS[3:]
+    builders.claims(spark, first).coalesce(1).write.parquet(f"{root}/landing/part1")
+    q = claims_stream.start_summary_stream(spark, f"{root}/landing/*", drugs, prices, store,
+                                           f"{root}/checkpoint", processing_time="1 second")
+    try:
+        q.processAllAvailable()
+        after_first = store.read().count()
+        builders.claims(spark, second).coalesce(1).write.parquet(f"{root}/landing/part2")
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    expected = summary.build_from_unit_prices(builders.claims(spark, first + second), drugs, prices)
+    assert after_first == summary.build_from_unit_prices(
+        builders.claims(spark, first), drugs, prices).count()
+    assert_same_rows([tuple(r) for r in store.read().collect()],
+                     [tuple(r) for r in expected.collect()])
