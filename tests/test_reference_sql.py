@@ -51,3 +51,17 @@ def test_larger_scale(spark, name):
                if hasattr(importlib.import_module(f"rxsavings.plans.{m}"), name))
     got = [tuple(r) for r in getattr(mod, name)(spark, tables_dir("sf0.01")).collect()]
     assert_same_rows(got, duck("sf0.01").execute(getattr(mod, name.upper() + "_SQL")).fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,column", [("drug_class_options", "drug_class"),
+                                         ("product_options", "product"),
+                                         ("list_datasets", "dataset")])
+def test_positions_follow_byte_order_with_null_first(spark, scale, name, column):
+    from rxsavings.plans import summary_jobs
+    rows = getattr(summary_jobs, name)(spark, tables_dir(scale)).collect()
+    by_position = [r[column] for r in sorted(rows, key=lambda r: r.position)]
+    values = [v for v in by_position if v is not None]
+    expected = ([None] if None in by_position else []) + sorted(values, key=lambda v: v.encode())
+    assert by_position == expected
+    assert sorted(r.position for r in rows) == list(range(1, len(rows) + 1))
