@@ -76,3 +76,22 @@ def test_large_savings_report_scans_the_summary_once(spark):
         spark.conf.unset(SHARE_ABOVE_ROWS_CONF)
     assert "FileScan" not in _plan(shared)
     assert_same_rows([tuple(r) for r in shared.collect()], [tuple(r) for r in direct.collect()])
+
+
+def _all_jobs():
+    import importlib
+    for m in ("summary_jobs", "pricing_jobs", "claims_jobs", "build_jobs"):
+        mod = importlib.import_module(f"rxsavings.plans.{m}")
+        for const in sorted(n for n in dir(mod) if n.endswith("_SQL") and not n.startswith("_")):
+            job = getattr(mod, const[:-4].lower(), None)
+            if callable(job) and job.__module__ == mod.__name__:
+                yield job
+
+
+def test_no_job_plans_python_cartesian_or_nested_loops(spark):
+    bad = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "CartesianProduct",
+           "BroadcastNestedLoopJoin")
+    for job in _all_jobs():
+        plan = _plan(job(spark, tables_dir("sf0.001")))
+        found = [b for b in bad if b in plan]
+        assert not found, (job.__name__, found)
