@@ -9,8 +9,14 @@ claims.
 
 Each micro-batch emits the keys it changed, with their full running totals.  The merge
 rewrites only the (dataset, year, month) partitions those keys belong to, replacing the
-changed keys and keeping the others, so replaying a batch after a failure writes the
-same partitions again: progress is checkpointed and nothing is counted twice.
+changed keys and keeping the others.  It first writes the new contents of those months
+to a staging folder of the attempt and marks it done, then overwrites the store from it;
+a batch replayed after a failure reuses a completed attempt.  Progress and state are
+checkpointed, so a restart neither loses nor double-counts a claim.
+
+Starting a stream switches the session's state store to RocksDB when it still uses the
+default heap-backed store; this applies to streams started afterwards with new
+checkpoints.
 """
 
 from __future__ import annotations
