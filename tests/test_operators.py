@@ -161,3 +161,13 @@ def test_fingerprint_tells_nulls_apart_and_folds_negative_zero(spark):
     got = [tuple(r) for r in df.select(fp1, fp2).collect()]
     assert got[0] != got[1] and got[2] == got[3]
     assert df.distinct().count() == len(set(got))
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys):
+    from rxsavings.__main__ import jobs, main
+    from tests.conftest import tables_dir
+    assert {"kpi_summary", "build_from_unit_prices", "priced_claims"} <= set(jobs())
+    assert main(["--list"]) == 0
+    assert "kpi_summary:" in capsys.readouterr().out
+    assert main(["grand_totals", tables_dir("sf0.001"), "--show", "1"]) == 0
+    assert "rx_ct" in capsys.readouterr().out
