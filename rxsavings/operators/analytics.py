@@ -144,3 +144,32 @@ def savings_per_30_days(priced: DataFrame) -> DataFrame:
                  F.sum("diff").alias("diff"))
             .withColumn("diff_per_30_days",
                         F.round(F.col("diff") / F.col("days_supply") * 30 * 100, 0) / 100))
+
+
+def pharmacy_price_outliers(claims: DataFrame, min_claims: int = 20, factor: float = 2.0,
+                            accuracy: int = 10_000) -> DataFrame:
+    """Pharmacies paid far above the usual unit price for a package, per payer and month.
+
+    Over claims with a package code, a paid unit price and a positive quantity: for each
+    (dataset, package, year, month) with at least `min_claims` claims, the median paid
+    unit price (a merged quantile sketch, rank error at most 1/`accuracy`); for each
+    pharmacy there, its claims and average paid unit price.  Rows are kept where the
+    pharmacy's average exceeds `factor` times the median.
+    """
+    valid = claims.where(F.col("ndc").isNotNull() & F.col("icp_unit").isNotNull()
+                         & (F.col("qty") > 0))
+    keyed = valid.withColumns({"year": F.year("dos"), "month": F.month("dos")})
+    keys = ["dataset", "ndc", "year", "month"]
+    medians = (keyed.groupBy(*keys)
+               .agg(F.count(F.lit(1)).cast("bigint").alias("package_claims"),
+                    F.percentile_approx("icp_unit", 0.5, accuracy).alias("median_unit_price"))
+               .where(F.col("package_claims") >= min_claims))
+    by_pharmacy = (keyed.groupBy(*keys, "pharmacy_id")
+                   .agg(F.count(F.lit(1)).cast("bigint").alias("claims"),
+                        F.avg("icp_unit").alias("avg_unit_price")))
+    ratio = F.try_divide(F.col("avg_unit_price"), F.col("median_unit_price"))
+    return (by_pharmacy.join(medians, keys, "inner")
+            .withColumn("ratio", ratio)
+            .where(F.col("avg_unit_price") > F.col("median_unit_price") * F.lit(factor))
+            .select("dataset", "pharmacy_id", "ndc", "year", "month", "claims",
+                    "avg_unit_price", "package_claims", "median_unit_price", "ratio"))

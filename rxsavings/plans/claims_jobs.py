@@ -331,3 +331,8 @@ FROM (SELECT d.gpi_10_generic_name AS generic_name, count(*) AS rx_ct,
       WHERE d.is_brand = false AND c.days_supply > 0
         AND c.qty * c.icp_unit - (c.qty * p.unit_price + {FEE}) IS NOT NULL
       GROUP BY d.gpi_10_generic_name) s"""
+
+
+def pharmacy_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pharmacies paid more than twice a package's median unit price in a payer's month."""
+    return analytics.pharmacy_price_outliers(Tables(spark, tables_dir).rx_claims)
