@@ -147,3 +147,40 @@ def join_nadac_interval(feed: DataFrame, nadac_price: DataFrame) -> DataFrame:
     return (dated.join(bench, cond, "left")
             .withColumn("nadac", F.col("unit_price") * F.col("qty"))
             .drop("_on", "b_ndc", "b_start", "b_end"))
+
+
+def generic_substitution_savings(claims: DataFrame, drug_ref: DataFrame,
+                                 price_list: DataFrame, standard_fee: int = STANDARD_FEE,
+                                 specialty_fee: int = SPECIALTY_FEE) -> DataFrame:
+    """Brand claims a cost-plus generic could have filled, per payer and service month.
+
+    A brand claim (drug reference brand flag true) has a generic alternative when a
+    backdated generic price version of the same product code and size is valid on its
+    date of service.  It is priced at the cheapest such version (lowest unit price, then
+    the lower fee): quantity times unit price plus that version's fee.  The cheapest
+    version depends only on the package and the day, so it is found once per distinct
+    (package, day) and joined back to the claims.
+    """
+    brands = drug_attributes(drug_ref).where(F.col("is_brand") == F.lit(True)) \
+        .select("ndc", "gpi", "size")
+    generic = (backdate_prices(price_list)
+               .where((F.col("is_brand") == F.lit(False)) & F.col("end_date").isNotNull()
+                      & F.col("effective_date").isNotNull())
+               .select("gpi", "size", "effective_date", "end_date", "unit_price",
+                       dispensing_fee("is_special", standard_fee, specialty_fee).alias("fee")))
+    alternatives = broadcast_if_small(brands.join(generic, ["gpi", "size"], "inner"))
+    days = claims.select("ndc", "dos").distinct().alias("d")
+    a = alternatives.alias("a")
+    cheapest = (days.join(a, (F.col("d.ndc") == F.col("a.ndc"))
+                          & (F.col("d.dos") >= F.col("a.effective_date"))
+                          & (F.col("d.dos") <= F.col("a.end_date")), "inner")
+                .groupBy(F.col("d.ndc").alias("ndc"), F.col("d.dos").alias("dos"))
+                .agg(F.min(F.struct("unit_price", "fee")).alias("_best")))
+    rows = claims.join(cheapest, ["ndc", "dos"], "inner").withColumns({
+        "paid": F.col("qty") * F.col("icp_unit"),
+        "generic_cost": F.col("qty") * F.col("_best.unit_price") + F.col("_best.fee")})
+    return (rows.groupBy("dataset", F.year("dos").alias("year"), F.month("dos").alias("month"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("claims"),
+                 F.coalesce(F.sum("paid"), F.lit(0.0)).alias("paid"),
+                 F.coalesce(F.sum("generic_cost"), F.lit(0.0)).alias("generic_cost"))
+            .withColumn("saving", F.col("paid") - F.col("generic_cost")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxsavings.operators import analytics, quality, summary
+from rxsavings.operators import analytics, pricing, quality, summary
 from rxsavings.operators.pricing import CLAIM_COLUMNS, priced_claims
 from rxsavings.plans.common_sql import (BACKDATED_PRICES_SQL, FEE, MATCHED_CLAIMS_SQL,
                                         PRICED_CLAIMS_ALL_SQL, SAVED_ROWS_SQL,
@@ -336,3 +336,28 @@ FROM (SELECT d.gpi_10_generic_name AS generic_name, count(*) AS rx_ct,
 def pharmacy_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pharmacies paid more than twice a package's median unit price in a payer's month."""
     return analytics.pharmacy_price_outliers(Tables(spark, tables_dir).rx_claims)
+
+
+def generic_substitution_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brand claims a cost-plus generic could have filled, and what that would have saved."""
+    t = Tables(spark, tables_dir)
+    return pricing.generic_substitution_savings(t.rx_claims, t.drug_ref, t.price_list)
+
+
+GENERIC_SUBSTITUTION_SAVINGS_SQL = f"""
+WITH gp AS (SELECT gpi, size, effective_date, end_date, unit_price, {FEE} AS fee
+            FROM ({BACKDATED_PRICES_SQL}) b WHERE is_brand = false),
+best AS (SELECT c.ndc, c.dos, min({{'p': gp.unit_price, 'f': gp.fee}}) AS b
+         FROM (SELECT DISTINCT ndc, dos FROM rx_claims) c
+         JOIN drug_ref d ON c.ndc = d.ndc
+         JOIN gp ON d.gpi = gp.gpi AND d.size = gp.size
+          AND c.dos BETWEEN gp.effective_date AND gp.end_date
+         WHERE d.is_brand = true
+         GROUP BY c.ndc, c.dos)
+SELECT dataset, year, month, claims, paid, generic_cost, paid - generic_cost AS saving
+FROM (SELECT c.dataset, CAST(year(c.dos) AS INTEGER) AS year,
+             CAST(month(c.dos) AS INTEGER) AS month, count(*) AS claims,
+             coalesce(sum(c.qty * c.icp_unit), 0) AS paid,
+             coalesce(sum(c.qty * best.b.p + best.b.f), 0) AS generic_cost
+      FROM rx_claims c JOIN best ON c.ndc = best.ndc AND c.dos = best.dos
+      GROUP BY ALL) s"""
