@@ -173,3 +173,23 @@ def pharmacy_price_outliers(claims: DataFrame, min_claims: int = 20, factor: flo
             .where(F.col("avg_unit_price") > F.col("median_unit_price") * F.lit(factor))
             .select("dataset", "pharmacy_id", "ndc", "year", "month", "claims",
                     "avg_unit_price", "package_claims", "median_unit_price", "ratio"))
+
+
+def affiliated_pharmacy_markup(claims: DataFrame) -> DataFrame:
+    """Paid unit price at affiliated against other pharmacies for the same package and month.
+
+    Over claims with a package code, a paid unit price and a known affiliation: one row per
+    (dataset, package, year, month) with claims on both sides; markup is the affiliated
+    average over the other average, less one.  One aggregation, partial before its shuffle.
+    """
+    rows = claims.where(F.col("ndc").isNotNull() & F.col("icp_unit").isNotNull()
+                        & F.col("is_affiliated").isNotNull())
+    aff = F.col("is_affiliated")
+    out = (rows.groupBy("dataset", "ndc", F.year("dos").alias("year"), F.month("dos").alias("month"))
+           .agg(F.count(F.when(aff, 1)).cast("bigint").alias("affiliated_claims"),
+                F.avg(F.when(aff, F.col("icp_unit"))).alias("affiliated_unit_price"),
+                F.count(F.when(~aff, 1)).cast("bigint").alias("other_claims"),
+                F.avg(F.when(~aff, F.col("icp_unit"))).alias("other_unit_price"))
+           .where((F.col("affiliated_claims") > 0) & (F.col("other_claims") > 0)))
+    return out.withColumn("markup", F.try_divide(F.col("affiliated_unit_price"),
+                                                 F.col("other_unit_price")) - F.lit(1.0))

@@ -361,3 +361,21 @@ FROM (SELECT c.dataset, CAST(year(c.dos) AS INTEGER) AS year,
              coalesce(sum(c.qty * best.b.p + best.b.f), 0) AS generic_cost
       FROM rx_claims c JOIN best ON c.ndc = best.ndc AND c.dos = best.dos
       GROUP BY ALL) s"""
+
+
+def affiliated_pharmacy_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more affiliated pharmacies were paid per unit than the others."""
+    return analytics.affiliated_pharmacy_markup(Tables(spark, tables_dir).rx_claims)
+
+
+AFFILIATED_PHARMACY_MARKUP_SQL = """
+SELECT *, affiliated_unit_price / NULLIF(other_unit_price, 0) - 1 AS markup
+FROM (SELECT dataset, ndc, CAST(year(dos) AS INTEGER) AS year, CAST(month(dos) AS INTEGER) AS month,
+             count(*) FILTER (WHERE is_affiliated) AS affiliated_claims,
+             avg(icp_unit) FILTER (WHERE is_affiliated) AS affiliated_unit_price,
+             count(*) FILTER (WHERE NOT is_affiliated) AS other_claims,
+             avg(icp_unit) FILTER (WHERE NOT is_affiliated) AS other_unit_price
+      FROM rx_claims
+      WHERE ndc IS NOT NULL AND icp_unit IS NOT NULL AND is_affiliated IS NOT NULL
+      GROUP BY ALL) s
+WHERE affiliated_claims > 0 AND other_claims > 0"""
