@@ -169,6 +169,8 @@ def generic_substitution_savings(claims: DataFrame, drug_ref: DataFrame,
                .select("gpi", "size", "effective_date", "end_date", "unit_price",
                        dispensing_fee("is_special", standard_fee, specialty_fee).alias("fee")))
     alternatives = broadcast_if_small(brands.join(generic, ["gpi", "size"], "inner"))
+    # Only brand claims can match; the semi-join filters them before anything is shuffled.
+    claims = claims.join(brands.select("ndc"), "ndc", "left_semi")
     days = claims.select("ndc", "dos").distinct().alias("d")
     a = alternatives.alias("a")
     cheapest = (days.join(a, (F.col("d.ndc") == F.col("a.ndc"))
