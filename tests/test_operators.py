@@ -171,3 +171,31 @@ def test_command_line_lists_and_runs_jobs(spark, capsys):
     assert "kpi_summary:" in capsys.readouterr().out
     assert main(["grand_totals", tables_dir("sf0.001"), "--show", "1"]) == 0
     assert "rx_ct" in capsys.readouterr().out
+
+
+def test_sizing_conf_scales_partitions_with_the_largest_shuffle():
+    from rxsavings.session import sizing_conf
+    small = sizing_conf(1 << 20, executors_cores=8)
+    large = sizing_conf(40 << 40, executors_cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert large["spark.sql.shuffle.partitions"] == str((40 << 40) // (256 << 20))
+    assert large["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
+
+
+def test_declared_schema_reads_a_missing_column_as_null(spark, tmp_path):
+    from rxsavings.schemas import DRUG_REF
+    from rxsavings.sources.tables import read_parquet
+    old = spark.createDataFrame([("00000000001", "G1", 30.0, False, "p", "g", "c")],
+                                "ndc string, gpi string, size double, is_brand boolean, "
+                                "product string, gpi_10_generic_name string, gpi_0_category string")
+    old.write.parquet(str(tmp_path / "drug_ref.parquet"))
+    row = read_parquet(spark, str(tmp_path / "drug_ref.parquet"), DRUG_REF).collect()[0]
+    assert row.labeler_code is None and row.gpi == "G1"
+
+
+def test_union_summaries_matches_columns_by_name(spark):
+    from rxsavings.operators.view import union_summaries
+    a = builders.summary(spark, [("d", "p", "g", "c", 2024, 1, True, False, 1.0, 2.0, 3.0, 4)])
+    b = a.select(*reversed(a.columns))
+    rows = union_summaries(a, b).collect()
+    assert len(rows) == 2 and rows[0] == rows[1]
