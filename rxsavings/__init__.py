@@ -5,4 +5,4 @@ paid and with the benchmark acquisition cost.  The result is kept as a monthly s
 summary, partitioned by payer dataset, on which the reporting functions operate.
 """
 
-__all__ = ["session", "schemas"]
+__version__ = "0.1.0"
