@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,12 +55,17 @@ def build_session(app_name: str = "rxsavings", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is read from `spark.checkpoint.dir` (or the context's checkpoint folder).  Nothing
-    here falls back to a machine-local folder: on a cluster every executor must see it.
+    It is read from `spark.checkpoint.dir` (or the context's checkpoint folder).  Only a
+    local-mode session without one gets a private temporary folder; on a cluster the
+    setting is required, because every executor must reach the folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # One machine: a private folder is reachable by every task, so set one.
+        root = tempfile.mkdtemp(prefix="rxsavings-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
