@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxsavings import schemas
 from rxsavings.operators import pricing, summary
 from rxsavings.plans.common_sql import (FEED_BUILD_SQL, FEED_WITH_NADAC_SQL,
                                         PREPRICED_BUILD_SQL, SAVED_ROWS_SQL, TYPED_FEED_SQL,
@@ -171,3 +172,16 @@ SELECT dataset, product, generic_name, drug_class, year, month, is_less, affilia
        coalesce(sum(nadac), 0) AS nadac, CAST(sum(rx_ct) AS BIGINT) AS rx_ct
 FROM ({SAVED_ROWS_SQL}) s
 GROUP BY dataset, product, generic_name, drug_class, year, month, is_less, affiliated"""
+
+
+def downcast_floats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unit-price build with its amounts narrowed to single precision, the way older
+    summaries were stored (money keeps double precision everywhere else)."""
+    return schemas.downcast_floats(unit_price_rows(Tables(spark, tables_dir)))
+
+
+DOWNCAST_FLOATS_SQL = f"""
+SELECT dataset, product, generic_name, drug_class, year, month, is_less, affiliated,
+       CAST(total AS FLOAT) AS total, CAST(mc_total AS FLOAT) AS mc_total,
+       CAST(nadac AS FLOAT) AS nadac, rx_ct
+FROM ({UNIT_PRICE_BUILD_SQL}) b"""
