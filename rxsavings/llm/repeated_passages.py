@@ -117,19 +117,21 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in batches:
-        for key, text in zip(part.key, part.text):
-            found = pd.DataFrame(dict(zip(("start", "windows", "anchor", "content"),
-                                          stretches((text or "").encode("utf-8", "replace")))))
-            found.insert(0, "key", key)
-            yield found
+        found = [stretches((text or "").encode("utf-8", "replace")) for text in part.text]
+        out = {"key": np.repeat(part.key.to_numpy(), [len(f[0]) for f in found])}
+        for name, columns in zip(("start", "windows", "anchor", "content"), zip(*found)):
+            out[name] = np.concatenate(columns)
+        yield pd.DataFrame(out)
 
 
 def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in batches:
+        rows = []
         for text, wanted in zip(part.text, part.wanted):
             data = text.encode("utf-8", "replace")
-            yield pd.DataFrame([(w["anchor"], w["content"], w["many"], data[w["start"]:w["start"] + w["windows"] + LENGTH - 1])
-                                for w in wanted], columns=["anchor", "content", "many", "data"])
+            rows += [(w["anchor"], w["content"], w["many"], data[w["start"]:w["start"] + w["windows"] + LENGTH - 1])
+                     for w in wanted]
+        yield pd.DataFrame(rows, columns=["anchor", "content", "many", "data"])
 
 
 def _shard(part: pd.DataFrame) -> pd.DataFrame:
