@@ -123,21 +123,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     sketches = written(docs.select("doc_id", "text").mapInPandas(_sketch, SKETCH), "sketches")
     facts = sketches.where("doc_id is not null and n_shingles > 0").dropDuplicates(["doc_id"])
-    members = facts.select(F.explode("bands").alias("band"), "doc_id")
+    members = facts.select(F.explode("bands").alias("band"), "doc_id", "n_shingles")
     leaders = members.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b != last")
     shared = written(members.join(leaders.select("band", "b"), "band"), "bands")
     links = _links(shared.where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct(), facts, docs)
     found = written(components(links), "components")
 
     placed = (shared.join(found, F.col("doc_id") == F.col("id"), "left")
-              .select("band", "doc_id", "b", F.coalesce("component", "doc_id").alias("component")))
+              .select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
     placed = written(placed, "placed")
     mixed = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                         F.min_by("component", "doc_id").alias("main")).where("low != high"))
     placed = written(placed.join(mixed.select("band", "main"), "band"), "mixed")
     # The leader has met everyone, so pairs with it are done; most others are in its component.
-    rest = placed.where("component != main").select("band", F.col("doc_id").alias("a"), F.col("component").alias("other"))
-    pairs = (rest.join(placed, "band").where("doc_id != b and component != other")
+    rest = placed.where("component != main").select(
+        "band", F.col("doc_id").alias("a"), F.col("component").alias("other"), F.col("n_shingles").alias("n"))
+    alike = "component != other and 100 * least(n, n_shingles) >= 75 * greatest(n, n_shingles)"
+    pairs = (rest.join(placed, "band").where(alike)
              .select(F.least("a", "doc_id").alias("b"), F.greatest("a", "doc_id").alias("a")).distinct())
     more = _links(pairs.select("a", "b"), facts, docs)
     final = components(links.union(more)) if not more.isEmpty() else found

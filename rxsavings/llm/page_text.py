@@ -54,7 +54,7 @@ def text_parts(page: str) -> Iterator[tuple[str, str, bool]]:
     Numbers in class names are generalised, so that post-17 and post-18 are one path.  An
     end tag closes every container opened since its start tag; stray ones are ignored.
     """
-    stack, skip, link, done = [("", "")], 0, False, 0
+    stack, skip, link, done = [("", ".")], 0, False, 0
     for m in _MARKUP.finditer(page):
         if m.start() > done and not skip:
             yield stack[-1][1], page[done:m.start()], link
