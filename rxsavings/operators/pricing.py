@@ -159,7 +159,8 @@ def generic_substitution_savings(claims: DataFrame, drug_ref: DataFrame,
     date of service.  It is priced at the cheapest such version (lowest unit price, then
     the lower fee): quantity times unit price plus that version's fee.  The cheapest
     version depends only on the package and the day, so it is found once per distinct
-    (package, day) and joined back to the claims.
+    (package, day) and joined back to the claims.  `saving` covers the claims whose paid
+    amount is known, as only those can be compared.
     """
     brands = drug_attributes(drug_ref).where(F.col("is_brand") == F.lit(True)) \
         .select("ndc", "gpi", "size")
@@ -184,5 +185,5 @@ def generic_substitution_savings(claims: DataFrame, drug_ref: DataFrame,
     return (rows.groupBy("dataset", F.year("dos").alias("year"), F.month("dos").alias("month"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("claims"),
                  F.coalesce(F.sum("paid"), F.lit(0.0)).alias("paid"),
-                 F.coalesce(F.sum("generic_cost"), F.lit(0.0)).alias("generic_cost"))
-            .withColumn("saving", F.col("paid") - F.col("generic_cost")))
+                 F.coalesce(F.sum("generic_cost"), F.lit(0.0)).alias("generic_cost"),
+                 F.coalesce(F.sum(F.col("paid") - F.col("generic_cost")), F.lit(0.0)).alias("saving")))

@@ -38,7 +38,7 @@ def quarantine_claims(claims: DataFrame, quarantine_path: str) -> DataFrame:
     """Write the claims that cannot be repriced, with their reason, to `quarantine_path`
     (partitioned by dataset, replacing those datasets) and return the other claims unchanged."""
     passing, failing = split_claims(claims)
-    (failing.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (failing.hint("rebalance", "dataset").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dataset").parquet(quarantine_path))
     return passing
 

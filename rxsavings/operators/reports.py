@@ -22,10 +22,6 @@ from rxsavings.session import ensure_checkpoint_dir
 
 METRICS = ("total", "diff", "per_rx")
 
-# Above this many view rows one dashboard refresh shares a checkpointed aggregate.
-SHARE_ABOVE_ROWS_CONF = "rxsavings.report.shareAboveRows"
-DEFAULT_SHARE_ABOVE_ROWS = 5_000_000
-
 
 def _money(*names: str) -> list[Column]:
     return [sum0(n).alias(n) for n in names]
@@ -77,8 +73,8 @@ def top_drugs_by_metric(view: DataFrame, metric: str = "diff", n: int = 10) -> D
 
 
 def top_saving_drugs(view: DataFrame, n: int = 10) -> DataFrame:
-    """The ten generics with the largest total saving; rank 1 saves most."""
-    return top_drugs_by_metric(view, "diff", n)
+    """The ten generics with the largest total saving, smallest first; rank 1 saves most."""
+    return top_drugs_by_metric(view, "diff", n).orderBy(F.desc("rank"))
 
 
 def top_saving_drugs_by_class(view: DataFrame, n: int = 10) -> DataFrame:
@@ -216,17 +212,11 @@ def savings_report(summary: DataFrame, f: SummaryFilter = SummaryFilter(),
                    fee: int = DEFAULT_BENCHMARK_FEE, metric: str = "diff") -> DataFrame:
     """One dashboard refresh under `f`, every report stacked as (report, key, measure, value).
 
-    A large filtered view (more than `rxsavings.report.shareAboveRows` rows, default
-    5,000,000) is aggregated once to `report_grain` and checkpointed, so the five reports
-    read that small aggregate instead of scanning the summary five times; a small view is
-    cheaper to scan again than to write.
+    The filtered view is aggregated once to `report_grain` and checkpointed, so the five
+    reports read that small aggregate instead of scanning the summary five times.
     """
-    view = filtered_view(summary, f)
-    spark = summary.sparkSession
-    limit = int(spark.conf.get(SHARE_ABOVE_ROWS_CONF, None) or DEFAULT_SHARE_ABOVE_ROWS)
-    if view.limit(limit + 1).count() > limit:
-        ensure_checkpoint_dir(spark)
-        view = report_grain(view).checkpoint(eager=True)
+    ensure_checkpoint_dir(summary.sparkSession)
+    view = report_grain(filtered_view(summary, f)).checkpoint(eager=True)
 
     def stack(report: str, df: DataFrame, key: Column | None, measures: Sequence[str]):
         keyed = df.withColumn("key", (key if key is not None else F.lit(None)).cast("string"))

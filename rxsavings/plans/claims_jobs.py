@@ -35,7 +35,9 @@ def validate_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     claims = Tables(spark, tables_dir).rx_claims
     path = work_dir(spark, "claims-quarantine")
     quality.quarantine_claims(claims, path)
-    return spark.read.parquet(path).select("claim_id", "dataset", "ndc", "dos", "reason")
+    # Declared, as a run in which every claim passes writes no file to infer it from.
+    found = spark.read.schema("claim_id long, dataset string, ndc string, dos date, reason string").parquet(path)
+    return found.select("claim_id", "dataset", "ndc", "dos", "reason")
 
 
 VALIDATE_CLAIMS_SQL = """
@@ -354,11 +356,12 @@ best AS (SELECT c.ndc, c.dos, min({{'p': gp.unit_price, 'f': gp.fee}}) AS b
           AND c.dos BETWEEN gp.effective_date AND gp.end_date
          WHERE d.is_brand = true
          GROUP BY c.ndc, c.dos)
-SELECT dataset, year, month, claims, paid, generic_cost, paid - generic_cost AS saving
+SELECT dataset, year, month, claims, paid, generic_cost, saving
 FROM (SELECT c.dataset, CAST(year(c.dos) AS INTEGER) AS year,
              CAST(month(c.dos) AS INTEGER) AS month, count(*) AS claims,
              coalesce(sum(c.qty * c.icp_unit), 0) AS paid,
-             coalesce(sum(c.qty * best.b.p + best.b.f), 0) AS generic_cost
+             coalesce(sum(c.qty * best.b.p + best.b.f), 0) AS generic_cost,
+             coalesce(sum(c.qty * c.icp_unit - (c.qty * best.b.p + best.b.f)), 0) AS saving
       FROM rx_claims c JOIN best ON c.ndc = best.ndc AND c.dos = best.dos
       GROUP BY ALL) s"""
 

@@ -21,9 +21,12 @@ DECIMAL_COLUMNS = ("qty", "current_total", "mc_ic")
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The feed CSV with a header row, every column as text."""
-    return (spark.read.schema(REPRICE_FEED).option("header", True)
-            .option("mode", "FAILFAST").csv(path))
+    """The feed CSV, every column as text, found by its name in the header row.
+
+    The file's columns may come in any order; a missing one fails.
+    """
+    return (spark.read.option("header", True).option("inferSchema", False)
+            .option("mode", "FAILFAST").csv(path).select(*REPRICE_FEED.fieldNames()))
 
 
 def _plain(c: str, pattern: str) -> Column:
@@ -37,25 +40,32 @@ def is_plain_number(c: str) -> Column:
     return F.col(c).isNull() | _plain(c, pattern)
 
 
+def _problem(c: str) -> Column:
+    """What is wrong with a value that should be a number, else NULL."""
+    return F.when(~is_plain_number(c), F.concat(F.lit(f"reprice feed: {c} is not a number: "), F.col(c)))
+
+
 def _strict(c: str, dtype: str) -> Column:
-    pattern = INTEGER_TEXT if c in INTEGER_COLUMNS else DECIMAL_TEXT
-    bad = F.col(c).isNotNull() & ~_plain(c, pattern)
-    return F.when(bad, F.raise_error(F.concat(F.lit(f"reprice feed: {c} is not a number: "),
-                                              F.col(c)))).otherwise(F.col(c).cast(dtype))
+    return F.when(_problem(c).isNotNull(), F.raise_error(_problem(c))).otherwise(F.col(c).cast(dtype))
 
 
 def type_feed(feed: DataFrame) -> DataFrame:
     """Typed feed: year, month, rx_ct integers; qty, total (from current_total), mc_ic doubles.
 
     The package code stays text exactly as given.  Any unparsable value, or a month
-    outside 1 to 12, raises an error when the job runs.
+    outside 1 to 12, raises an error when the job runs.  The package code carries the checks
+    of the whole row, so a join on it cannot drop a bad row before it is noticed.
     """
+    month_number = F.col("month").try_cast("int")
+    problem = F.coalesce(*map(_problem, (*INTEGER_COLUMNS, *DECIMAL_COLUMNS)),
+                         F.when(~month_number.between(1, 12),
+                                F.concat(F.lit("reprice feed: month out of range: "), F.col("month"))))
     month = _strict("month", "int")
     month = F.when(~month.between(1, 12),
                    F.raise_error(F.concat(F.lit("reprice feed: month out of range: "),
                                           F.col("month")))).otherwise(month)
     return feed.select(
-        F.col("ndc"),
+        F.when(problem.isNotNull(), F.raise_error(problem)).otherwise(F.col("ndc")).alias("ndc"),
         _strict("year", "int").alias("year"),
         month.alias("month"),
         _strict("qty", "double").alias("qty"),

@@ -75,6 +75,8 @@ class SummaryStore:
         """Make `rows` the whole of `dataset`; with no rows the dataset disappears."""
         if self.partition_by != ("dataset",):
             raise ValueError("replace_dataset needs a store partitioned by dataset alone")
+        if not dataset:
+            raise ValueError("a dataset needs a name; an empty one would be stored as NULL")
         staged = rows.where(F.col("dataset") == F.lit(dataset))
         view = f"{self.table}_incoming"
         self._in_table_order(staged, exclude=("dataset",)).hint("rebalance") \

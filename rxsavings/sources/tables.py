@@ -16,8 +16,8 @@ def read_parquet(spark: SparkSession, path: str | list[str],
                  schema: T.StructType | None = None) -> DataFrame:
     """One Parquet table, a glob such as `claims/carrier*.parquet`, or a list of paths.
 
-    With a schema the files are read as declared: a missing column reads as NULL and a
-    retyped one fails, instead of the schema being inferred from whichever file is first.
+    With a schema the files are read as declared, so a retyped column fails, instead of the
+    schema being inferred from whichever file is first.
     """
     reader = spark.read if schema is None else spark.read.schema(schema)
     paths = [path] if isinstance(path, str) else list(path)
@@ -25,8 +25,19 @@ def read_parquet(spark: SparkSession, path: str | list[str],
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Table `name` from folder `root`, with its declared schema."""
-    return read_parquet(spark, table_path(root, name), schemas.TABLES[name])
+    """Table `name` from folder `root`, with its declared schema.
+
+    Fails if the file lacks a declared column, or if claims have a second column that could
+    be their affiliation.
+    """
+    path, schema = table_path(root, name), schemas.TABLES[name]
+    found = spark.read.parquet(path)
+    missing = [column for column in schema.fieldNames() if column not in found.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}; it has {found.columns}")
+    if name == "rx_claims":
+        schemas.column_matching(found, "aff")
+    return read_parquet(spark, path, schema)
 
 
 class Tables:

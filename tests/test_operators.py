@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from rxsavings.operators import analytics, quality
@@ -182,15 +183,53 @@ def test_sizing_conf_scales_partitions_with_the_largest_shuffle():
     assert large["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
 
 
-def test_declared_schema_reads_a_missing_column_as_null(spark, tmp_path):
-    from rxsavings.schemas import DRUG_REF
-    from rxsavings.sources.tables import read_parquet
-    old = spark.createDataFrame([("00000000001", "G1", 30.0, False, "p", "g", "c")],
-                                "ndc string, gpi string, size double, is_brand boolean, "
-                                "product string, gpi_10_generic_name string, gpi_0_category string")
-    old.write.parquet(str(tmp_path / "drug_ref.parquet"))
-    row = read_parquet(spark, str(tmp_path / "drug_ref.parquet"), DRUG_REF).collect()[0]
-    assert row.labeler_code is None and row.gpi == "G1"
+def test_a_table_without_a_declared_column_fails(spark, tmp_path):
+    from rxsavings.sources.tables import Tables
+    spark.createDataFrame([("00000000001", "G1")], "ndc string, gpi string").write.parquet(str(tmp_path / "drug_ref.parquet"))
+    with pytest.raises(ValueError, match="labeler_code"):
+        Tables(spark, str(tmp_path)).drug_ref
+
+
+def test_claims_need_exactly_one_affiliation_column(spark, tmp_path):
+    from rxsavings.schemas import RX_CLAIMS
+    from rxsavings.sources.tables import Tables
+    claims = spark.createDataFrame([], RX_CLAIMS).withColumn("old_affiliation", F.lit(True))
+    claims.write.parquet(str(tmp_path / "rx_claims.parquet"))
+    with pytest.raises(ValueError, match="exactly one column"):
+        Tables(spark, str(tmp_path)).rx_claims
+
+
+def test_valid_claims_give_an_empty_quarantine(spark, tmp_path):
+    import datetime as dt
+
+    from rxsavings.plans.claims_jobs import validate_claims
+    from rxsavings.schemas import RX_CLAIMS
+    # Made-up claims; the payer's name looks like a number.
+    when = dt.datetime(2024, 1, 2)
+    good = (1, "007", "PH1", "00000000001", "x", when.date(), when, 1.0, 30, 2.0, 1.0, True)
+    for name, rows, expected in (("good", [good], []), ("bad", [good, (2, *good[1:7], None, *good[8:])], ["007"])):
+        spark.createDataFrame(rows, RX_CLAIMS).write.parquet(str(tmp_path / name / "rx_claims.parquet"))
+        assert [r.dataset for r in validate_claims(spark, str(tmp_path / name)).collect()] == expected
+
+
+def test_feed_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text("year,month,ndc,qty,current_total,mc_ic,rx_ct\n2024,5,00000000001,1,2,3,4\n")
+    row = feed.read_feed_csv(spark, str(tmp_path / "feed.csv")).first()
+    assert (row.ndc, row.year, row.rx_ct) == ("00000000001", "2024", "4")
+
+
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_a_bad_feed_value_fails_even_if_the_package_is_unknown(spark, broadcast):
+    from rxsavings.schemas import REPRICE_FEED
+    rows = spark.createDataFrame([("99999999999", "2024", "5", "x", "1", "1", "1")],
+                                 "ndc string, year string, month string, qty string, current_total string, mc_ic string, rx_ct string")
+    known = spark.createDataFrame([("00000000001",)], "ndc string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        with pytest.raises(Exception, match="qty is not a number"):
+            feed.type_feed(rows.select(*REPRICE_FEED.fieldNames())).join(known, "ndc").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_union_summaries_matches_columns_by_name(spark):

@@ -64,18 +64,8 @@ def test_shuffle_join_path_gives_the_same_summary(spark):
     assert_same_rows(shuffled, broadcast)
 
 
-def test_large_savings_report_scans_the_summary_once(spark):
-    from rxsavings.operators.reports import SHARE_ABOVE_ROWS_CONF
-    from tests.conftest import assert_same_rows
-    direct = summary_jobs.savings_report(spark, tables_dir("sf0.001"))
-    assert "FileScan" in _plan(direct)
-    spark.conf.set(SHARE_ABOVE_ROWS_CONF, "10")
-    try:
-        shared = summary_jobs.savings_report(spark, tables_dir("sf0.001"))
-    finally:
-        spark.conf.unset(SHARE_ABOVE_ROWS_CONF)
-    assert "FileScan" not in _plan(shared)
-    assert_same_rows([tuple(r) for r in shared.collect()], [tuple(r) for r in direct.collect()])
+def test_savings_report_reads_one_shared_aggregate(spark):
+    assert "FileScan" not in _plan(summary_jobs.savings_report(spark, tables_dir("sf0.001")))
 
 
 def _all_jobs():

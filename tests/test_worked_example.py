@@ -45,7 +45,7 @@ def test_kpi(view):
 def test_top_saving_drugs(view):
     got = [(r.rank, r.generic_name, r.diff, r.per_rx)
            for r in reports.top_saving_drugs(view).collect()]
-    assert sorted(got) == [(1, "beta", 1370.0, 685.0), (2, "alpha", 44.0, 11.0)]
+    assert got == [(2, "alpha", 44.0, 11.0), (1, "beta", 1370.0, 685.0)]
 
 
 def test_monthly_spend_keeps_order(view):
