@@ -8,11 +8,10 @@ candidates, the sketches estimate their similarity, and the shingle sets decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsavings.llm.components import components
@@ -28,6 +27,8 @@ KEPT_REGISTERS = 192
 COLLISION = 2.0 ** -(MANTISSA_BITS + 1)
 # Six standard deviations below 0.75 for 192 registers.
 LEAST_ESTIMATE = 0.56
+# Shingles of the documents that one task compares with each other at a time.
+BLOCK_SHINGLES = 200_000
 _FACTORS = np.random.default_rng(77).integers(0, 2 ** 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 SKETCH = "doc_id long, n_shingles long, digest long, sketch binary, bands array<long>"
 
@@ -58,57 +59,67 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "sketch", "bands"])
 
 
-def estimated_similarity(a: bytes, b: bytes) -> float:
-    """Share of equal registers, corrected for registers that are equal by chance."""
-    equal = np.mean(np.frombuffer(a, np.uint16) == np.frombuffer(b, np.uint16))
-    return (equal - COLLISION) / (1 - COLLISION)
-
-
-def _promising(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pairs in batches:
-        keep = [estimated_similarity(x, y) >= LEAST_ESTIMATE for x, y in zip(pairs.sketch_a, pairs.sketch_b)]
-        yield pairs.loc[np.array(keep, bool), ["a", "b"]]
-
-
-def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    shingles = lru_cache(64)(shingle_set)
-    for pairs in batches:
-        keep = []
-        for x, y in zip(pairs.text_a, pairs.text_b):
-            x, y = shingles(x), shingles(y)
-            common = len(x) + len(y) - len(np.union1d(x, y))
-            keep.append(100 * common >= 75 * (len(x) + len(y) - common))
-        yield pairs.loc[np.array(keep, bool), ["a", "b"]]
-
-
-def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    """Attach column `name` of the documents a and b of each pair."""
-    for side in "ab":
-        one = values.select(F.col("doc_id").alias(side), F.col(name).alias(f"{name}_{side}"))
-        pairs = pairs.join(one, side)
-    return pairs
-
-
-def _links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets have a Jaccard similarity of at least 0.75."""
-    facts = sketches.select("doc_id", F.struct("digest", "n_shingles", "sketch").alias("facts"))
-    pairs = _with_both(pairs, facts, "facts")
-    same = (F.col("facts_a.digest") == F.col("facts_b.digest")) & (
-        F.col("facts_a.n_shingles") == F.col("facts_b.n_shingles"))
-    # Sets whose sizes differ too much cannot be that similar.
-    near = (100 * F.least("facts_a.n_shingles", "facts_b.n_shingles")
-            >= 75 * F.greatest("facts_a.n_shingles", "facts_b.n_shingles"))
-    known = written(pairs.where(near).select(
-        "a", "b", same.alias("same"), F.col("facts_a.sketch").alias("sketch_a"),
-        F.col("facts_b.sketch").alias("sketch_b")), "candidates")
-    open_pairs = written(known.where("not same").mapInPandas(_promising, "a long, b long"), "promising")
-    ids = open_pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = written(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "texts")
-    verified = _with_both(open_pairs, texts, "text").mapInPandas(_verified, "a long, b long")
-    return written(known.where("same").select("a", "b").union(verified), "links")
-
-
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def estimated_similarity(sketches: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Share of registers equal to those of `other`, corrected for those equal by chance."""
+    return ((sketches == other).mean(axis=1) - COLLISION) / (1 - COLLISION)
+
+
+def _shared_shingles(sets: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The sets as small numbers, and an empty mark for every number."""
+    ends = np.cumsum([len(one) for one in sets])
+    names, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    return np.split(numbers, ends[:-1]), np.zeros(len(names), bool)
+
+
+def _block_links(block: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that join the similar documents of one block.
+
+    Each document that `asks` is compared with those outside its component: the sketches
+    choose, the shingle sets decide.  Components merge on the way, so a block gives fewer
+    links than it has documents.
+    """
+    block = block.sort_values(["asks", "doc_id"], ascending=[False, True])
+    sets = [shingle_set(text) for text in block.text]
+    filled = np.array([len(one) > 0 for one in sets], bool)
+    block, sets = block[filled], [one for one in sets if len(one)]
+    links = []
+    if len(sets) > 1:
+        ids = block.doc_id.to_numpy()
+        sketches = np.frombuffer(b"".join(block.sketch), np.uint16).reshape(len(ids), -1)
+        component = block.component.to_numpy().copy()
+        sizes = np.array([len(one) for one in sets])
+        sets, mark = _shared_shingles(sets)
+        for a in range(int(block.asks.sum())):
+            later = a + 1 + np.flatnonzero(component[a + 1:] != component[a])
+            # Sets whose sizes differ too much cannot be that similar.
+            later = later[100 * np.minimum(sizes[later], sizes[a]) >= 75 * np.maximum(sizes[later], sizes[a])]
+            later = later[estimated_similarity(sketches[later], sketches[a]) >= LEAST_ESTIMATE]
+            mark[sets[a]] = True
+            common = np.array([np.count_nonzero(mark[sets[b]]) for b in later], np.int64)
+            mark[sets[a]] = False
+            for b in later[100 * common >= 75 * (sizes[later] + sizes[a] - common)]:
+                if component[b] != component[a]:
+                    links.append((ids[a], ids[b]))
+                    component[component == component[b]] = component[a]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _links(blocks: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links within each block of (leader, row, column, doc_id, component, asks)."""
+    content = sketches.select("doc_id", "sketch").join(docs.select("doc_id", "text"), "doc_id")
+    return (blocks.join(content, "doc_id").groupBy("leader", "row", "column")
+            .applyInPandas(_block_links, "a long, b long"))
+
+
+def _part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(parts))
+
+
+def _every(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+
+
+def near_duplicate_groups(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of `docs`.
 
     Documents are linked when their sets of five-word shingles have a Jaccard similarity of
@@ -116,35 +127,48 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Texts without words (or null) are linked with nothing.  Rows without a doc_id get a null
     component_id and are not linked.  Other columns are ignored.
 
-    First every member of a band is compared with the band's smallest doc_id only, which
-    joins groups of copies of any size with one comparison per member.  Then the bands that
-    still hold several components have their remaining pairs across components compared, so
-    no pair that shares a band goes unseen.
+    Equal sets are joined first and go on as one document.  The others meet under the
+    smallest doc_id of each band they are in, their leader.  A leader's documents are dealt
+    into blocks of about `block_shingles` shingles, each with the leader in it, and compared
+    within their block.  Documents that this leaves outside the leader's component then meet
+    the other blocks, so no two documents that share a band go unseen.
     """
     sketches = written(docs.select("doc_id", "text").mapInPandas(_sketch, SKETCH), "sketches")
-    facts = sketches.where("doc_id is not null and n_shingles > 0").dropDuplicates(["doc_id"])
-    members = facts.select(F.explode("bands").alias("band"), "doc_id", "n_shingles")
-    leaders = members.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b != last")
-    shared = written(members.join(leaders.select("band", "b"), "band"), "bands")
-    links = _links(shared.where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct(), facts, docs)
+    facts = sketches.where("doc_id is not null and n_shingles > 0")
+    firsts = written(facts.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first")), "firsts")
+    copies = (facts.select(F.col("doc_id").alias("a"), "digest", "n_shingles").join(firsts, ["digest", "n_shingles"])
+              .select("a", F.col("first").alias("b")).where("a != b"))
+    single = firsts.select(F.col("first").alias("doc_id"), "digest")
+    distinct = facts.join(single, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
+
+    members = distinct.select(F.explode("bands").alias("band"), "doc_id", "n_shingles")
+    leaders = (members.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+               .where("leader != last").select("band", "leader"))
+    shared = written(members.join(leaders, "band").select("leader", "doc_id", "n_shingles").distinct(), "shared")
+    # A sketch takes about as much room as a hundred shingles.
+    parts = F.ceil(F.sum(F.col("n_shingles") + 100) / block_shingles)
+    dealt = written(shared.join(shared.groupBy("leader").agg(parts.alias("parts")), "leader"), "dealt")
+    blocks = (dealt.where("doc_id != leader").withColumn("row", _part("parts"))
+              .union(dealt.where("doc_id = leader").withColumn("row", _every("parts"))))
+    blocks = blocks.select("leader", "row", F.lit(0).alias("column"), "doc_id",
+                           F.col("doc_id").alias("component"), F.lit(True).alias("asks"))
+    links = written(copies.union(_links(blocks, distinct, docs)), "links")
     found = written(components(links), "components")
 
-    placed = (shared.join(found, F.col("doc_id") == F.col("id"), "left")
-              .select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
-    placed = written(placed, "placed")
-    mixed = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.min_by("component", "doc_id").alias("main")).where("low != high"))
-    placed = written(placed.join(mixed.select("band", "main"), "band"), "mixed")
-    # The leader has met everyone, so pairs with it are done; most others are in its component.
-    rest = placed.where("component != main").select(
-        "band", F.col("doc_id").alias("a"), F.col("component").alias("other"), F.col("n_shingles").alias("n"))
-    alike = "component != other and 100 * least(n, n_shingles) >= 75 * greatest(n, n_shingles)"
-    pairs = (rest.join(placed, "band").where(alike)
-             .select(F.least("a", "doc_id").alias("b"), F.greatest("a", "doc_id").alias("a")).distinct())
-    more = _links(pairs.select("a", "b"), facts, docs)
-    final = components(links.union(more)) if not more.isEmpty() else found
+    placed = (dealt.where("parts > 1").join(found, F.col("doc_id") == F.col("id"), "left")
+              .select("leader", "doc_id", "n_shingles", "parts", F.coalesce("component", "doc_id").alias("component")))
+    main = placed.where("doc_id = leader").select("leader", F.col("component").alias("main")).distinct()
+    placed = written(placed.join(main, "leader"), "placed")
+    apart = placed.where("component != main")
+    rows = apart.groupBy("leader").agg(parts.alias("rows"))
+    apart = apart.join(rows, "leader").withColumn("row", _part("rows")).withColumn("column", _every("parts"))
+    others = placed.join(rows, "leader").withColumn("column", _part("parts")).withColumn("row", _every("rows"))
+    crossed = written(apart.withColumn("asks", F.lit(True)).unionByName(others.withColumn("asks", F.lit(False)))
+                      .select("leader", "row", "column", "doc_id", "component", "asks"), "crossed")
+    if not crossed.isEmpty():
+        found = components(links.union(_links(crossed, distinct, docs)))
     component = F.coalesce("component", "doc_id")
-    return sketches.join(final, F.col("doc_id") == F.col("id"), "left").select(
+    return sketches.join(found, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 

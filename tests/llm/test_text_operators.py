@@ -136,7 +136,8 @@ def test_benchmark_leaks_with_and_without_edits(spark, no_docs):
     assert benchmark_leaks.leaked_items(docs, items.limit(0)).count() == 0
 
 
-def test_near_duplicates_equal_all_pairs(docs, no_docs):
+@pytest.mark.parametrize("block_shingles", [near_duplicates.BLOCK_SHINGLES, 300])
+def test_near_duplicates_equal_all_pairs(docs, no_docs, block_shingles):
     sets, group = {}, {}
     for i, text in corpus().items():
         words = (text or "").encode().lower().split()
@@ -146,7 +147,7 @@ def test_near_duplicates_equal_all_pairs(docs, no_docs):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             old, new = sorted((group[a], group[b]))[::-1]
             group = {i: new if g == old else g for i, g in group.items()}
-    found = near_duplicates.near_duplicate_groups(docs).collect()
+    found = near_duplicates.near_duplicate_groups(docs, block_shingles).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
