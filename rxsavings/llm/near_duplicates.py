@@ -104,11 +104,9 @@ def _block_links(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def _links(blocks: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links within each block of (leader, row, column, doc_id, component, asks)."""
-    content = sketches.select("doc_id", "sketch").join(docs.select("doc_id", "text"), "doc_id")
-    return (blocks.join(content, "doc_id").groupBy("leader", "row", "column")
-            .applyInPandas(_block_links, "a long, b long"))
+def _links(blocks: DataFrame) -> DataFrame:
+    """Links within each block of (leader, row, column, doc_id, component, asks, sketch, text)."""
+    return blocks.groupBy("leader", "row", "column").applyInPandas(_block_links, "a long, b long")
 
 
 def _part(parts: str) -> Column:
@@ -139,7 +137,7 @@ def near_duplicate_groups(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES)
     copies = (facts.select(F.col("doc_id").alias("a"), "digest", "n_shingles").join(firsts, ["digest", "n_shingles"])
               .select("a", F.col("first").alias("b")).where("a != b"))
     single = firsts.select(F.col("first").alias("doc_id"), "digest")
-    distinct = facts.join(single, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
+    distinct = facts.join(single, ["doc_id", "digest"], "left_semi")
 
     members = distinct.select(F.explode("bands").alias("band"), "doc_id", "n_shingles")
     leaders = (members.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
@@ -150,9 +148,11 @@ def near_duplicate_groups(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES)
     dealt = written(shared.join(shared.groupBy("leader").agg(parts.alias("parts")), "leader"), "dealt")
     blocks = (dealt.where("doc_id != leader").withColumn("row", _part("parts"))
               .union(dealt.where("doc_id = leader").withColumn("row", _every("parts"))))
-    blocks = blocks.select("leader", "row", F.lit(0).alias("column"), "doc_id",
-                           F.col("doc_id").alias("component"), F.lit(True).alias("asks"))
-    links = written(copies.union(_links(blocks, distinct, docs)), "links")
+    content = distinct.select("doc_id", "sketch").join(docs.select("doc_id", "text"), "doc_id")
+    blocks = written(blocks.select("leader", "parts", "row", F.lit(0).alias("column"), "doc_id",
+                                   F.col("doc_id").alias("component"), F.lit(True).alias("asks"))
+                     .join(content, "doc_id"), "blocks")
+    links = written(copies.union(_links(blocks)), "links")
     found = written(components(links), "components")
 
     placed = (dealt.where("parts > 1").join(found, F.col("doc_id") == F.col("id"), "left")
@@ -166,7 +166,9 @@ def near_duplicate_groups(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES)
     crossed = written(apart.withColumn("asks", F.lit(True)).unionByName(others.withColumn("asks", F.lit(False)))
                       .select("leader", "row", "column", "doc_id", "component", "asks"), "crossed")
     if not crossed.isEmpty():
-        found = components(links.union(_links(crossed, distinct, docs)))
+        # Only documents of leaders with several blocks are needed again.
+        content = blocks.where("parts > 1").select("doc_id", "sketch", "text").distinct()
+        found = components(links.union(_links(crossed.join(content, "doc_id"))))
     component = F.coalesce("component", "doc_id")
     return sketches.join(found, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
