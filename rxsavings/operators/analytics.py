@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxsavings.functions.columns import (count_sum, month_index, month_start,
                                          per_prescription, sum0)
 from rxsavings.operators.ordering import top_n
+from rxsavings.operators.pricing import (generic_package_prices, net_payments, package_totals,
+                                         price_in_effect, price_totals, priced_totals)
 
 
 def _money(*names: str):
@@ -117,14 +121,14 @@ def distinct_pharmacies_by_month(claims: DataFrame, rsd: float = 0.01) -> DataFr
                  F.approx_count_distinct("pharmacy_id", rsd).cast("bigint").alias("pharmacies")))
 
 
-def savings_by_labeler(priced: DataFrame, drug_ref: DataFrame) -> DataFrame:
+def savings_by_labeler(claims: DataFrame, drug_ref: DataFrame, price_list: DataFrame) -> DataFrame:
     """Saving, spend and prescriptions per labeler (the package's manufacturer code).
 
-    Priced rows are totalled per package first, so the join to the drug reference sees
-    one row per package, not per claim.
+    Claims are totalled per package and day before they meet the prices, so a package with
+    a large share of the claims is a few rows in both joins.
     """
-    per_package = priced.groupBy("ndc").agg(
-        *_money("total", "mc_total", "diff"), F.count(F.lit(1)).cast("bigint").alias("rx_ct"))
+    per_package = priced_totals(claims, drug_ref, price_list).groupBy("ndc").agg(
+        *_money("total", "mc_total", "diff"), count_sum().alias("rx_ct"))
     labelers = drug_ref.select("ndc", "labeler_code")
     return (per_package.join(labelers, "ndc", "inner").groupBy("labeler_code")
             .agg(F.count(F.lit(1)).cast("bigint").alias("packages"),
@@ -193,3 +197,86 @@ def affiliated_pharmacy_markup(claims: DataFrame) -> DataFrame:
            .where((F.col("affiliated_claims") > 0) & (F.col("other_claims") > 0)))
     return out.withColumn("markup", F.try_divide(F.col("affiliated_unit_price"),
                                                  F.col("other_unit_price")) - F.lit(1.0))
+
+
+def savings_after_reversals(transactions: DataFrame, drug_ref: DataFrame, price_list: DataFrame) -> DataFrame:
+    """Repriced totals per payer and service month, each payment counted net of its reversals."""
+    priced = priced_totals(net_payments(transactions), drug_ref, price_list, "dataset")
+    return (priced.groupBy("dataset", F.year("dos").alias("year"), F.month("dos").alias("month"))
+            .agg(*_money("total", "mc_total", "diff"), count_sum().alias("rx_ct")))
+
+
+def savings_at_current_prices(claims: DataFrame, drug_ref: DataFrame, price_list: DataFrame,
+                              day: dt.date) -> DataFrame:
+    """Per payer and generic, all past generic claims at the cost-plus prices in effect on `day`.
+
+    Prices are taken as published, and the claims' own dates do not matter.
+    """
+    current = generic_package_prices(drug_ref, price_in_effect(price_list, day))
+    return (price_totals(package_totals(claims, "dataset").join(current, "ndc", "inner"))
+            .groupBy("dataset", "generic_name")
+            .agg(*_money("total", "mc_total", "diff"), count_sum().alias("rx_ct"))
+            .withColumn("per_rx", per_prescription("diff", "rx_ct")))
+
+
+def benchmark_audit(claims: DataFrame, nadac_price: DataFrame) -> DataFrame:
+    """Reported against published benchmark costs, per payer and service month.
+
+    The published price is the one valid on the date of service: of several the latest to
+    start, then the lowest.  Claims that report no benchmark cost are costed at it (`filled`).
+    Claims are totalled per package and day first, as the published price depends on these.
+    """
+    reported = F.col("nadac_unit_reported")
+    totals = claims.groupBy("dataset", "ndc", "dos").agg(
+        F.count(F.lit(1)).alias("claims"), F.count(reported).alias("reporting"),
+        F.sum(F.col("qty") * reported).alias("reported_cost"),
+        F.sum(F.when(reported.isNotNull(), F.col("qty"))).alias("reporting_qty"),
+        F.sum(F.when(reported.isNull(), F.col("qty"))).alias("silent_qty"))
+    t, b = totals.alias("t"), nadac_price.where(F.col("end_date").isNotNull()).alias("b")
+    found = (t.join(b, (F.col("t.ndc") == F.col("b.ndc")) & (F.col("t.dos") >= F.col("b.effective_date"))
+                    & (F.col("t.dos") <= F.col("b.end_date")), "left")
+             .groupBy(*[F.col(f"t.{c}") for c in totals.columns])
+             .agg(F.max(F.struct("b.effective_date", (-F.col("b.unit_price")).alias("minus_price"))).alias("best")))
+    price = -F.col("best.minus_price")
+    known = price.isNotNull()
+    return (found.groupBy("dataset", F.year("dos").alias("year"), F.month("dos").alias("month"))
+            .agg(F.sum("claims").alias("claims"),
+                 count_sum(F.when(known, F.col("reporting"))).alias("compared"),
+                 sum0(F.when(known, F.col("reported_cost"))).alias("reported_cost"),
+                 sum0(F.col("reporting_qty") * price).alias("published_cost"),
+                 count_sum(F.when(known, F.col("claims") - F.col("reporting"))).alias("filled"),
+                 sum0(F.col("silent_qty") * price).alias("filled_cost")))
+
+
+def spend_change_drivers(claims: DataFrame) -> DataFrame:
+    """Monthly spend against the same month a year earlier, split by cause, per payer.
+
+    For packages bought in both months, the change splits into a price effect (new units at
+    the change in average price) and a volume effect (change in units at the old price); all
+    other packages make the mix effect.  Every month's package totals are filed under the
+    month itself and under the one a year later, so one grouping brings the two together.
+    """
+    spend = F.col("qty") * F.col("icp_unit")
+    monthly = (claims.where(spend.isNotNull())
+               .groupBy("dataset", "ndc", month_index(F.year("dos"), F.month("dos")).alias("m"))
+               .agg(F.sum(spend).alias("s"), F.round(F.sum("qty"), 3).alias("u")))
+    none = F.lit(None).cast("double")
+    sides = F.array(F.struct(F.col("m").alias("at"), F.col("s").alias("s"), F.col("u").alias("u"),
+                             none.alias("s0"), none.alias("u0")),
+                    F.struct((F.col("m") + 12).alias("at"), none.alias("s"), none.alias("u"),
+                             F.col("s").alias("s0"), F.col("u").alias("u0")))
+    pairs = (monthly.select("dataset", "ndc", F.inline(sides)).groupBy("dataset", "ndc", "at")
+             .agg(*[F.sum(c).alias(c) for c in ("s", "u", "s0", "u0")]))
+    both = (F.col("u") > 0) & (F.col("u0") > 0)
+    old_price = F.col("s0") / F.col("u0")
+    zero = F.lit(0.0)
+    return (pairs.groupBy("dataset", "at")
+            .agg(F.sum("s").alias("spend"), F.sum("s0").alias("prior_spend"),
+                 sum0(F.when(both, (F.col("s") / F.col("u") - old_price) * F.col("u"))).alias("price_effect"),
+                 sum0(F.when(both, (F.col("u") - F.col("u0")) * old_price)).alias("volume_effect"),
+                 sum0(F.when(~F.coalesce(both, F.lit(False)),
+                             F.coalesce("s", zero) - F.coalesce("s0", zero))).alias("mix_effect"))
+            .where(F.col("spend").isNotNull() & F.col("prior_spend").isNotNull())
+            .select("dataset", F.floor(F.col("at") / 12).cast("int").alias("year"),
+                    (F.col("at") % 12 + 1).cast("int").alias("month"),
+                    "spend", "prior_spend", "price_effect", "volume_effect", "mix_effect"))

@@ -4,21 +4,23 @@ The claims table is the only large input.  Price versions are first joined to th
 generic packages of the drug reference (a join between two dimension tables), so the
 claims are joined once, on the package code, with the date of service tested against
 each version's period.  That is one shuffle of the claims at most, and none when the
-package-price table is small enough to broadcast.
+package-price table is small enough to broadcast.  Totals that need no claim-level detail
+are formed per package and day before that join, so a package with very many claims is one
+row per day in it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxsavings import schemas
 from rxsavings.functions.columns import (PRICE_CUTOFF, PRICE_FLOOR, SPECIALTY_FEE,
-                                         STANDARD_FEE, backdated, dispensing_fee,
-                                         is_cheaper, month_start, savings)
-from rxsavings.operators.sizing import broadcast_if_small
+                                         STANDARD_FEE, backdated, col, dispensing_fee,
+                                         is_cheaper, month_start, savings, sum0)
+from rxsavings.operators.sizing import with_known_size
 
 PRICE_KEY = ("gpi", "size", "is_brand")
 CLAIM_COLUMNS = ("claim_id", "dataset", "ndc", "dos", "qty", "icp_unit",
@@ -72,7 +74,7 @@ def match_price_versions(claims: DataFrame, drug_ref: DataFrame, prices: DataFra
     `prices` are the versions to match against, normally `backdate_prices(price_list)`.
     A claim matching two versions appears twice; a claim matching none drops.
     """
-    packages = broadcast_if_small(generic_package_prices(drug_ref, prices))
+    packages = with_known_size(generic_package_prices(drug_ref, prices), "package-prices")
     c = claims.select(*claim_columns).alias("c")
     p = packages.alias("p")
     cond = ((F.col("c.ndc") == F.col("p.ndc"))
@@ -149,6 +151,57 @@ def join_nadac_interval(feed: DataFrame, nadac_price: DataFrame) -> DataFrame:
             .drop("_on", "b_ndc", "b_start", "b_end"))
 
 
+def package_totals(claims: DataFrame, *by: str) -> DataFrame:
+    """Claims totalled per package and the columns `by`, to be priced in place of the claims.
+
+    A charge is linear in the quantity and the number of claims, so claims that meet the same
+    price version can be priced together.  With "dos" in `by`, that holds for every version.
+    """
+    paid = F.col("qty") * F.col("icp_unit")
+    return claims.groupBy(*by, "ndc").agg(
+        F.count(F.lit(1)).alias("claims"), F.sum(paid).alias("paid"),
+        F.sum("qty").alias("qty"), F.count("qty").alias("qty_claims"),
+        F.sum(F.when(paid.isNotNull(), F.col("qty"))).alias("paid_qty"),
+        F.count(paid).alias("paid_claims"))
+
+
+def price_totals(matched: DataFrame, unit_price: str = "unit_price",
+                 fee: str | Column | None = None) -> DataFrame:
+    """Rows of `package_totals` that met a price version, with total, mc_total, diff and rx_ct.
+
+    NULL quantities and prices are left out, as in a sum over claims; `diff` covers the
+    claims whose paid amount is known.
+    """
+    fee = dispensing_fee("is_special") if fee is None else col(fee)
+    price = F.col(unit_price)
+    return matched.withColumns({
+        "total": F.col("paid"),
+        "mc_total": F.col("qty") * price + F.col("qty_claims") * fee,
+        "diff": F.col("paid") - (F.col("paid_qty") * price + F.col("paid_claims") * fee),
+        "rx_ct": F.col("claims")})
+
+
+def priced_totals(claims: DataFrame, drug_ref: DataFrame, price_list: DataFrame, *by: str) -> DataFrame:
+    """Generic claims repriced as in `priced_claims`, but as totals per package, day and `by`."""
+    totals = package_totals(claims, *by, "dos")
+    return price_totals(match_price_versions(totals, drug_ref, backdate_prices(price_list),
+                                             tuple(totals.columns)))
+
+
+def net_payments(transactions: DataFrame) -> DataFrame:
+    """Payments with what is left of their quantity after all their reversals.
+
+    A reversal lowers the payment it names, whenever it arrives.  Payments with nothing left
+    drop, and so do reversals, also those whose payment is absent.
+    """
+    taken_back = (transactions.where(F.col("reverses_id").isNotNull())
+                  .groupBy(F.col("reverses_id").alias("_payment")).agg(sum0("qty").alias("_back")))
+    payments = transactions.where(F.col("reverses_id").isNull())
+    left = F.coalesce(F.col("qty"), F.lit(0.0)) + F.coalesce(F.col("_back"), F.lit(0.0))
+    return (payments.join(taken_back, F.col("transaction_id") == F.col("_payment"), "left")
+            .withColumn("qty", F.round(left, 3)).where(F.col("qty") > 0).drop("_payment", "_back"))
+
+
 def generic_substitution_savings(claims: DataFrame, drug_ref: DataFrame,
                                  price_list: DataFrame, standard_fee: int = STANDARD_FEE,
                                  specialty_fee: int = SPECIALTY_FEE) -> DataFrame:
@@ -157,10 +210,8 @@ def generic_substitution_savings(claims: DataFrame, drug_ref: DataFrame,
     A brand claim (drug reference brand flag true) has a generic alternative when a
     backdated generic price version of the same product code and size is valid on its
     date of service.  It is priced at the cheapest such version (lowest unit price, then
-    the lower fee): quantity times unit price plus that version's fee.  The cheapest
-    version depends only on the package and the day, so it is found once per distinct
-    (package, day) and joined back to the claims.  `saving` covers the claims whose paid
-    amount is known, as only those can be compared.
+    the lower fee): quantity times unit price plus that version's fee.  `saving` covers the
+    claims whose paid amount is known, as only those can be compared.
     """
     brands = drug_attributes(drug_ref).where(F.col("is_brand") == F.lit(True)) \
         .select("ndc", "gpi", "size")
@@ -169,21 +220,15 @@ def generic_substitution_savings(claims: DataFrame, drug_ref: DataFrame,
                       & F.col("effective_date").isNotNull())
                .select("gpi", "size", "effective_date", "end_date", "unit_price",
                        dispensing_fee("is_special", standard_fee, specialty_fee).alias("fee")))
-    alternatives = broadcast_if_small(brands.join(generic, ["gpi", "size"], "inner"))
-    # Only brand claims can match; the semi-join filters them before anything is shuffled.
-    claims = claims.join(brands.select("ndc"), "ndc", "left_semi")
-    days = claims.select("ndc", "dos").distinct().alias("d")
-    a = alternatives.alias("a")
-    cheapest = (days.join(a, (F.col("d.ndc") == F.col("a.ndc"))
-                          & (F.col("d.dos") >= F.col("a.effective_date"))
-                          & (F.col("d.dos") <= F.col("a.end_date")), "inner")
-                .groupBy(F.col("d.ndc").alias("ndc"), F.col("d.dos").alias("dos"))
-                .agg(F.min(F.struct("unit_price", "fee")).alias("_best")))
-    rows = claims.join(cheapest, ["ndc", "dos"], "inner").withColumns({
-        "paid": F.col("qty") * F.col("icp_unit"),
-        "generic_cost": F.col("qty") * F.col("_best.unit_price") + F.col("_best.fee")})
-    return (rows.groupBy("dataset", F.year("dos").alias("year"), F.month("dos").alias("month"))
-            .agg(F.count(F.lit(1)).cast("bigint").alias("claims"),
-                 F.coalesce(F.sum("paid"), F.lit(0.0)).alias("paid"),
-                 F.coalesce(F.sum("generic_cost"), F.lit(0.0)).alias("generic_cost"),
-                 F.coalesce(F.sum(F.col("paid") - F.col("generic_cost")), F.lit(0.0)).alias("saving")))
+    a = with_known_size(brands.join(generic, ["gpi", "size"], "inner"), "brand-alternatives").alias("a")
+    totals = package_totals(claims, "dataset", "dos")
+    t = totals.alias("t")
+    cheapest = (t.join(a, (F.col("t.ndc") == F.col("a.ndc"))
+                       & (F.col("t.dos") >= F.col("a.effective_date"))
+                       & (F.col("t.dos") <= F.col("a.end_date")), "inner")
+                .groupBy(*[F.col(f"t.{c}") for c in totals.columns])
+                .agg(F.min(F.struct("a.unit_price", "a.fee")).alias("best")))
+    return (price_totals(cheapest, "best.unit_price", "best.fee")
+            .groupBy("dataset", F.year("dos").alias("year"), F.month("dos").alias("month"))
+            .agg(F.sum("rx_ct").alias("claims"), sum0("total").alias("paid"),
+                 sum0("mc_total").alias("generic_cost"), sum0("diff").alias("saving")))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from rxsavings import schemas
 from rxsavings.functions.columns import is_package_code, utc_date
-from rxsavings.operators.pricing import (backdate_prices, broadcast_if_small,
-                                         drug_attributes, generic_package_prices)
+from rxsavings.operators.pricing import (backdate_prices, drug_attributes,
+                                         generic_package_prices)
+from rxsavings.operators.sizing import with_known_size
 
 PRICE_KEY = ["gpi", "size", "is_brand"]
 
@@ -106,9 +107,9 @@ def _claims_by_package_day(claims: DataFrame) -> DataFrame:
 def _price_matches(keyed: DataFrame, drug_ref: DataFrame, price_list: DataFrame) -> DataFrame:
     """(dataset, ndc, dos, _n) with the package category and the number of price matches."""
     ref = drug_attributes(drug_ref).select("ndc", "is_brand")
-    packages = broadcast_if_small(
+    packages = with_known_size(
         generic_package_prices(drug_ref, backdate_prices(price_list))
-        .select(F.col("ndc").alias("p_ndc"), "effective_date", "end_date"))
+        .select(F.col("ndc").alias("p_ndc"), "effective_date", "end_date"), "package-periods")
     with_ref = keyed.join(ref.withColumn("_known", F.lit(True)), "ndc", "left")
     cond = ((F.col("ndc") == F.col("p_ndc")) & (F.col("dos") >= F.col("effective_date"))
             & (F.col("dos") <= F.col("end_date")))

@@ -236,3 +236,31 @@ def savings_report(summary: DataFrame, f: SummaryFilter = SummaryFilter(),
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def dashboard_cube(view: DataFrame) -> DataFrame:
+    """Headline totals for every choice of dataset, class, affiliation and savings filter.
+
+    The view is totalled once per combination of the four columns.  Each of these few rows
+    then counts in every choice that keeps it: its own value and "all".
+    """
+    kept = (view.groupBy("dataset", "drug_class", "affiliated", "is_less")
+            .agg(*_money("total", "mc_total", "diff"), count_sum().alias("rx_ct")))
+
+    def own_or_all(column: str, flag: str) -> Column:
+        value = F.col(column)
+        return F.inline(F.array(
+            F.struct(F.lit(True).alias(flag), F.lit(None).cast("string").alias(f"_{column}")),
+            F.struct(F.lit(False).alias(flag), value.alias(f"_{column}"))))
+
+    affiliation = F.array(F.lit("All"), F.when(F.col("affiliated"), F.lit("Affiliated"))
+                          .when(~F.col("affiliated"), F.lit("Non-Affiliated")))
+    savings_only = F.array(F.lit(False), F.when(F.col("is_less"), F.lit(True)))
+    choices = (kept.select("*", own_or_all("dataset", "all_datasets"))
+               .select("*", own_or_all("drug_class", "all_classes"))
+               .select("*", F.explode(F.array_compact(affiliation)).alias("affiliation"))
+               .select("*", F.explode(F.array_compact(savings_only)).alias("savings_only")))
+    return (choices.groupBy("all_datasets", F.col("_dataset").alias("dataset"), "all_classes",
+                            F.col("_drug_class").alias("drug_class"), "affiliation", "savings_only")
+            .agg(*_money("total", "mc_total", "diff"), count_sum().alias("rx_ct"))
+            .withColumn("per_rx", per_prescription("diff", "rx_ct")))

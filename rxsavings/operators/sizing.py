@@ -1,34 +1,21 @@
-"""Join-side sizing: broadcast a side only when its size is known to be small.
+"""Join sides whose size the planner can know.
 
-A side that is a filtered, projected scan of a table is left to the planner: it compares
-the files' size with `spark.sql.autoBroadcastJoinThreshold`, and adaptive execution
-re-checks the real size at run time.  A side that is itself the result of a join has no
-usable estimate (the planner multiplies its inputs' sizes), so it is counted here first.
+The planner broadcasts a join side when its files are smaller than
+`spark.sql.autoBroadcastJoinThreshold`.  A side that is itself the result of a join has no
+usable estimate (the planner multiplies its inputs' sizes), so such a side is written to
+the shared folder once and read back.  Its bytes then decide, and it is computed only once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# A dimension side at most this many rows is sent whole to every task.  Beyond it the
-# join shuffles both sides on the key, and adaptive execution splits skewed partitions.
-BROADCAST_MAX_ROWS_CONF = "rxsavings.broadcast.maxRows"
-DEFAULT_BROADCAST_MAX_ROWS = 500_000
+from rxsavings.session import work_dir
 
 
-def broadcast_max_rows(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, None)
-    return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """`df` with a broadcast hint if it has at most `max_rows` rows, else unchanged.
-
-    The count reads only the dimension side.  A side above the limit is left to the
-    planner, which shuffles it (and, with adaptive execution, may still broadcast it if
-    it turns out small at run time).
-    """
-    limit = broadcast_max_rows(df) if max_rows is None else max_rows
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+def with_known_size(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written to a new folder under the shared root and read from there."""
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

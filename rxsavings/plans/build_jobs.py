@@ -1,7 +1,9 @@
 """Build jobs: the three summary builds, the feed steps, and summary store updates.
 
-Builds write to a summary store under the shared work folder and return the store's
-rows read back, so what a job returns is what a report would later read.
+Builds write to a summary store and return the store's rows read back, so what a job
+returns is what a report would later read.  `store_path` names the store to keep current;
+running a build on it again leaves the same rows.  Without it, each run writes a new store
+under the shared work folder.
 """
 
 from __future__ import annotations
@@ -22,8 +24,16 @@ from rxsavings.sources.tables import Tables
 REPLACED_DATASET = "state_plan_east"
 
 
-def _new_store(spark: SparkSession, purpose: str) -> SummaryStore:
-    return SummaryStore(spark, work_dir(spark, purpose))
+def _store(spark: SparkSession, purpose: str, path: str | None = None) -> SummaryStore:
+    return SummaryStore(spark, path or work_dir(spark, purpose))
+
+
+def _saved_store(spark: SparkSession, t: Tables, path: str | None) -> SummaryStore:
+    """The store at `path`, or else a new one that starts as the saved summaries."""
+    store = _store(spark, "summary-store", path)
+    if path is None:
+        store.replace_datasets(saved_summary_rows(t.summary_files))
+    return store
 
 
 def unit_price_rows(t: Tables) -> DataFrame:
@@ -34,24 +44,28 @@ def prepriced_rows(t: Tables) -> DataFrame:
     return summary.build_from_prepriced(t.prepriced_claims, t.drug_ref)
 
 
-def feed_rows(t: Tables) -> DataFrame:
-    return summary.build_from_feed(feed.type_feed(t.reprice_feed), t.nadac_price, t.drug_ref,
-                                   t.price_list)
+def feed_rows(t: Tables, text: DataFrame | None = None) -> DataFrame:
+    return summary.build_from_feed(feed.type_feed(t.reprice_feed if text is None else text),
+                                   t.nadac_price, t.drug_ref, t.price_list)
 
 
-def build_from_unit_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reprice claims at cost-plus unit prices into a new store; return the stored summary."""
-    store = _new_store(spark, "unit-price-build")
-    store.replace_datasets(unit_price_rows(Tables(spark, tables_dir)))
+def build_from_unit_prices(spark: SparkSession, tables_dir: str, store_path: str | None = None,
+                           claim_files: str | None = None) -> DataFrame:
+    """Reprice claims at cost-plus unit prices into a store; return the stored summary.
+
+    `claim_files` names the claims' files in the folder, such as `carrier*.parquet`.
+    """
+    store = _store(spark, "unit-price-build", store_path)
+    store.replace_datasets(unit_price_rows(Tables(spark, tables_dir, rx_claims=claim_files)))
     return store.read()
 
 
 BUILD_FROM_UNIT_PRICES_SQL = UNIT_PRICE_BUILD_SQL
 
 
-def build_from_prepriced(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summarise prepriced claims into a new store; return the stored summary."""
-    store = _new_store(spark, "prepriced-build")
+def build_from_prepriced(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Summarise prepriced claims into a store; return the stored summary."""
+    store = _store(spark, "prepriced-build", store_path)
     store.replace_datasets(prepriced_rows(Tables(spark, tables_dir)))
     return store.read()
 
@@ -59,10 +73,15 @@ def build_from_prepriced(spark: SparkSession, tables_dir: str) -> DataFrame:
 BUILD_FROM_PREPRICED_SQL = PREPRICED_BUILD_SQL
 
 
-def build_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Turn the reprice feed into summary rows in a new store; return them."""
-    store = _new_store(spark, "feed-build")
-    store.replace_dataset(feed_rows(Tables(spark, tables_dir)), summary.FEED_DATASET)
+def build_from_feed(spark: SparkSession, tables_dir: str, store_path: str | None = None,
+                    feed_csv: str | None = None) -> DataFrame:
+    """Turn the reprice feed into summary rows in a store; return the stored summary.
+
+    The feed is the folder's `reprice_feed` table, or the CSV files at `feed_csv`.
+    """
+    store = _store(spark, "feed-build", store_path)
+    text = feed.read_feed_csv(spark, feed_csv) if feed_csv else None
+    store.replace_dataset(feed_rows(Tables(spark, tables_dir), text), summary.FEED_DATASET)
     return store.read()
 
 
@@ -112,15 +131,14 @@ WHERE reason IS NOT NULL"""
 
 
 def write_summary(spark: SparkSession, tables_dir: str,
-                  dataset: str = REPLACED_DATASET) -> DataFrame:
-    """Replace one payer's rows of a store holding the saved summaries with a fresh build.
+                  dataset: str = REPLACED_DATASET, store_path: str | None = None) -> DataFrame:
+    """Replace one payer's rows of a store with a fresh build.
 
-    The store starts as the saved summaries; only `dataset` is rewritten, and an empty
-    build removes it.  Writing twice leaves the same store.
+    Only `dataset` is rewritten, and an empty build removes it.  Writing twice leaves the
+    same store.  Without `store_path` a new store starts as the saved summaries.
     """
     t = Tables(spark, tables_dir)
-    store = _new_store(spark, "summary-store")
-    store.replace_datasets(saved_summary_rows(t.summary_files))
+    store = _saved_store(spark, t, store_path)
     claims = t.rx_claims.where(F.col("dataset") == F.lit(dataset))
     store.replace_dataset(summary.build_from_unit_prices(claims, t.drug_ref, t.price_list),
                           dataset)
@@ -133,15 +151,16 @@ UNION ALL
 SELECT * FROM ({UNIT_PRICE_BUILD_SQL}) b WHERE dataset = '{REPLACED_DATASET}'"""
 
 
-def refresh_summary_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the three builds and merge them into a store holding the saved summaries.
+def refresh_summary_store(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Run the three builds and merge them into a store.
+
+    Without `store_path` a new store starts as the saved summaries.
 
     The builds are unioned and written in one dynamic overwrite, so each built dataset
     is replaced as a whole, the others are kept, and the order of builds cannot matter.
     """
     t = Tables(spark, tables_dir)
-    store = _new_store(spark, "summary-store")
-    store.replace_datasets(saved_summary_rows(t.summary_files))
+    store = _saved_store(spark, t, store_path)
     built = unit_price_rows(t).unionByName(prepriced_rows(t)).unionByName(feed_rows(t))
     store.replace_datasets(built)
     return store.read()
@@ -161,7 +180,7 @@ SELECT * FROM ({SAVED_ROWS_SQL}) s WHERE dataset NOT IN (SELECT DISTINCT dataset
 
 def summary_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved summaries collapsed to one row per key, written to a new store."""
-    store = _new_store(spark, "compacted-store")
+    store = _store(spark, "compacted-store")
     store.replace_datasets(summary.compact_summary(Tables(spark, tables_dir).summary_files))
     return store.read()
 

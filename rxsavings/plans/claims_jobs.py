@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -267,7 +269,7 @@ FROM s FULL OUTER JOIN n ON s.year = n.year AND s.month = n.month"""
 def savings_by_labeler(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which labelers' generics drive the savings: totals per labeler code."""
     t = Tables(spark, tables_dir)
-    return analytics.savings_by_labeler(_priced(t), t.drug_ref)
+    return analytics.savings_by_labeler(t.rx_claims, t.drug_ref, t.price_list)
 
 
 SAVINGS_BY_LABELER_SQL = f"""
@@ -382,3 +384,91 @@ FROM (SELECT dataset, ndc, CAST(year(dos) AS INTEGER) AS year, CAST(month(dos) A
       WHERE ndc IS NOT NULL AND icp_unit IS NOT NULL AND is_affiliated IS NOT NULL
       GROUP BY ALL) s
 WHERE affiliated_claims > 0 AND other_claims > 0"""
+
+
+def reversal_netting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repriced totals per payer and month with every payment net of its reversals."""
+    t = Tables(spark, tables_dir)
+    return analytics.savings_after_reversals(t.claim_transactions, t.drug_ref, t.price_list)
+
+
+REVERSAL_NETTING_SQL = f"""
+WITH back AS (SELECT reverses_id, sum(qty) AS qty FROM claim_transactions
+              WHERE reverses_id IS NOT NULL GROUP BY reverses_id),
+net AS (SELECT t.* EXCLUDE (qty), round(coalesce(t.qty, 0) + coalesce(b.qty, 0), 3) AS qty
+        FROM claim_transactions t LEFT JOIN back b ON t.transaction_id = b.reverses_id
+        WHERE t.reverses_id IS NULL),
+priced AS (SELECT n.dataset, n.dos, n.qty * n.icp_unit AS total, n.qty * p.unit_price + {FEE} AS mc_total
+           FROM net n JOIN drug_ref d ON n.ndc = d.ndc
+           JOIN ({BACKDATED_PRICES_SQL}) p
+             ON d.gpi = p.gpi AND d.size = p.size AND d.is_brand = p.is_brand
+            AND n.dos BETWEEN p.effective_date AND p.end_date
+           WHERE d.is_brand = false AND n.qty > 0)
+SELECT dataset, CAST(year(dos) AS INTEGER) AS year, CAST(month(dos) AS INTEGER) AS month,
+       coalesce(sum(total), 0) AS total, coalesce(sum(mc_total), 0) AS mc_total,
+       coalesce(sum(total - mc_total), 0) AS diff, count(*) AS rx_ct
+FROM priced GROUP BY ALL"""
+
+CURRENT_DAY = dt.date(2025, 1, 1)
+
+
+def savings_at_current_prices(spark: SparkSession, tables_dir: str, day: dt.date = CURRENT_DAY) -> DataFrame:
+    """What each payer's past prescriptions would save at the prices in effect on `day`."""
+    t = Tables(spark, tables_dir)
+    return analytics.savings_at_current_prices(t.rx_claims, t.drug_ref, t.price_list, day)
+
+
+SAVINGS_AT_CURRENT_PRICES_SQL = f"""
+SELECT *, {per_rx('diff', 'rx_ct')} AS per_rx FROM (
+  SELECT dataset, generic_name, coalesce(sum(total), 0) AS total, coalesce(sum(mc_total), 0) AS mc_total,
+         coalesce(sum(total - mc_total), 0) AS diff, count(*) AS rx_ct
+  FROM (SELECT c.dataset, d.gpi_10_generic_name AS generic_name, c.qty * c.icp_unit AS total,
+               c.qty * p.unit_price + {FEE} AS mc_total
+        FROM rx_claims c JOIN drug_ref d ON c.ndc = d.ndc
+        JOIN price_list p ON d.gpi = p.gpi AND d.size = p.size AND d.is_brand = p.is_brand
+        WHERE d.is_brand = false AND DATE '{CURRENT_DAY}' BETWEEN p.effective_date AND p.end_date) r
+  GROUP BY dataset, generic_name) s"""
+
+
+def benchmark_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark costs as payers report them against the published ones."""
+    t = Tables(spark, tables_dir)
+    return analytics.benchmark_audit(t.rx_claims, t.nadac_price)
+
+
+BENCHMARK_AUDIT_SQL = """
+WITH days AS (SELECT DISTINCT ndc, dos FROM rx_claims),
+best AS (SELECT d.ndc, d.dos, b.unit_price AS price FROM days d JOIN nadac_price b
+           ON d.ndc = b.ndc AND d.dos BETWEEN b.effective_date AND b.end_date
+         QUALIFY row_number() OVER (PARTITION BY d.ndc, d.dos
+                                    ORDER BY b.effective_date DESC, b.unit_price) = 1)
+SELECT dataset, CAST(year(c.dos) AS INTEGER) AS year, CAST(month(c.dos) AS INTEGER) AS month,
+       count(*) AS claims,
+       count(*) FILTER (WHERE price IS NOT NULL AND nadac_unit_reported IS NOT NULL) AS compared,
+       coalesce(sum(qty * nadac_unit_reported) FILTER (WHERE price IS NOT NULL), 0) AS reported_cost,
+       coalesce(sum(qty * price) FILTER (WHERE nadac_unit_reported IS NOT NULL), 0) AS published_cost,
+       count(*) FILTER (WHERE price IS NOT NULL AND nadac_unit_reported IS NULL) AS filled,
+       coalesce(sum(qty * price) FILTER (WHERE nadac_unit_reported IS NULL), 0) AS filled_cost
+FROM rx_claims c LEFT JOIN best ON c.ndc = best.ndc AND c.dos = best.dos GROUP BY ALL"""
+
+
+def spend_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How prices, volumes and the mix of drugs changed monthly spend within a year."""
+    return analytics.spend_change_drivers(Tables(spark, tables_dir).rx_claims)
+
+
+SPEND_CHANGE_DRIVERS_SQL = """
+WITH k AS (SELECT dataset, year(dos) AS y, month(dos) AS m, ndc, sum(qty * icp_unit) AS s,
+                  round(sum(qty), 3) AS u
+           FROM rx_claims WHERE qty IS NOT NULL AND icp_unit IS NOT NULL GROUP BY ALL),
+j AS (SELECT coalesce(a.dataset, b.dataset) AS dataset, coalesce(a.y, b.y + 1) AS y,
+             coalesce(a.m, b.m) AS m, a.s, a.u, b.s AS s0, b.u AS u0,
+             coalesce(a.u > 0 AND b.u > 0, false) AS paired
+      FROM k a FULL JOIN k b ON a.dataset = b.dataset AND a.y = b.y + 1 AND a.m = b.m
+                            AND a.ndc IS NOT DISTINCT FROM b.ndc)
+SELECT dataset, CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month, sum(s) AS spend,
+       sum(s0) AS prior_spend,
+       coalesce(sum((s / u - s0 / u0) * u) FILTER (WHERE paired), 0) AS price_effect,
+       coalesce(sum((u - u0) * s0 / u0) FILTER (WHERE paired), 0) AS volume_effect,
+       coalesce(sum(coalesce(s, 0) - coalesce(s0, 0)) FILTER (WHERE NOT paired), 0) AS mix_effect
+FROM j GROUP BY dataset, y, m HAVING count(s) > 0 AND count(s0) > 0"""

@@ -120,9 +120,9 @@ SELECT drug_class, generic_name, diff, total, rx_ct, {per_rx('diff', 'rx_ct')} A
 TOTALS_BY_CLASS_GENERIC_SQL = _BY_CLASS_GENERIC_SQL
 
 
-def top_saving_drugs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_saving_drugs(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ten generics that would save the most."""
-    return reports.top_saving_drugs(_view(spark, tables_dir))
+    return reports.top_saving_drugs(_view(spark, tables_dir), n)
 
 
 def _top_generics_sql(metric: str, n: int) -> str:
@@ -276,9 +276,10 @@ FROM (SELECT affiliated, coalesce(sum(total), 0) AS total, coalesce(sum(mc_total
       FROM {V} GROUP BY affiliated) s"""
 
 
-def drug_class_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Class choices of the report filter, over all datasets and affiliations."""
-    return reports.drug_class_options(Tables(spark, tables_dir).summary_files)
+def drug_class_options(spark: SparkSession, tables_dir: str, datasets=(),
+                       affiliated: bool | None = None) -> DataFrame:
+    """Class choices of the report filter for the chosen datasets and affiliation (all by default)."""
+    return reports.drug_class_options(Tables(spark, tables_dir).summary_files, datasets, affiliated)
 
 
 DRUG_CLASS_OPTIONS_SQL = f"""
@@ -290,9 +291,10 @@ EXAMPLE_PRODUCT_CLASSES = ("Cardiovascular", "Stomach/GI")
 
 
 def product_options(spark: SparkSession, tables_dir: str,
-                    classes=EXAMPLE_PRODUCT_CLASSES) -> DataFrame:
-    """Product choices of the report filter for the chosen classes."""
-    return reports.product_options(Tables(spark, tables_dir).summary_files, classes=classes)
+                    classes=EXAMPLE_PRODUCT_CLASSES, datasets=(),
+                    affiliated: bool | None = None) -> DataFrame:
+    """Product choices of the report filter for the chosen classes, datasets and affiliation."""
+    return reports.product_options(Tables(spark, tables_dir).summary_files, datasets, affiliated, classes)
 
 
 PRODUCT_OPTIONS_SQL = f"""
@@ -303,9 +305,10 @@ FROM (SELECT DISTINCT product FROM {V}
 
 
 def savings_report(spark: SparkSession, tables_dir: str,
-                   f: SummaryFilter = SummaryFilter()) -> DataFrame:
+                   f: SummaryFilter = SummaryFilter(), fee: int = 10,
+                   metric: str = "diff") -> DataFrame:
     """A whole dashboard refresh, stacked as (report, key, measure, value)."""
-    return reports.savings_report(Tables(spark, tables_dir).summary_files, f)
+    return reports.savings_report(Tables(spark, tables_dir).summary_files, f, fee, metric)
 
 
 def _savings_report_sql(view_sql: str) -> str:
@@ -374,3 +377,23 @@ SELECT * FROM (
                      CAST(sum(rx_ct) AS BIGINT) AS rx_ct
               FROM ({UNIT_PRICE_BUILD_SQL}) b GROUP BY generic_name) g) g2) r
 WHERE rank <= 10"""
+
+
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline totals for every choice of the dashboard's filters, so a new choice needs no scan."""
+    return reports.dashboard_cube(_view(spark, tables_dir))
+
+
+DASHBOARD_CUBE_SQL = f"""
+SELECT *, {per_rx('diff', 'rx_ct')} AS per_rx FROM (
+  SELECT d.every AS all_datasets, CASE WHEN NOT d.every THEN v.dataset END AS dataset,
+         c.every AS all_classes, CASE WHEN NOT c.every THEN v.drug_class END AS drug_class,
+         a.affiliation, s.savings_only,
+         coalesce(sum(total), 0) AS total, coalesce(sum(mc_total), 0) AS mc_total,
+         coalesce(sum(diff), 0) AS diff, CAST(sum(rx_ct) AS BIGINT) AS rx_ct
+  FROM {V}, (VALUES (true), (false)) d(every), (VALUES (true), (false)) c(every),
+       (VALUES ('All'), ('Affiliated'), ('Non-Affiliated')) a(affiliation),
+       (VALUES (true), (false)) s(savings_only)
+  WHERE (a.affiliation = 'All' OR v.affiliated = (a.affiliation = 'Affiliated'))
+    AND (NOT s.savings_only OR v.is_less)
+  GROUP BY ALL) k"""

@@ -24,6 +24,12 @@ RX_CLAIMS = _struct(
     ("qty", DBL), ("days_supply", I), ("icp_unit", DBL), ("nadac_unit_reported", DBL),
     ("is_affiliated", B))
 
+# Payments and their reversals; `reverses_id` is the payment that a reversal takes back.
+CLAIM_TRANSACTIONS = _struct(
+    ("transaction_id", L), ("claim_id", L), ("reverses_id", L), ("dataset", S), ("pharmacy_id", S),
+    ("ndc", S), ("dos", D), ("received_at", T.TimestampType()), ("qty", DBL), ("icp_unit", DBL),
+    ("nadac_unit_reported", DBL), ("is_affiliated", B))
+
 DRUG_REF = _struct(
     ("ndc", S), ("gpi", S), ("size", DBL), ("is_brand", B), ("product", S),
     ("gpi_10_generic_name", S), ("gpi_0_category", S), ("labeler_code", S))
@@ -66,6 +72,7 @@ SUMMARY = _struct(
 
 TABLES = {
     "rx_claims": RX_CLAIMS,
+    "claim_transactions": CLAIM_TRANSACTIONS,
     "drug_ref": DRUG_REF,
     "price_list": PRICE_LIST,
     "nadac_price": NADAC_PRICE,

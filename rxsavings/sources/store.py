@@ -2,15 +2,15 @@
 
 Builds replace whole datasets.  A dynamic overwrite replaces exactly the datasets present
 in the new rows and leaves every other dataset untouched; a static overwrite of one named
-dataset also removes it when the new build has no rows.  Both are plain `INSERT
-OVERWRITE` statements on a catalog table over the store folder, so a rerun after a
-failure rewrites the same partitions and leaves the same store.
+dataset also removes it when the new build has no rows.  A rerun after a failure rewrites
+the same partitions and leaves the same store.
 """
 
 from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +27,11 @@ def _sql_text(value: str) -> str:
 
 
 class SummaryStore:
-    """A summary table at `path`, partitioned by `partition_by` (dataset first)."""
+    """A summary table at `path`, partitioned by `partition_by` (dataset first).
+
+    The folder is all there is to a store: it needs no catalog entry, and opening it again
+    finds its rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str,
                  partition_by: tuple[str, ...] = ("dataset",),
@@ -35,28 +39,19 @@ class SummaryStore:
         self.spark, self.path, self.schema = spark, path, schema
         self.partition_by = tuple(partition_by)
         digest = hashlib.sha1(f"{path}|{','.join(partition_by)}".encode()).hexdigest()[:16]
-        self.table = f"rxsavings_store_{digest}"
+        self.name = f"rxsavings_store_{digest}"
         self._columns = ([f for f in schema.fields if f.name not in self.partition_by]
                          + [schema[c] for c in self.partition_by])
-        self._open()
-
-    def _open(self) -> None:
-        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in self._columns)
-        parts = ", ".join(_quote(c) for c in self.partition_by)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table} ({cols}) USING parquet "
-            f"OPTIONS ('partitionOverwriteMode' 'dynamic') "
-            f"PARTITIONED BY ({parts}) LOCATION {_sql_text(self.path)}")
-        try:
-            self.spark.sql(f"ALTER TABLE {self.table} RECOVER PARTITIONS")
-        except Exception as exc:  # a new store has no folder yet
-            if "FileNotFound" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
-                raise
 
     def read(self) -> DataFrame:
-        """The stored rows, in the summary's column order."""
-        self.spark.catalog.refreshTable(self.table)
-        return self.spark.table(self.table).select(*self.schema.fieldNames())
+        """The stored rows, in the summary's column order; none if nothing was written yet."""
+        try:
+            rows = self.spark.read.schema(self.schema).parquet(self.path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.schema)
+        return rows.select(*self.schema.fieldNames())
 
     def _in_table_order(self, rows: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
         rows = schemas.conform(rows, self.schema)
@@ -68,8 +63,9 @@ class SummaryStore:
         Rows are rebalanced on the partition columns first, so each partition is written
         by few tasks in files near the advisory size, and a large dataset is split.
         """
-        rows = self._in_table_order(rows).hint("rebalance", *self.partition_by)
-        rows.write.insertInto(self.table, overwrite=True)
+        (self._in_table_order(rows).hint("rebalance", *self.partition_by)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.partition_by).parquet(self.path))
 
     def replace_dataset(self, rows: DataFrame, dataset: str) -> None:
         """Make `rows` the whole of `dataset`; with no rows the dataset disappears."""
@@ -77,15 +73,20 @@ class SummaryStore:
             raise ValueError("replace_dataset needs a store partitioned by dataset alone")
         if not dataset:
             raise ValueError("a dataset needs a name; an empty one would be stored as NULL")
-        staged = rows.where(F.col("dataset") == F.lit(dataset))
-        view = f"{self.table}_incoming"
-        self._in_table_order(staged, exclude=("dataset",)).hint("rebalance") \
-            .createOrReplaceTempView(view)
+        incoming = f"{self.name}_incoming"
+        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in self._columns)
+        self._in_table_order(rows.where(F.col("dataset") == F.lit(dataset)), exclude=("dataset",)) \
+            .hint("rebalance").createOrReplaceTempView(incoming)
+        # Only SQL can overwrite a named partition with no rows.  The table entry is dropped
+        # afterwards, which leaves the files of an external table in place.
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
+                       f"PARTITIONED BY (dataset) LOCATION {_sql_text(self.path)}")
         try:
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.table} "
-                           f"PARTITION (dataset = {_sql_text(dataset)}) SELECT * FROM {view}")
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} "
+                           f"PARTITION (dataset = {_sql_text(dataset)}) SELECT * FROM {incoming}")
         finally:
-            self.spark.catalog.dropTempView(view)
+            self.spark.sql(f"DROP TABLE {self.name}")
+            self.spark.catalog.dropTempView(incoming)
 
     def datasets(self) -> DataFrame:
         """Names of the stored datasets."""

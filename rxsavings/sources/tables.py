@@ -24,13 +24,16 @@ def read_parquet(spark: SparkSession, path: str | list[str],
     return reader.parquet(*paths)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, files: str | None = None) -> DataFrame:
     """Table `name` from folder `root`, with its declared schema.
 
+    `files` names other files in the folder that hold the table, such as `carrier*.parquet`.
+
     Fails if the file lacks a declared column, or if claims have a second column that could
     be their affiliation.
     """
-    path, schema = table_path(root, name), schemas.TABLES[name]
+    path = f"{root.rstrip('/')}/{files}" if files else table_path(root, name)
+    schema = schemas.TABLES[name]
     found = spark.read.parquet(path)
     missing = [column for column in schema.fieldNames() if column not in found.columns]
     if missing:
@@ -41,12 +44,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The input tables of one folder, read lazily with declared schemas."""
+    """The input tables of one folder, read lazily with declared schemas.
+
+    A table in files of another name is given as `table="pattern"`.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, **files: str | None):
+        self.spark, self.root, self.files = spark, root, files
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
-            return read_table(self.spark, self.root, name)
+            return read_table(self.spark, self.root, name, self.files.get(name))
         raise AttributeError(name)

@@ -23,13 +23,14 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxsavings import schemas
 from rxsavings.functions.columns import count_sum, per_prescription, sum0
-from rxsavings.operators.pricing import broadcast_if_small, priced_claims
+from rxsavings.operators.pricing import priced_claims
 from rxsavings.operators.summary import summarize
 from rxsavings.session import ensure_checkpoint_dir
 from rxsavings.sources.store import SummaryStore
@@ -60,11 +61,6 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-# At most this many touched (dataset, year, month) partitions are named in a partition
-# filter; a batch touching more reads the store through a semi-join instead.
-MAX_NAMED_PARTITIONS = 10_000
-
-
 def _partition_label(*cols) -> "F.Column":
     return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
 
@@ -72,42 +68,39 @@ def _partition_label(*cols) -> "F.Column":
 def touched_months(store: SummaryStore, updated: DataFrame) -> DataFrame:
     """The store's rows in the (dataset, year, month) partitions that `updated` touches.
 
-    The touched partitions are named in a filter on the partition columns, so only their
-    folders are listed and read; the list is bounded by datasets times months.
+    The partitions are named in a filter on the partition columns, so only their files are
+    read.  The names are as many as the folders that the merge rewrites.
     """
-    months = updated.select(*MONTH_PARTITIONS).distinct()
-    labels = [r[0] for r in months.select(_partition_label(*MONTH_PARTITIONS))
-              .limit(MAX_NAMED_PARTITIONS + 1).collect()]
-    if len(labels) <= MAX_NAMED_PARTITIONS:
-        return store.read().where(_partition_label(*MONTH_PARTITIONS).isin(labels))
-    return store.read().join(broadcast_if_small(months), list(MONTH_PARTITIONS), "left_semi")
+    months = updated.select(_partition_label(*MONTH_PARTITIONS).alias("label")).distinct()
+    return store.read().where(_partition_label(*MONTH_PARTITIONS).isin([r.label for r in months.collect()]))
 
 
 def committed_attempt(spark: SparkSession, staging_root: str, batch_id: int) -> str | None:
     """The staging folder of a completed earlier attempt at `batch_id`, if there is one.
 
-    An attempt is complete once its marker folder `<attempt>.done`, written after the
-    attempt's data, holds the attempt's path.
+    An attempt is complete once its marker `<folder>.done`, written after the attempt's
+    data, names the batch.
     """
     try:
-        rows = spark.read.text(f"{staging_root}/batch-{batch_id}-*.done").collect()
-    except Exception as exc:  # no attempt has completed
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    paths = sorted(r.value for r in rows)
-    return paths[0] if paths else None
+        markers = spark.read.schema("batch long, path string").json(f"{staging_root}/*.done")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    found = markers.where(F.col("batch") == batch_id).agg(F.min("path")).first()
+    return found[0]
 
 
 def merge_months(store: SummaryStore, updated: DataFrame, staging_root: str | None = None,
-                 batch_id: int | None = None) -> None:
+                 batch_id: int | None = None, run: str | None = None) -> None:
     """Write changed summary keys into the months they belong to, keeping the other keys.
 
     With a staging folder the merge is in two steps: the complete new contents of the
     touched months are first written to a folder of this attempt, and only then copied
     over the store's partitions.  A replay of the same batch after a failure finds a
     completed attempt and copies it again, so a failure in the middle of the overwrite
-    cannot lose the months' other keys.
+    cannot lose the months' other keys.  The batches of one `run` alternate between two
+    folders: when a batch starts, the one before the last is in the store for good.
     """
     spark = updated.sparkSession
     staged = committed_attempt(spark, staging_root, batch_id) if staging_root else None
@@ -119,12 +112,13 @@ def merge_months(store: SummaryStore, updated: DataFrame, staging_root: str | No
         merged = current.join(changed, same_key, "left_anti").unionByName(updated)
         if staging_root is None:
             # Cut the lineage to the store before overwriting the partitions it was read from.
+            ensure_checkpoint_dir(spark)
             store.replace_datasets(merged.checkpoint(eager=True))
             return
-        staged = f"{staging_root}/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
-        schemas.conform(merged).write.parquet(staged)
-        spark.createDataFrame([(staged,)], "value string").coalesce(1) \
-            .write.text(f"{staged}.done")
+        staged = f"{staging_root}/{run or uuid.uuid4().hex[:12]}-{batch_id % 2}"
+        schemas.conform(merged).write.mode("overwrite").parquet(staged)
+        spark.createDataFrame([(batch_id, staged)], "batch long, path string").coalesce(1) \
+            .write.mode("overwrite").json(f"{staged}.done")
     store.replace_datasets(spark.read.schema(schemas.SUMMARY).parquet(staged))
 
 
@@ -141,19 +135,19 @@ def start_summary_stream(spark: SparkSession, source_dir: str, drug_ref: DataFra
     totals = summarize(priced_claims(claim_stream(spark, source_dir, max_files_per_trigger),
                                      drug_ref, price_list))
 
-    staging = f"{checkpoint_dir.rstrip('/')}/merges"
+    staging, run = f"{checkpoint_dir.rstrip('/')}/merges", uuid.uuid4().hex[:12]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                merge_months(store, batch, staging, batch_id)
+                merge_months(store, batch, staging, batch_id, run)
         finally:
             batch.unpersist()
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint_dir)
-              .queryName(f"summary_stream_{store.table}"))
+              .queryName(f"summary_stream_{store.name}"))
     writer = writer.trigger(processingTime=processing_time) if processing_time \
         else writer.trigger(availableNow=available_now)
     return writer.start()

@@ -39,14 +39,11 @@ def test_reports_read_only_needed_columns(spark):
 
 def test_shuffle_join_path_gives_the_same_summary(spark):
     """With broadcasting disabled the claims are shuffled on the package code instead."""
-    from rxsavings.operators.sizing import BROADCAST_MAX_ROWS_CONF
     from tests.conftest import assert_same_rows
     t = Tables(spark, tables_dir("sf0.001"))
     broadcast = [tuple(r) for r in build_jobs.unit_price_rows(t).collect()]
-    saved = {k: spark.conf.get(k, None) for k in (BROADCAST_MAX_ROWS_CONF,
-                                                  "spark.sql.autoBroadcastJoinThreshold",
+    saved = {k: spark.conf.get(k, None) for k in ("spark.sql.autoBroadcastJoinThreshold",
                                                   "spark.sql.adaptive.autoBroadcastJoinThreshold")}
-    spark.conf.set(BROADCAST_MAX_ROWS_CONF, "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from rxsavings.operators.summary import FEED_DATASET, build_from_unit_prices
+from rxsavings.plans import build_jobs
 from rxsavings.sources.store import SummaryStore
 from tests import builders
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, tables_dir
 
 
 def _row(dataset, total, month=1):
@@ -50,14 +53,33 @@ def test_reopening_a_store_sees_its_rows(spark):
                      [tuple(r) for r in store.read().collect()])
 
 
-def test_write_summary_job_twice_gives_same_store(spark):
-    import os
-    from rxsavings.plans import build_jobs
-    from tests.conftest import tables_dir
-    first = [tuple(r) for r in build_jobs.write_summary(spark, tables_dir("sf0.001")).collect()]
-    second = [tuple(r) for r in build_jobs.write_summary(spark, tables_dir("sf0.001")).collect()]
-    assert_same_rows(first, second)
-    assert os.path.isdir(tables_dir("sf0.001"))
+@pytest.mark.parametrize("job,dataset", [
+    ("build_from_unit_prices", "state_plan_east"), ("build_from_feed", FEED_DATASET),
+    ("write_summary", "state_plan_east"), ("refresh_summary_store", "state_plan_east")])
+def test_running_a_job_again_on_a_named_store_leaves_the_same_rows(spark, job, dataset):
+    store = _store(spark)
+    store.replace_datasets(builders.summary(spark, [_row("kept payer", 1.0), _row(dataset, 2.0)]))
+    run = getattr(build_jobs, job)
+    first = [tuple(r) for r in run(spark, tables_dir("sf0.001"), store_path=store.path).collect()]
+    # As after a run that ended between removing the dataset's files and writing new ones.
+    store.replace_dataset(builders.summary(spark, []), dataset)
+    assert store.read().where(F.col("dataset") == dataset).isEmpty()
+    again = [tuple(r) for r in run(spark, tables_dir("sf0.001"), store_path=store.path).collect()]
+    assert_same_rows(again, first)
+    assert {"kept payer", dataset} <= {r[0] for r in first}
+    assert not [t.name for t in spark.catalog.listTables() if store.name in t.name]
+
+
+def test_claims_from_several_files(spark):
+    root = tempfile.mkdtemp(prefix="files-", dir="/tmp")
+    claims, drugs, prices = builders.example(spark)
+    claims.where("claim_id <= 4").write.parquet(f"{root}/carrier1.parquet")
+    claims.where("claim_id > 4").write.parquet(f"{root}/carrier2.parquet")
+    drugs.write.parquet(f"{root}/drug_ref.parquet")
+    prices.write.parquet(f"{root}/price_list.parquet")
+    got = build_jobs.build_from_unit_prices(spark, root, claim_files="carrier*.parquet")
+    assert_same_rows([tuple(r) for r in got.collect()],
+                     [tuple(r) for r in build_from_unit_prices(claims, drugs, prices).collect()])
 
 
 def test_loading_chosen_datasets_prunes_partitions(spark):

@@ -55,7 +55,7 @@ def test_merge_reads_only_touched_partitions(spark):
     updated = builders.summary(spark, [("a", "p", "g", "c", 2024, 3, True, False, 5.0, 1.0, 1.0, 2)])
     current = claims_stream.touched_months(store, updated)
     plan = current._jdf.queryExecution().executedPlan().toString()
-    assert "InMemoryFileIndex(1 paths)" in plan
+    assert "PartitionFilters: [(concat_ws(" in plan
     claims_stream.merge_months(store, updated)
     got = sorted((r.month, r.total, r.rx_ct) for r in store.read().collect())
     assert got == [(1, 1.0, 1), (2, 1.0, 1), (3, 5.0, 2), (4, 1.0, 1), (5, 1.0, 1), (6, 1.0, 1)]
