@@ -1,9 +1,8 @@
-"""Removal of multi-line passages that repeat anywhere in the corpus.
+"""Removal of passages of whole lines that repeat anywhere in the corpus.
 
-A document is cut into chunks of whole lines where a rolling hash over the hashes of the
-last two lines says so.  A cut depends on those lines alone, so a passage that moved within
-a document, or into another one, is cut at the same places again.  Chunks of two lines or
-more are then grouped by their text.
+A hash rolls over every two neighbouring lines of a document; long lines are also hashed
+alone.  Where the corpus holds the same lines more than once, all copies but the first are
+taken out.  Passages thus start and end where the repetition does, whatever surrounds them.
 """
 
 from __future__ import annotations
@@ -13,69 +12,69 @@ from pyspark.sql import functions as F
 
 from rxsavings.llm.tables import read
 
-PRIME = 2_147_483_647
-MULTIPLIER = 1_000_003
+# A line of this many characters is a passage of its own.
+LONG_LINE = 200
 
 
-def line_chunks(text: Column, lines_per_chunk: int = 4) -> Column:
-    """The chunks of a text, about `lines_per_chunk` lines each; null for a null text.
+def text_lines(text: Column) -> Column:
+    """The lines of a text, each with the blank lines after it; null for a null text."""
+    return F.split(text, r"\n(?=[^\S\n]*\S)", -1)
 
-    Within a chunk every line after the first carries a leading C (see `chunk_text`).  The
-    chunks are made by marking each line B (begins a chunk) or C (continues one) and
-    splitting the marked text once, which stays linear however long the text is.
+
+def line_windows(lines: Column) -> Column:
+    """(place, last, key) of every two neighbouring lines and of every long line.
+
+    The key is a SHA-256 digest, so that equal keys mean equal bytes.  Blank lines do not count.
     """
-    lines = F.split(text, "\n", -1)
-    hashes = F.transform(lines, lambda line: F.pmod(F.xxhash64(line), F.lit(PRIME)))
-    before = F.slice(F.concat(F.array(F.lit(0).cast("long")), hashes), F.lit(1), F.size(hashes))
-    begins = F.zip_with(before, F.concat(F.array(F.lit(0).cast("long")), before),
-                        lambda last, older: (last * MULTIPLIER + older) % PRIME % lines_per_chunk == 0)
-    marked = F.zip_with(lines, begins, lambda line, begin: F.concat(
-        F.when(begin, "B").otherwise("C"), line))
-    # `begins` is one longer than `lines`; array_join leaves out the null that this adds.
-    return F.split(F.substring(F.array_join(marked, "\n"), 2, PRIME), "\nB", -1)
+    alone = F.transform(lines, lambda line: F.substring_index(line, "\n", 1))
+    hashes = F.transform(alone, lambda line: F.when(F.rlike(line, F.lit(r"\S")), F.sha2(line, 256)))
+    pairs = F.zip_with(hashes, F.slice(hashes, F.lit(2), F.size(hashes)),
+                       lambda line, following: F.concat(line, following))
+    long = F.zip_with(alone, hashes, lambda line, key: F.when(F.length(line) >= LONG_LINE, key))
 
+    def windows(keys: Column, more: int) -> Column:
+        return F.transform(keys, lambda key, place: F.struct(
+            place.alias("place"), (place + more).alias("last"), F.unhex(F.sha2(key, 256)).alias("key")))
 
-def chunk_text(chunk: Column) -> Column:
-    return F.replace(chunk, F.lit("\nC"), F.lit("\n"))
+    return F.filter(F.concat(windows(pairs, 1), windows(long, 0)), lambda window: window["key"].isNotNull())
 
 
-def remove_repeated_lines(docs: DataFrame, lines_per_chunk: int = 4) -> DataFrame:
-    """`docs` with every later copy of a repeated multi-line chunk taken out of its text.
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+    """`docs` with every later copy of a repeated passage taken out of its text.
 
-    The copy with the smallest (doc_id, place in the document) stays, so no passage is lost.
-    Chunks count as equal only when their bytes are: they are grouped by text, and a hash
-    that stands for two texts removes nothing.  All rows and columns are kept; a document
-    made of copies alone ends with an empty text.  Null texts, and rows without a doc_id,
-    stay as they are.  Rows that share doc_id and text are treated alike.
+    A passage is two or more lines, or one of LONG_LINE characters.  The copy with the
+    smallest (doc_id, place in the document) stays whole, so no passage is lost: a line stays
+    where it is part of the first copy of any repeated lines.  All rows and columns are kept;
+    a document made of copies alone ends with an empty text.  Null texts, rows without a
+    doc_id, and documents of a single line stay as they are.  Rows that share doc_id and text
+    are treated alike.
     """
-    others = [c for c in docs.columns if c != "text"]
-    cut = docs.select(F.struct(*others).alias("row"), F.col("doc_id").alias("id"),
-                      F.xxhash64("text").alias("version"),
-                      line_chunks(F.col("text"), lines_per_chunk).alias("chunks"))
-    places = (cut.where(F.col("id").isNotNull())
-              .select("id", "version", F.posexplode("chunks").alias("place", "chunk"))
-              .where(F.contains("chunk", F.lit("\n"))))
+    version = F.xxhash64("text").alias("version")
+    places = (docs.where("doc_id is not null")
+              .select(F.col("doc_id").alias("id"), version, F.inline(line_windows(text_lines(F.col("text"))))))
     position = F.col("id").cast("decimal(20,0)") * F.lit(2 ** 31).cast("decimal(10,0)") + F.col("place")
-    repeated = (places.groupBy("chunk").agg(F.min(position).alias("first"), F.count("*").alias("n"))
-                .where("n > 1")
-                .groupBy(F.xxhash64("chunk").alias("hash"))
-                .agg(F.min("first").alias("first"), F.count("*").alias("texts"))
-                .where("texts = 1"))
-    dropped = (places.select("id", "version", "place", position.alias("position"),
-                             F.xxhash64("chunk").alias("hash"))
-               .join(repeated, "hash").where("position != first")
-               .groupBy("id", "version").agg(F.sort_array(F.collect_set("place")).alias("dropped")))
-    # Keep the runs of chunks between dropped places.
-    edges = F.coalesce("dropped", F.array().cast("array<int>"))
+    repeated = (places.groupBy("key").agg(F.min(position).alias("first"), F.max(position).alias("latest"))
+                .where("first != latest").select("key", "first"))
+    is_first = position == F.col("first")
+    dropped = (places.join(repeated, "key")
+               .select("id", "version", is_first.alias("stays"), F.explode(F.sequence("place", "last")).alias("line"))
+               .groupBy("id", "version")
+               .agg(F.sort_array(F.array_except(F.collect_set(F.when(~F.col("stays"), F.col("line"))),
+                                                F.collect_set(F.when(F.col("stays"), F.col("line"))))).alias("dropped"))
+               .where(F.size("dropped") > 0))
+    # Keep the runs of lines between dropped ones.
+    others = [c for c in docs.columns if c != "text"]
+    found = (docs.select(F.struct(*others).alias("row"), "text", F.col("doc_id").alias("id"), version)
+             .join(dropped, ["id", "version"], "left").withColumn("lines", text_lines(F.col("text"))))
+    edges = F.col("dropped")
     runs = F.zip_with(
-        F.concat(F.array(F.lit(-1)), edges), F.concat(edges, F.array(F.size("chunks"))),
-        lambda after, upto: F.slice("chunks", after + 2, upto - after - 1))
-    text = F.array_join(F.transform(F.flatten(runs), chunk_text), "\n")
-    kept = (cut.join(dropped, ["id", "version"], "left")
-            .select("row.*", F.when(F.col("chunks").isNotNull(), text).alias("text")))
-    return kept.select(*docs.columns)
+        F.concat(F.array(F.lit(-1)), edges), F.concat(edges, F.array(F.size("lines"))),
+        lambda after, upto: F.slice("lines", after + 2, upto - after - 1))
+    text = (F.when(edges.isNull() | (F.size("lines") == 1), F.col("text"))
+            .otherwise(F.array_join(F.flatten(runs), "\n")))
+    return found.select("row.*", text.alias("text")).select(*docs.columns)
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document of the folder, with repeated multi-line passages left in one place only."""
+    """Every document of the folder, with repeated passages left in one place only."""
     return remove_repeated_lines(read(spark, tables_dir, "documents"))

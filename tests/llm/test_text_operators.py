@@ -109,6 +109,23 @@ def test_repeated_lines_leave_one_copy(docs, no_docs):
     assert repeated_lines.remove_repeated_lines(no_docs).count() == 0
 
 
+def test_short_repeated_passages_go_completely(spark):
+    # Invented passages of one long line and of 2 to 5 lines, each between lines of its own.
+    passages = [[prose(500, 60)]] + [[prose(500 + 10 * n + k, 5) for k in range(n)] for n in range(2, 6)]
+    rows, expected = [], {}
+    for copy in range(3):
+        for n, passage in enumerate(passages):
+            i = 10 * copy + n
+            before, after = prose(1000 + i, 6), prose(2000 + i, 6)
+            rows.append((i, "\n".join([before, *passage, "", after])))
+            expected[i] = rows[-1][1] if copy == 0 else f"{before}\n{after}"
+    # The first copy of "a b" stays whole, although "z a" is in an earlier text.
+    rows += [(100, "z\na"), (101, "z\na\nb"), (102, "a\nb\nc"), (103, None)]
+    expected |= {100: "z\na", 101: "a\nb", 102: "c", 103: None}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs).collect()} == expected
+
+
 def test_quality_learns_the_labels_and_scores_every_text(spark, no_docs):
     # Invented good prose and shouting; the label follows the kind.
     rows = [(i, prose(i, 80) if i % 3 else prose(i, 80).upper().replace(" ", "!! ")) for i in range(400)] + [(900, None), (901, "")]
