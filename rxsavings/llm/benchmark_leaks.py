@@ -1,8 +1,8 @@
 """Test items that leaked into training documents, also when copied with edits.
 
-Runs of three words from the items are looked up in the documents; the rarer half of each
-item's runs are its seeds.  Where a document holds a seed, Smith-Waterman alignment compares
-the words around it with the item.
+Runs of three words from the items are looked up in the documents.  Where a document holds
+several runs of an item, or one that is not common elsewhere, Smith-Waterman alignment
+compares the words around them with the item.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from rxsavings.llm.hashing import ngrams, word_hashes
 from rxsavings.llm.tables import read, written
 
 SEED_WORDS = 3
+# A run is common when more documents than this hold it without any other run of its item.
+COMMON_DOCS = 1000
 # Size of the lookup table sent to every task, whatever the number of test items.
 SLOTS = 2 ** 22
 _SPACES = bytes(32 if chr(c) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else c for c in range(128)) + bytes(range(128, 256))
@@ -46,11 +48,8 @@ def _slots(runs: DataFrame) -> np.ndarray:
     return np.packbits(table)
 
 
-def _found_runs(docs: DataFrame, runs: DataFrame, once: bool) -> DataFrame:
-    """doc_id, run and at for the runs of words in `docs` that pass the filter of `runs`.
-
-    With `once`, a run is given at its first place in a document only.
-    """
+def _found_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """doc_id, run and at for the runs of words in `docs` that pass the filter of `runs`."""
     packed = docs.sparkSession.sparkContext.broadcast(_slots(runs))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -60,12 +59,8 @@ def _found_runs(docs: DataFrame, runs: DataFrame, once: bool) -> DataFrame:
             for row, text in enumerate(part.text):
                 seen = ngrams(plain_words(text), SEED_WORDS)
                 at = np.flatnonzero(taken[seen & np.uint64(SLOTS - 1)])
-                hits = seen[at].view(np.int64)
-                if once:
-                    hits, first = np.unique(hits, return_index=True)
-                    at = at[first]
                 ids.append(np.full(len(at), row))
-                found.append(hits)
+                found.append(seen[at].view(np.int64))
                 places.append(at)
             rows = np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int64)
             yield pd.DataFrame({"doc_id": part.doc_id.to_numpy()[rows],
@@ -97,8 +92,10 @@ def _aligned(least_share: float, least_words: int) -> Callable:
                     item = plain_words(c["item"])
                     slack = 8 + len(item) // 2
                     near = words[max(0, c["start"] - slack):c["start"] + len(item) + slack]
-                    score = alignment(item, near)
-                    if score >= max(least_share * len(item), min(least_words, len(item))):
+                    least = max(least_share * len(item), min(least_words, len(item)))
+                    # The score is at most the number of the item's words that are there at all.
+                    score = alignment(item, near) if np.isin(item, near).sum() >= least else 0
+                    if score >= least:
                         best[c["item_id"]] = max(best.get(c["item_id"], 0.0), score / len(item))
                 rows += [(doc_id, item_id, score) for item_id, score in best.items()]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score"])
@@ -118,13 +115,20 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     runs = written(items.mapInPandas(_item_runs, "item_id long, words long, place long, run long"), "runs")
-    known = _found_runs(docs, runs, once=True).groupBy("run").agg(F.count("*").alias("docs"))
-    by_rarity = Window.partitionBy("item_id").orderBy("docs", "place")
-    seeds = written(runs.join(known, "run").withColumn("order", F.row_number().over(by_rarity))
-                    .where("order <= greatest(4, (words + 1) div 2)").drop("order"), "seeds")
+    hits = written(_found_runs(docs, runs).join(runs, "run").select(
+        "doc_id", "item_id", "run", (F.col("at") - F.col("place")).alias("start")), "hits")
+    held = hits.groupBy("doc_id", "item_id").agg(F.min("run").alias("run"), F.max("run").alias("other"))
+    # Copies of an item hold several of its runs, so they do not make its runs look common.
+    alone = held.where("run = other").groupBy("item_id", "run").agg(F.count("*").alias("docs"))
+    by_rarity = Window.partitionBy("item_id").orderBy(F.coalesce("docs", F.lit(0)))
+    common = (runs.select("item_id", "words", "run").distinct().join(alone, ["item_id", "run"], "left")
+              .withColumn("order", F.rank().over(by_rarity))
+              .where(F.col("docs") > COMMON_DOCS).where("order > greatest(4, (words + 1) div 2)")
+              .select("item_id", "run", F.col("run").alias("other")))
+    pairs = held.join(common, ["item_id", "run", "other"], "left_anti").select("doc_id", "item_id")
     # Hits of one copy lie on nearly the same diagonal: one candidate for each stretch of them.
-    start = F.col("at") - F.col("place")
-    candidates = (_found_runs(docs, seeds, once=False).join(seeds, "run")
+    start = F.col("start")
+    candidates = (hits.join(pairs, ["doc_id", "item_id"])
                   .groupBy("doc_id", "item_id", F.floor(start / 16).alias("stretch"))
                   .agg(F.min(start).alias("start"))
                   .join(items.withColumnRenamed("text", "item"), "item_id")

@@ -153,6 +153,22 @@ def test_benchmark_leaks_with_and_without_edits(spark, no_docs):
     assert benchmark_leaks.leaked_items(docs, items.limit(0)).count() == 0
 
 
+def test_edited_leaks_are_found_beside_exact_copies(spark):
+    # Invented items; each is copied once exactly, and three times with the same words changed.
+    texts, rows, expected = {}, [], set()
+    for item_id, (n, changes) in enumerate([(30, 3), (30, 5), (40, 8), (40, 12)]):
+        texts[item_id] = prose(700 + item_id, n)
+        edited = texts[item_id].split()
+        for k in range(changes):
+            edited[(2 * k + 1) * n // (2 * changes)] = "other"
+        for copy in [texts[item_id], *[" ".join(edited)] * 3]:
+            rows.append((len(rows), f"{prose(3000 + len(rows), 50)} {copy} {prose(4000 + len(rows), 50)}"))
+            expected.add((rows[-1][0], item_id))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame(list(texts.items()), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks.leaked_items(docs, items).collect()} == expected
+
+
 @pytest.mark.parametrize("block_shingles", [near_duplicates.BLOCK_SHINGLES, 300])
 def test_near_duplicates_equal_all_pairs(docs, no_docs, block_shingles):
     sets, group = {}, {}
