@@ -30,28 +30,36 @@ CONTAINERS = frozenset("html head body main article section div td table aside n
                        "blockquote figure button select fieldset dialog".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strong sub sup time tt u var wbr img".split())
-# Parts of a page beside the article, as tags and as words in class, id or role.
+# Parts of a page beside the article, as tags and as words in class, id or role.  The words
+# also stand in wrappers of whole articles, so they only make the text inside count less.
 BESIDE_TAGS = frozenset("head nav aside footer form button select dialog".split())
 BESIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo recommended related replies respond share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split())
+BESIDE_WEIGHT = 0.3
 
 
-def _beside(tag: str, attributes: str, path: str) -> bool:
-    if tag in BESIDE_TAGS or (tag == "header" and "article" not in path and "main" not in path):
-        return True
+def _beside_tag(tag: str, path: str) -> bool:
+    return tag in BESIDE_TAGS or (tag == "header" and "article" not in path and "main" not in path)
+
+
+def _beside_marks(tag: str, attributes: str) -> str:
+    """"!!" for a container named like a part beside the article, as in "sidebar"; "!" where
+    that is only a piece of a name, as in "no-sidebar"; else nothing."""
     if "=" not in attributes or tag in ("html", "body"):
-        return False
-    return any(word in BESIDE_WORDS for names in _NAMES.findall(attributes)
-               for word in re.split(r"[^a-z]+", "".join(names).lower()))
+        return ""
+    names = " ".join("".join(found).lower() for found in _NAMES.findall(attributes))
+    if not BESIDE_WORDS.isdisjoint(names.split()):
+        return "!!"
+    return "" if BESIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names)) else "!"
 
 
 def text_parts(page: str) -> Iterator[tuple[str, str, bool]]:
     """(container path, text, in a link) in page order; "" as path between blocks.
 
-    Numbers in class names are generalised, so that post-17 and post-18 are one path.  An
+    Numbers in class names are generalised, so that post-17 and post-18 are one path; a container named like a part beside the article ends in "!".  An
     end tag closes every container opened since its start tag; stray ones are ignored.
     """
     stack, skip, link, done = [("", ".")], 0, False, 0
@@ -77,37 +85,52 @@ def text_parts(page: str) -> Iterator[tuple[str, str, bool]]:
                 del stack[1:]
                 skip = 0
             path = stack[-1][1]
-            if not skip and _beside(tag, m[4], path):
+            if not skip and _beside_tag(tag, path):
                 skip = len(stack)
             name = _CLASS.search(m[4]) if "=" in m[4] else None
-            stack.append((tag, f"{path}/{tag}" + (f".{re.sub(r'[0-9]+', '#', name[1])}" if name else "")))
+            label = "." + re.sub(r"[0-9]+", "#", re.sub(r"[!/]", "_", name[1])) if name else ""
+            stack.append((tag, f"{path}/{tag}{label}{_beside_marks(tag, m[4])}"))
         if skip and len(stack) <= skip:
             skip = 0
     if not skip:
         yield stack[-1][1], page[done:], link
 
 
+def _holds(outer: str, inner: str) -> bool:
+    return f"{inner}/".startswith(f"{outer}/")
+
+
+def _wrapper(path: str) -> str:
+    """The innermost container on `path` that is named like a part beside the article."""
+    return path[:path.rfind("!") + 1]
+
+
+def _inside(at: str, article: str, wrapper: str) -> bool:
+    """Whether `at` is in the article and in no part beside it, `wrapper` being none."""
+    return _holds(article, at) and ("!" not in at or _holds(_wrapper(at), wrapper))
+
+
 def best_container(page: str | None) -> str | None:
-    """Path of the container with the most running text; text in links counts against it."""
+    """Path of the container with the most running text, a space, and the path of its wrapper,
+    if any.  Text in links counts against a container."""
     scores = defaultdict(float)
     for path, text, link in text_parts(page or ""):
         size = len(text.strip()) if path else 0
         if size:
-            scores[path] += -size if link else size
-            scores[path.rpartition("/")[0]] += 0 if link else size / 2
+            worth = size * BESIDE_WEIGHT ** path.count("!")
+            scores[path] += -worth if link else worth
+            scores[path.rpartition("/")[0]] += 0 if link else worth / 2
     scores.pop("", None)
     best = max(scores, key=lambda path: (scores[path], path), default=None)
-    return best if best and scores[best] > 0 else None
+    return f"{best} {_wrapper(best)}" if best and scores[best] > 0 else None
 
 
-def text_at(page: str | None, path: str | None) -> str | None:
-    """Text inside the containers at `path`; None if the page has none there."""
-    if not page or not path:
+def text_at(page: str | None, container: str | None) -> str | None:
+    """Text inside a container given by `best_container`; None if the page has none there."""
+    if not page or not container:
         return None
-    inside, parts = path + "/", []
-    for at, text, _ in text_parts(page):
-        if not at or at == path or at.startswith(inside):
-            parts.append(text)
+    article, _, wrapper = container.partition(" ")
+    parts = [text for at, text, _ in text_parts(page) if not at or _inside(at, article, wrapper)]
     return " ".join(html.unescape("".join(parts)).split()) or None
 
 

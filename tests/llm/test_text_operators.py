@@ -242,6 +242,15 @@ def test_main_text_of_pages(spark):
     assert found == {**{i: f"Head Some bold text & more, no {i}. End" for i in range(3)}, 10: "", 11: "", 12: "Plain text here"}
 
 
+@pytest.mark.parametrize("start", ["div class='content no-sidebar'", "article class='post category-social'"])
+def test_articles_in_wrappers_named_like_other_parts(start):
+    text, comment = prose(6, 60), prose(7, 90)
+    page = (f"<body><div>Top</div><{start}><h1>Head</h1><p>{text}</p><div class=comments>{comment}</div>"
+            f"</{start.split()[0]}><div class=sidebar>{comment}</div>")
+    found = page_text.text_at(page, page_text.best_container(page))
+    assert f"Head {text}" in found and comment not in found
+
+
 def test_nearest_vectors_equal_all_products(spark):
     r = random.Random(4)
     rows = [(i, [r.gauss(0, 0.3) for _ in range(8)]) for i in range(300)] + [(400 + i, [0.5] * 8) for i in range(30)]
