@@ -1,7 +1,7 @@
 """Main text of web pages, found where most pages of the same host have it.
 
-Every page names the container that holds most of its running text, as a path of tags and
-classes.  The pages of a host vote on these paths, and the text of each page is then taken
+Every page names the article around the container that holds most of its running text, as a
+path of tags and classes.  The pages of a host vote on these paths, and the text of each page is then taken
 from the path that won.
 """
 
@@ -110,19 +110,35 @@ def _inside(at: str, article: str, wrapper: str) -> bool:
     return _holds(article, at) and ("!" not in at or _holds(_wrapper(at), wrapper))
 
 
+def _article_around(path: str, sizes: dict[str, int]) -> str:
+    """The article or main element around `path`, or else the lowest container that holds
+    nearly all of the running text, whose `sizes` are given by path."""
+    parts = path.split("/")
+    around = ["/".join(parts[:n]) for n in range(len(parts), 0, -1)]
+    for tag in ("article", "main"):
+        for outer in around:
+            if re.split("[.!]", outer.rpartition("/")[2])[0] == tag:
+                return outer
+    sizes = {at: size for at, size in sizes.items() if _inside(at, ".", _wrapper(path))}
+    enough = 0.95 * sum(sizes.values())
+    return next(outer for outer in around
+                if outer == "." or sum(size for at, size in sizes.items() if _holds(outer, at)) >= enough)
+
+
 def best_container(page: str | None) -> str | None:
-    """Path of the container with the most running text, a space, and the path of its wrapper,
-    if any.  Text in links counts against a container."""
-    scores = defaultdict(float)
+    """Path of the article around the container with the most running text, a space, and the
+    path of that container's wrapper, if any.  Text in links counts against a container."""
+    scores, sizes = defaultdict(float), defaultdict(int)
     for path, text, link in text_parts(page or ""):
         size = len(text.strip()) if path else 0
         if size:
             worth = size * BESIDE_WEIGHT ** path.count("!")
             scores[path] += -worth if link else worth
             scores[path.rpartition("/")[0]] += 0 if link else worth / 2
+            sizes[path] += 0 if link else size
     scores.pop("", None)
     best = max(scores, key=lambda path: (scores[path], path), default=None)
-    return f"{best} {_wrapper(best)}" if best and scores[best] > 0 else None
+    return f"{_article_around(best, sizes)} {_wrapper(best)}" if best and scores[best] > 0 else None
 
 
 def text_at(page: str | None, container: str | None) -> str | None:

@@ -242,6 +242,20 @@ def test_main_text_of_pages(spark):
     assert found == {**{i: f"Head Some bold text & more, no {i}. End" for i in range(3)}, 10: "", 11: "", 12: "Plain text here"}
 
 
+@pytest.mark.parametrize("article, expected", [
+    ("<h1>Head</h1><p>Intro.</p><section><p>{0}</section><section><p>{0}</section>", "Head Intro. {0} {0}"),
+    ("<p>Intro.</p><ul><li>{0}<li>{0}</ul><p>End.</p>", "Intro. {0} {0} End."),
+    ("<p>Intro.</p><table><tr><td>{0}<td>{0}</table><p>End.</p>", "Intro. {0} {0} End.")])
+def test_articles_keep_text_around_inner_containers(article, expected):
+    long = prose(5, 60)
+    for tag in ("article", "main", "div class=text"):
+        page = f"<body><nav>Menu</nav><{tag}>{article.format(long)}</{tag.split()[0]}><footer>Us</footer>"
+        if tag.startswith("div"):
+            page = page.replace("Intro.", f"Intro. {long}")
+        found = page_text.text_at(page, page_text.best_container(page))
+        assert found == (expected.replace("Intro.", f"Intro. {long}") if tag.startswith("div") else expected).format(long)
+
+
 @pytest.mark.parametrize("start", ["div class='content no-sidebar'", "article class='post category-social'"])
 def test_articles_in_wrappers_named_like_other_parts(start):
     text, comment = prose(6, 60), prose(7, 90)
