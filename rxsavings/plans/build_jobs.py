@@ -88,6 +88,22 @@ def build_from_feed(spark: SparkSession, tables_dir: str, store_path: str | None
 BUILD_FROM_FEED_SQL = FEED_BUILD_SQL
 
 
+def import_feed_csv(spark: SparkSession, tables_dir: str, feed_csv: str, store_path: str | None = None,
+                    quarantine_path: str | None = None) -> DataFrame:
+    """Load the reprice feed from the CSV files at `feed_csv`; return the stored summary.
+
+    Rows that `validate_reprice_feed` would report are set aside with their reason, in a table at
+    `quarantine_path` that each import replaces, and never fail the job.  The others replace the
+    store's dataset `feed`.  All files' headers are checked before anything is written.
+    """
+    text = feed.read_feed_csv(spark, feed_csv)
+    feed.feed_problems(text).write.mode("overwrite").parquet(quarantine_path or work_dir(spark, "feed-quarantine"))
+    store = _store(spark, "feed-import", store_path)
+    store.replace_dataset(feed_rows(Tables(spark, tables_dir), text.where(feed.feed_problem().isNull())),
+                          summary.FEED_DATASET)
+    return store.read()
+
+
 def read_reprice_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reprice feed with typed columns; a bad value fails the job."""
     return feed.type_feed(Tables(spark, tables_dir).reprice_feed)

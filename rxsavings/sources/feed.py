@@ -7,6 +7,11 @@ NULL and silently dropping out of the totals.
 
 from __future__ import annotations
 
+import csv
+import re
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +25,39 @@ INTEGER_COLUMNS = ("year", "month", "rx_ct")
 DECIMAL_COLUMNS = ("qty", "current_total", "mc_ic")
 
 
+def _headers(spark: SparkSession, path: str) -> list[tuple[tuple[str, ...], list[str]]]:
+    """The column names in use at the head of the CSV files at `path`, with the files that have them."""
+    lines = (spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start",
+                                          F.monotonically_increasing_id().alias("place"))
+             .where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "place").alias("header")))
+    files: dict[tuple[str, ...], list[str]] = {}
+    for file, header in lines.collect():
+        names = tuple(name.strip() for name in next(csv.reader([header.removeprefix("\ufeff")]), []))
+        # Characters that stand for others in a path pattern are taken literally.
+        files.setdefault(names, []).append(re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(file)))
+    return list(files.items())
+
+
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The feed CSV, every column as text, found by its name in the header row.
+    """The feed from CSV files, every column as text, found by its name in each file's own header.
 
-    The file's columns may come in any order; a missing one fails.
+    `path` is a file, a folder or a pattern.  The order of columns may differ between files, and
+    other columns are ignored.  A file without one of the feed's columns fails and is named.
+    Values are quoted where needed, with quotes doubled, and may hold line breaks, so a file is
+    read by one task.  An empty value is NULL.
     """
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .option("mode", "FAILFAST").csv(path).select(*REPRICE_FEED.fieldNames()))
+    parts = []
+    for names, files in _headers(spark, path):
+        missing = [c for c in REPRICE_FEED.fieldNames() if names.count(c) != 1]
+        if missing:
+            raise ValueError(f"{files[0]} lacks the columns {missing}, or has them twice; it has {list(names)}")
+        # Unneeded columns may share a name, so all are numbered.
+        read = (spark.read.schema(", ".join(f"c{i} string" for i in range(len(names))))
+                .option("header", True).option("multiLine", True).option("escape", '"')
+                .option("mode", "FAILFAST").csv(files))
+        parts.append(read.select(*[F.nullif(F.col(f"c{names.index(c)}"), F.lit("")).alias(c)
+                                   for c in REPRICE_FEED.fieldNames()]))
+    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], REPRICE_FEED)
 
 
 def _plain(c: str, pattern: str) -> Column:
@@ -75,15 +106,19 @@ def type_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def feed_problems(feed: DataFrame) -> DataFrame:
-    """Feed rows the feed build cannot use, with the first failing rule as `reason`."""
+def feed_problem() -> Column:
+    """Why the feed build cannot use a row of the text feed: the first failing rule, else NULL."""
     numbers_ok = F.lit(True)
     for c in (*INTEGER_COLUMNS, *DECIMAL_COLUMNS):
         numbers_ok = numbers_ok & is_plain_number(c)
     month = F.col("month").try_cast("int")
-    reason = (F.when(~numbers_ok, F.lit("bad_number"))
-              .when(month.isNull() | ~month.between(1, 12), F.lit("bad_month"))
-              .when(F.col("ndc").isNull() | ~is_package_code("ndc"), F.lit("ndc_malformed"))
-              .when(F.col("current_total").isNull(), F.lit("total_missing")))
-    return (feed.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (F.when(~numbers_ok, F.lit("bad_number"))
+            .when(month.isNull() | ~month.between(1, 12), F.lit("bad_month"))
+            .when(F.col("ndc").isNull() | ~is_package_code("ndc"), F.lit("ndc_malformed"))
+            .when(F.col("current_total").isNull(), F.lit("total_missing")))
+
+
+def feed_problems(feed: DataFrame) -> DataFrame:
+    """Feed rows the feed build cannot use, with the first failing rule as `reason`."""
+    return (feed.withColumn("reason", feed_problem()).where(F.col("reason").isNotNull())
             .select(*REPRICE_FEED.fieldNames(), "reason"))
