@@ -264,3 +264,31 @@ def dashboard_cube(view: DataFrame) -> DataFrame:
                             F.col("_drug_class").alias("drug_class"), "affiliation", "savings_only")
             .agg(*_money("total", "mc_total", "diff"), count_sum().alias("rx_ct"))
             .withColumn("per_rx", per_prescription("diff", "rx_ct")))
+
+
+def publishable_summary(view: DataFrame, least: int = 11) -> DataFrame:
+    """Monthly class totals for publication, with small groups withheld.
+
+    Groups with fewer than `least` prescriptions are withheld, and then the smallest others of the
+    same payer and month, until those withheld are at least two and hold `least` prescriptions
+    together, so that none can be worked out from the month's total.  A withheld row has no measures.
+    """
+    month = ("dataset", "year", "month")
+    measures = ("total", "mc_total", "diff")
+
+    def totals(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.groupBy(*by).agg(*[sum0(m).alias(m) for m in measures], count_sum().alias("rx_ct"))
+
+    classes = totals(view, *month, "drug_class")
+    own = F.col("rx_ct") < least
+    # From the smallest up, a class is withheld while those before it do not yet hide each other.
+    before = (Window.partitionBy(*month).orderBy("rx_ct", F.asc_nulls_last("drug_class"))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    alone = (F.count("*").over(before) < 2) | (F.coalesce(F.sum("rx_ct").over(before), F.lit(0)) < least)
+    withheld = own | (F.max(own).over(Window.partitionBy(*month)) & alone)
+    rows = (classes.select(*month, F.lit(False).alias("all_classes"), "drug_class", withheld.alias("withheld"), *measures, "rx_ct")
+            .unionByName(totals(classes, *month).select(
+                *month, F.lit(True).alias("all_classes"), F.lit(None).cast("string").alias("drug_class"),
+                own.alias("withheld"), *measures, "rx_ct")))
+    return rows.select(*month, "all_classes", "drug_class", "withheld",
+                       *[F.when(~F.col("withheld"), F.col(m)).alias(m) for m in (*measures, "rx_ct")])

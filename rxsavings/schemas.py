@@ -11,48 +11,58 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+def struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
 S, D, B, DBL, I, L = (T.StringType(), T.DateType(), T.BooleanType(), T.DoubleType(),
                       T.IntegerType(), T.LongType())
 
-RX_CLAIMS = _struct(
+RX_CLAIMS = struct(
     ("claim_id", L), ("dataset", S), ("pharmacy_id", S), ("ndc", S),
     ("drug_name_submitted", S), ("dos", D), ("received_at", T.TimestampType()),
     ("qty", DBL), ("days_supply", I), ("icp_unit", DBL), ("nadac_unit_reported", DBL),
     ("is_affiliated", B))
 
 # Payments and their reversals; `reverses_id` is the payment that a reversal takes back.
-CLAIM_TRANSACTIONS = _struct(
+CLAIM_TRANSACTIONS = struct(
     ("transaction_id", L), ("claim_id", L), ("reverses_id", L), ("dataset", S), ("pharmacy_id", S),
     ("ndc", S), ("dos", D), ("received_at", T.TimestampType()), ("qty", DBL), ("icp_unit", DBL),
     ("nadac_unit_reported", DBL), ("is_affiliated", B))
 
-DRUG_REF = _struct(
+# Messages that each state a whole claim as it stands from that revision on.
+CLAIM_CHANGES = struct(
+    ("change_id", L), ("claim_id", L), ("revision", I), ("is_withdrawn", B), ("patient_id", L),
+    ("received_at", T.TimestampType()), ("dataset", S), ("pharmacy_id", S), ("ndc", S), ("dos", D), ("qty", DBL),
+    ("days_supply", I), ("icp_unit", DBL), ("nadac_unit_reported", DBL), ("is_affiliated", B))
+
+# Claims typed from paper receipts, with a drug name instead of a package code.
+PAPER_CLAIMS = struct(
+    ("paper_id", L), ("dataset", S), ("drug_name", S), ("dos", D), ("qty", DBL), ("paid", DBL))
+
+DRUG_REF = struct(
     ("ndc", S), ("gpi", S), ("size", DBL), ("is_brand", B), ("product", S),
     ("gpi_10_generic_name", S), ("gpi_0_category", S), ("labeler_code", S))
 
-PRICE_LIST = _struct(
+PRICE_LIST = struct(
     ("gpi", S), ("size", DBL), ("is_brand", B), ("effective_date", D), ("end_date", D),
     ("unit_price", DBL), ("is_special", B))
 
-NADAC_PRICE = _struct(
+NADAC_PRICE = struct(
     ("ndc", S), ("effective_date", D), ("end_date", D), ("unit_price", DBL),
     ("pricing_unit", S), ("as_of_date", D))
 
-PREPRICED_CLAIMS = _struct(
+PREPRICED_CLAIMS = struct(
     ("claim_id", L), ("dataset", S), ("ndc", S), ("product", S), ("dos", D),
     ("is_cp_listed", B), ("is_brand", B), ("affiliated", B), ("total", DBL),
     ("mc_total", DBL), ("nadac", DBL))
 
 # The reprice feed arrives as CSV; every column is read as text and typed afterwards.
 FEED_COLUMNS = ("ndc", "year", "month", "qty", "current_total", "mc_ic", "rx_ct")
-REPRICE_FEED = _struct(*((name, S) for name in FEED_COLUMNS))
+REPRICE_FEED = struct(*((name, S) for name in FEED_COLUMNS))
 
 # Saved summaries as older builds wrote them: single-precision amounts, one-byte month.
-SAVED_SUMMARY = _struct(
+SAVED_SUMMARY = struct(
     ("dataset", S), ("product", S), ("generic_name", S), ("drug_class", S), ("year", I),
     ("month", T.ByteType()), ("is_less", B), ("affiliated", B), ("total", T.FloatType()),
     ("mc_total", T.FloatType()), ("nadac", T.FloatType()), ("rx_ct", L))
@@ -62,10 +72,10 @@ SUMMARY_KEYS = ("dataset", "product", "generic_name", "drug_class", "year", "mon
 SUMMARY_MEASURES = ("total", "mc_total", "nadac", "rx_ct")
 
 # Running headline totals per dataset, as the claim stream keeps them.
-DATASET_TOTALS = _struct(("dataset", S), ("total", DBL), ("mc_total", DBL), ("rx_ct", L))
+DATASET_TOTALS = struct(("dataset", S), ("total", DBL), ("mc_total", DBL), ("rx_ct", L))
 
 # The one summary schema every build writes and every report reads.
-SUMMARY = _struct(
+SUMMARY = struct(
     ("dataset", S), ("product", S), ("generic_name", S), ("drug_class", S), ("year", I),
     ("month", I), ("is_less", B), ("affiliated", B), ("total", DBL), ("mc_total", DBL),
     ("nadac", DBL), ("rx_ct", L))
@@ -73,6 +83,8 @@ SUMMARY = _struct(
 TABLES = {
     "rx_claims": RX_CLAIMS,
     "claim_transactions": CLAIM_TRANSACTIONS,
+    "claim_changes": CLAIM_CHANGES,
+    "paper_claims": PAPER_CLAIMS,
     "drug_ref": DRUG_REF,
     "price_list": PRICE_LIST,
     "nadac_price": NADAC_PRICE,

@@ -67,7 +67,7 @@ def test_savings_report_reads_one_shared_aggregate(spark):
 
 def _all_jobs():
     import importlib
-    for m in ("summary_jobs", "pricing_jobs", "claims_jobs", "build_jobs"):
+    for m in ("summary_jobs", "pricing_jobs", "claims_jobs", "build_jobs", "review_jobs"):
         mod = importlib.import_module(f"rxsavings.plans.{m}")
         for const in sorted(n for n in dir(mod) if n.endswith("_SQL") and not n.startswith("_")):
             job = getattr(mod, const[:-4].lower(), None)

@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck, tables_dir
 
-MODULES = ("summary_jobs", "pricing_jobs", "claims_jobs", "build_jobs")
+MODULES = ("summary_jobs", "pricing_jobs", "claims_jobs", "build_jobs", "review_jobs")
 FRAGMENTS = {"summary_view", "saved_rows"}
 
 
