@@ -19,7 +19,7 @@ import sys
 
 from rxsavings.operators.view import SummaryFilter
 
-PLAN_MODULES = ("summary_jobs", "pricing_jobs", "claims_jobs", "build_jobs")
+PLAN_MODULES = ("summary_jobs", "pricing_jobs", "claims_jobs", "build_jobs", "review_jobs")
 
 
 def jobs() -> dict:
