@@ -10,13 +10,14 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxsavings.llm.tables import read
+from rxsavings.llm.tables import read, written
 
 # Comments, elements whose content is no text, and tags; a cut-off one reaches to the end.
 _MARKUP = re.compile(
@@ -28,16 +29,20 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _CLASS = re.compile(r"\bclass\s*=\s*[\"']?\s*([^\s\"'>]+)", re.I)
 CONTAINERS = frozenset("html head body main article section div td table aside nav header footer form ul ol dl "
                        "blockquote figure button select fieldset dialog".split())
-INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span "
-                   "strong sub sup time tt u var wbr img".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big blink cite code data del dfn em font i img ins kbd label mark nobr "
+                   "output q ruby s samp small span strike strong sub sup time tt u var wbr".split())
 # Parts of a page beside the article, as tags and as words in class, id or role.  The words
-# also stand in wrappers of whole articles, so they only make the text inside count less.
+# also stand in wrappers of whole articles, so there they only make the text inside count less.
 BESIDE_TAGS = frozenset("head nav aside footer form button select dialog".split())
 BESIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo recommended related replies respond share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split())
+# Words that say nothing of a part's content: "related-posts" is named like "related".
+PLAIN_WORDS = frozenset(
+    "area bar block bottom box buttons container content footer form group header inner item items left link links "
+    "list main outer page panel post posts reader right section site text top user view wrap wrapper".split())
 BESIDE_WEIGHT = 0.3
 
 
@@ -46,25 +51,27 @@ def _beside_tag(tag: str, path: str) -> bool:
 
 
 def _beside_marks(tag: str, attributes: str) -> str:
-    """"!!" for a container named like a part beside the article, as in "sidebar"; "!" where
-    that is only a piece of a name, as in "no-sidebar"; else nothing."""
+    """"!!" for a part named like one beside the article, as in "sidebar" or "comments-list"; "!" where
+    that is only a piece of a name, as in "no-sidebar" or "social-policy"; else nothing."""
     if "=" not in attributes or tag in ("html", "body"):
         return ""
-    names = " ".join("".join(found).lower() for found in _NAMES.findall(attributes))
-    if not BESIDE_WORDS.isdisjoint(names.split()):
+    names = [re.split(r"[^a-z]+", name) for found in _NAMES.findall(attributes) for name in "".join(found).lower().split()]
+    beside = [words for words in names if not BESIDE_WORDS.isdisjoint(words)]
+    if any(BESIDE_WORDS.union(PLAIN_WORDS, ("",)).issuperset(words) for words in beside):
         return "!!"
-    return "" if BESIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names)) else "!"
+    return "!" if beside else ""
 
 
 def text_parts(page: str) -> Iterator[tuple[str, str, bool]]:
     """(container path, text, in a link) in page order; "" as path between blocks.
 
-    Numbers in class names are generalised, so that post-17 and post-18 are one path; a container named like a part beside the article ends in "!".  An
-    end tag closes every container opened since its start tag; stray ones are ignored.
+    Numbers in class names are generalised, so that post-17 and post-18 are one path; a container
+    named like a part beside the article ends in "!" or "!!", and paragraphs named so are left out.
+    An end tag closes every container opened since its start tag; stray ones are ignored.
     """
-    stack, skip, link, done = [("", ".")], 0, False, 0
+    stack, skip, hidden, link, done = [("", ".")], 0, False, False, 0
     for m in _MARKUP.finditer(page):
-        if m.start() > done and not skip:
+        if m.start() > done and not skip and not hidden:
             yield stack[-1][1], page[done:m.start()], link
         done = m.end()
         tag = (m[3] or "").lower()
@@ -74,6 +81,8 @@ def text_parts(page: str) -> Iterator[tuple[str, str, bool]]:
         if not skip:
             yield "", " ", False
         link = False
+        if tag != "br":
+            hidden = tag not in CONTAINERS and not m[2] and _beside_marks(tag, m[4]) == "!!"
         if tag not in CONTAINERS:
             continue
         if m[2]:
@@ -92,7 +101,7 @@ def text_parts(page: str) -> Iterator[tuple[str, str, bool]]:
             stack.append((tag, f"{path}/{tag}{label}{_beside_marks(tag, m[4])}"))
         if skip and len(stack) <= skip:
             skip = 0
-    if not skip:
+    if not skip and not hidden:
         yield stack[-1][1], page[done:], link
 
 
@@ -105,9 +114,21 @@ def _wrapper(path: str) -> str:
     return path[:path.rfind("!") + 1]
 
 
-def _inside(at: str, article: str, wrapper: str) -> bool:
-    """Whether `at` is in the article and in no part beside it, `wrapper` being none."""
-    return _holds(article, at) and ("!" not in at or _holds(_wrapper(at), wrapper))
+@lru_cache(10_000)
+def _marked(path: str) -> list[str]:
+    """The containers on `path` that are named like parts beside the article."""
+    parts = path.split("/")
+    return ["/".join(parts[:n]) for n in range(1, len(parts) + 1) if parts[n - 1].endswith("!")]
+
+
+def _inside(at: str, article: str, wrapper: str, lists: Container[str] = ()) -> bool:
+    """Whether `at` is in the article and in no part beside it.
+
+    Containers around `wrapper` hold the article, whatever their names.  Others are parts beside it
+    if they are named so, or if a piece of their name says so and they are `lists` of links.
+    """
+    return _holds(article, at) and all(_holds(part, wrapper) or not (part.endswith("!!") or part in lists)
+                                       for part in _marked(at))
 
 
 def _article_around(path: str, sizes: dict[str, int]) -> str:
@@ -146,8 +167,14 @@ def text_at(page: str | None, container: str | None) -> str | None:
     if not page or not container:
         return None
     article, _, wrapper = container.partition(" ")
-    parts = [text for at, text, _ in text_parts(page) if not at or _inside(at, article, wrapper)]
-    return " ".join(html.unescape("".join(parts)).split()) or None
+    parts = list(text_parts(page))
+    linked = defaultdict(int)  # characters in links less the others
+    for at, text, link in parts:
+        for part in _marked(at):
+            linked[part] += len(text.strip()) * (1 if link else -1)
+    lists = {part for part, more in linked.items() if more > 0}
+    kept = [text for at, text, _ in parts if not at or _inside(at, article, wrapper, lists)]
+    return " ".join(html.unescape("".join(kept)).split()) or None
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -173,7 +200,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     votes = (pages.select("host", "html").mapInPandas(vote, "host string, path string")
              .where("path is not null").groupBy("host", "path").agg(F.count("*").alias("votes")))
     first = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    winners = votes.withColumn("place", first).where("place = 1").select("host", "path")
+    # Written, so that the join goes by its size: mostly the pages need not move, and a large host is split.
+    winners = written(votes.withColumn("place", first).where("place = 1").select("host", "path"), "host-paths")
     return pages.join(winners, "host", "left").select("page_id", "url", "html", "path").mapInPandas(
         extract, "page_id long, url string, text string")
 

@@ -119,13 +119,33 @@ def test_short_repeated_passages_go_completely(spark):
             before, after = prose(1000 + i, 6), prose(2000 + i, 6)
             rows.append((i, "\n".join([before, *passage, "", after])))
             expected[i] = rows[-1][1] if copy == 0 else f"{before}\n{after}"
-    # The first copy of "a b" stays whole, although "z a" is in an earlier text.
-    rows += [(100, "z\na"), (101, "z\na\nb"), (102, "a\nb\nc"), (103, None)]
-    expected |= {100: "z\na", 101: "a\nb", 102: "c", 103: None}
+    # The first copy of lines a and b stays whole, although z and a are in an earlier text.
+    z, a, b, c = (prose(3000 + i, 10) for i in range(4))
+    rows += [(100, f"{z}\n{a}"), (101, f"{z}\n{a}\n{b}"), (102, f"{a}\n{b}\n{c}"), (103, None)]
+    expected |= {100: f"{z}\n{a}", 101: f"{a}\n{b}", 102: c, 103: None}
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs).collect()} == expected
 
 
+def test_ordinary_short_lines_stay(spark):
+    # Invented code and dialogue that share closing braces and short answers.
+    code = "def {0}() {{\n  if (x) {{\n    {0} = 1;\n  }}\n}}\n"
+    talk = "{0} asked.\nYes.\nNo.\n{0} left.\nYes.\nNo."
+    texts = {i: form.format(prose(i, 1)) for i, form in enumerate([code, code, talk, talk])}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs).collect()} == texts
+
+
+def test_passages_inside_copies_of_whole_texts_are_found(spark):
+    # Texts 1 and 2 are copies up to one line; text 3 shares a passage from their middle.
+    lines = [prose(4000 + i, 7) for i in range(60)]
+    texts = {1: lines, 2: [*lines[:30], "changed", *lines[31:]], 3: [prose(1, 9), *lines[10:14], prose(2, 9)]}
+    docs = spark.createDataFrame([(i, "\n".join(text)) for i, text in texts.items()], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert found == {1: "\n".join(lines), 2: "changed", 3: f"{texts[3][0]}\n{texts[3][-1]}"}
+    assert {r.doc_id for r in repeated_lines.remove_repeated_lines(docs, 0.25).collect()} == {1, 3}
+
+
 def test_quality_learns_the_labels_and_scores_every_text(spark, no_docs):
     # Invented good prose and shouting; the label follows the kind.
     rows = [(i, prose(i, 80) if i % 3 else prose(i, 80).upper().replace(" ", "!! ")) for i in range(400)] + [(900, None), (901, "")]
@@ -265,6 +285,14 @@ def test_articles_in_wrappers_named_like_other_parts(start):
     assert f"Head {text}" in found and comment not in found
 
 
+@pytest.mark.parametrize("start", ["section id=social-policy", "div class=related-work", "table class='share-prices'"])
+def test_parts_of_an_article_named_like_others_stay(start):
+    text, links = prose(8, 60), f"<a href=x>{prose(9, 9)}</a>"
+    page = (f"<body><article><h1>Head</h1><p>{text}</p><{start}><tr><td>{text}</{start.split()[0]}><div class=related-posts>{text}</div>"
+            f"<div class=related-news>{links}</div><p class=newsletter>Sign<br>up<p>un<strike>believ</strike>able</article>")
+    assert page_text.text_at(page, page_text.best_container(page)) == f"Head {text} {text} unbelievable"
+
+
 def test_nearest_vectors_equal_all_products(spark):
     r = random.Random(4)
     rows = [(i, [r.gauss(0, 0.3) for _ in range(8)]) for i in range(300)] + [(400 + i, [0.5] * 8) for i in range(30)]
