@@ -14,8 +14,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The same documents, with repeated multi-line passages left in one place only."""
-    return repeated_lines.remove_repeated_lines(docs)
+    """The same documents, with repeated multi-line passages left in one place only.
+
+    A document that loses more than three quarters of its text to earlier ones is a copy of them
+    and goes altogether; fragments and empty texts are nothing to train on.
+    """
+    return repeated_lines.remove_repeated_lines(docs, least_left=0.25)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
