@@ -1,10 +1,10 @@
-"""Personal data in documents, and the words around it that would give it away.
+"""Personal data in documents, and the words that would give it away.
 
 E-mail addresses, network addresses, card numbers and phone numbers are found by pattern.
-Each of them is a protected entity.  A word near it reveals the entity as far as the two
-occur together more often than by chance: their pointwise mutual information, as a share of
+Each of them is a protected entity.  A word reveals the entity as far as the two occur in the
+same documents more often than by chance: their pointwise mutual information, as a share of
 the entity's own information content, is the word's disclosure.  Words that disclose too
-much are generalised or removed along with the entity.
+much are generalised or removed wherever they stand in a document that holds the entity.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from rxsavings.llm.tables import read, written
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-NEARBY_CHARS = 60
+PASSAGE_CHARS = 60
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 # Each starts where a run of digits starts, so that long runs are read once.
@@ -73,77 +73,101 @@ def personal_spans(text: str | None) -> list[Span]:
     return sorted(spans)
 
 
-def nearby_terms(text: str, spans: list[Span]) -> list[tuple[str, str, int, int, int]]:
-    """(entity, term, context, start, end) for the words close to each span.
+def entities(text: str, spans: list[Span]) -> list[tuple[str, int]]:
+    """(entity, passage) for each span, the passage being a hash of the text around it.
 
-    context is a hash of the passage, so that copies of one passage count as one.
+    Copies of a passage count as one, so copied documents don't make all their words revealing.
     """
-    taken = [(start, end) for start, _, end in spans]
-    out = []
+    out = set()
     for start, kind, end in spans:
-        entity = f"{KINDS[kind]}:{text[start:end].lower()}"
-        low, high = max(0, start - NEARBY_CHARS), min(len(text), end + NEARBY_CHARS)
-        context = int.from_bytes(sha256(text[low:high].encode("utf-8", "replace")).digest()[:7])
-        for m in _WORD.finditer(text, low, high):
-            whole = (m.start() > low or low == 0) and (m.end() < high or high == len(text))
-            if whole and len(m[0]) > 1 and not any(a < m.end() and m.start() < b for a, b in taken):
-                out.append((entity, m[0].lower(), context, m.start(), m.end()))
+        around = text[max(0, start - PASSAGE_CHARS):end + PASSAGE_CHARS].encode("utf-8", "replace")
+        out.add((f"{KINDS[kind]}:{text[start:end].lower()}", int.from_bytes(sha256(around).digest()[:7])))
+    return sorted(out)
+
+
+def term_spans(text: str, terms: dict[str, bool]) -> list[tuple[int, int, bool]]:
+    """(start, end, remove) of the words of `text` that are among `terms` and in no personal data."""
+    taken = sorted((start, end) for start, _, end in personal_spans(text))
+    out, at, upto = [], 0, 0
+    for m in _WORD.finditer(text):
+        while at < len(taken) and taken[at][0] < m.end():
+            upto, at = max(upto, taken[at][1]), at + 1
+        remove = terms.get(m[0].lower()) if m.start() >= upto else None
+        if remove is not None:
+            out.append((m.start(), m.end(), remove))
     return out
 
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
-FOUND = f"doc_id long, spans {SPANS}, near array<struct<entity:string,term:string,context:long,start:int,end:int>>"
+TERMS = "array<struct<start:int,end:int,kind:string,remove:boolean>>"
+FOUND = f"doc_id long, version long, spans {SPANS}, entities array<struct<entity:string,passage:long>>"
 
 
 def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for docs in batches:
         spans = [personal_spans(text) for text in docs.text]
         yield pd.DataFrame({
-            "doc_id": docs.doc_id,
+            "doc_id": docs.doc_id, "version": docs.version,
             "spans": [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in found] for found in spans],
-            "near": [[dict(zip(("entity", "term", "context", "start", "end"), row))
-                      for row in nearby_terms(text, found)] if found else []
-                     for text, found in zip(docs.text, spans)]})
+            "entities": [[dict(zip(("entity", "passage"), row)) for row in entities(text, found)] if found else []
+                         for text, found in zip(docs.text, spans)]})
 
 
-def disclosures(near: DataFrame, docs: DataFrame, least: float, contexts: int) -> DataFrame:
+def _words(text: str) -> Column:
+    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
+
+
+def disclosures(holders: DataFrame, docs: DataFrame, least: float, passages: int) -> DataFrame:
     """(entity, term, disclosure) of the words that reveal an entity by `least` or more.
 
-    A word must stand near the entity in at least `contexts` different passages; a single
-    passage says nothing about how the two go together.
+    `holders` names the entities of documents (doc_id, entity, passage).  Words count wherever they
+    stand in the document, and must go with `passages` different passages about the entity, and most of
+    all there are; fewer say little about how the two go together.
     """
-    places = near.select("entity", "term", "context").distinct()
-    together = places.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= contexts)
-    entities = places.groupBy("entity").agg(F.countDistinct("context").alias("of_entity"))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("of_term"))
+    places = holders.select("entity", "passage").distinct().groupBy("entity").agg(F.count("*").alias("of_entity"))
+    shared = written(holders.join(places.where(F.col("of_entity") >= passages), "entity"), "shared-entities")
+    together = written(
+        docs.join(shared, "doc_id")
+        .select("entity", "of_entity", "passage", F.explode(_words("text")).alias("term")).where(F.length("term") > 1)
+        .distinct().groupBy("entity", "of_entity", "term").agg(F.count("*").alias("together"))
+        .where((F.col("together") >= passages) & (2 * F.col("together") > F.col("of_entity"))), "words-of-entities")
+    terms = (docs.select(F.explode(_words("text")).alias("term")).join(together.select("term").distinct(), "term", "left_semi")
+             .groupBy("term").agg(F.count("*").alias("of_term")))
     total = F.lit(float(docs.count() + 1))
     mutual = F.log(F.col("together") * total / (F.col("of_entity") * F.greatest("of_term", "together")))
-    return (together.join(entities, "entity").join(terms, "term")
+    return (together.join(terms, "term")
             .select("entity", "term", (mutual / F.log(total / F.col("of_entity"))).alias("disclosure"))
             .where(F.col("disclosure") >= least))
 
 
 def find_personal_data(docs: DataFrame, generalise_from: float = 0.75, remove_from: float = 0.95,
-                       contexts: int = 2) -> DataFrame:
+                       passages: int = 3) -> DataFrame:
     """doc_id, spans and terms for every row of `docs`.
 
     spans holds the kind, start and end (in characters, end exclusive) of all personal data;
-    terms holds the disclosing words near them, with kind "term" and whether to remove them
-    or only to generalise.  Null and empty texts have none; rows that share a doc_id get the
-    same terms.  Other columns are ignored.
+    terms holds the words anywhere in the text that disclose it, with kind "term" and whether to
+    remove them or only to generalise.  Null and empty texts have none; rows that share a doc_id
+    get the terms of all.  Other columns are ignored.
     """
+    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in batches:
+            found = [term_spans(text, {t["term"]: t["remove"] for t in terms}) for text, terms in zip(part.text, part.terms)]
+            yield pd.DataFrame({"doc_id": part.doc_id, "version": part.version, "terms": [
+                [{"start": a, "end": b, "kind": TERM, "remove": remove} for a, b, remove in spans] for spans in found]})
+
     docs = docs.select("doc_id", "text")
-    found = written(docs.mapInPandas(_find, FOUND), "personal-data")
-    near = found.where(F.size("near") > 0).select("doc_id", F.inline("near"))
-    revealing = disclosures(near, docs, generalise_from, contexts)
-    terms = (near.join(revealing, ["entity", "term"]).groupBy("doc_id", "start", "end")
-             .agg((F.max("disclosure") >= remove_from).alias("remove"))
-             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(
-                 "start", "end", F.lit(TERM).alias("kind"), "remove"))).alias("terms")))
-    none = F.array().cast("array<struct<start:int,end:int,kind:string,remove:boolean>>")
-    return (found.select("doc_id", "spans").join(terms, "doc_id", "left")
-            .select("doc_id", "spans", F.coalesce("terms", none).alias("terms")))
+    version = F.xxhash64("text").alias("version")
+    found = written(docs.select("doc_id", "text", version).mapInPandas(_find, FOUND), "personal-data")
+    holders = found.where(F.size("entities") > 0).select("doc_id", F.inline("entities"))
+    revealing = written(disclosures(holders, docs, generalise_from, passages), "revealing-words")
+    of_doc = (holders.select("doc_id", "entity").distinct().join(revealing, "entity")
+              .groupBy("doc_id", "term").agg((F.max("disclosure") >= remove_from).alias("remove"))
+              .groupBy("doc_id").agg(F.collect_list(F.struct("term", "remove")).alias("terms")))
+    terms = (docs.where("text is not null").select("doc_id", "text", version)
+             .join(written(of_doc, "terms-of-documents"), "doc_id")
+             .mapInPandas(locate, f"doc_id long, version long, terms {TERMS}").dropDuplicates(["doc_id", "version"]))
+    return (found.select("doc_id", "version", "spans").join(terms, ["doc_id", "version"], "left")
+            .select("doc_id", "version", "spans", F.coalesce("terms", F.array().cast(TERMS)).alias("terms")))
 
 
 def sanitise(docs: DataFrame, **thresholds: float) -> DataFrame:
@@ -163,10 +187,13 @@ def sanitise(docs: DataFrame, **thresholds: float) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    found = (find_personal_data(docs, **thresholds).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
-             .select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"), F.col("terms").alias("_terms")))
-    return (docs.join(found, F.col("doc_id") == F.col("_id"), "left")
-            .withColumn("text", replaced("text", "_spans", "_terms")).select(*docs.columns))
+    found = (find_personal_data(docs, **thresholds).where(F.size("spans") > 0).dropDuplicates(["doc_id", "version"])
+             .alias("found"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("version")).alias("docs")
+    same = F.col("row.doc_id").eqNullSafe(F.col("found.doc_id")) & (F.col("docs.version") == F.col("found.version"))
+    return (rows.join(found, same, "left")
+            .select(F.col("row").withField("text", replaced("row.text", "found.spans", "found.terms")).alias("row"))
+            .select("row.*"))
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

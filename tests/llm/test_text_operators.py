@@ -82,6 +82,17 @@ def test_words_that_disclose_personal_data(spark, no_docs):
     assert personal_data.personal_data_report(no_docs).count() == 0
 
 
+def test_names_far_from_an_address_disclose_it(spark):
+    # An invented person, named at the start and the end of texts that hold the address in the middle.
+    rows = [(i, f"Mrs Quillfeather {prose(i, 80)} p{i} jq@mail.example.com {prose(99 + i, 80)} quillfeather", "x") for i in range(3)]
+    rows += [(100 + i, f"mrs {prose(300 + i, 60)}", "x") for i in range(60)] + [(None, "a@b.example.com", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string")
+    clean = {r.doc_id: r for r in personal_data.sanitise(docs).collect()}
+    assert len(clean) == len(rows) and clean[0]._id == "x" and clean[None].text == "[email]"
+    for i in range(3):
+        assert "quillfeather" not in clean[i].text.lower() and "Mrs" in clean[i].text and prose(i, 80) in clean[i].text
+
+
 def test_byte_pairs_equal_the_library_and_decode_back(docs):
     ranks = byte_pairs.read_ranks()
     library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
