@@ -260,6 +260,37 @@ def test_document_probabilities_sum_to_one():
     assert abs(whole / 10 ** start - 1) < 1e-9
 
 
+def test_chances_of_all_words_after_a_context_sum_to_one():
+    # Three outcomes and two contexts, one of which was never seen.
+    parent, count = np.array([0.5, 0.3, 0.2]), np.array([7, 1, 0, 0, 0, 0])
+    context, word = np.divmod(np.arange(6), 3)
+    p = language_model.predictive(context, word, count, parent, np.random.default_rng(1))
+    assert np.allclose([p[:3].sum(), p[3:].sum()], 1) and np.allclose(p[3:], parent)
+    assert p[0] > parent[0] and p[2] < parent[2]
+
+
+def test_one_table_gives_the_exact_chance():
+    # A pair seen once has one table, whatever the seating, so the formula can be worked out by hand.
+    p = language_model.predictive(np.array([0, 0]), np.array([0, 1]), np.array([1, 0]), np.array([0.4, 0.6]), np.random.default_rng(1))
+    d, s = language_model.DISCOUNT, language_model.STRENGTH
+    assert np.allclose(p, [(1 - d + (s + d) * 0.4) / (s + 1), (s + d) * 0.6 / (s + 1)])
+
+
+def test_order_of_words_matters(spark):
+    # Invented sentences in which each word has few successors; the last texts are the same words, shuffled.
+    follow = {i: [(7 * i + k) % 200 for k in (1, 2, 3)] for i in range(200)}
+    r, texts = random.Random(5), []
+    for _ in range(300):
+        words = [r.randrange(200)]
+        while len(words) < 60:
+            words.append(r.choice(follow[words[-1]]))
+        texts.append([f"w{w}" for w in words])
+    shuffled = [r.sample(words, len(words)) for words in texts[:30]]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts + shuffled)], "doc_id long, text string")
+    score = {row.doc_id: row.score for row in language_model.score_texts(docs, (F.col("doc_id") < 30) | (F.col("doc_id") >= 300)).collect()}
+    assert all(score[i] > score[300 + i] + 30 for i in range(30))
+
+
 def test_main_text_of_pages(spark):
     def page(i: int, body: str) -> str:
         return (f"<html><head><title>t</title><script>var a='</p>';</script><body><nav><a href=x>Menu {i}</a></nav>"
