@@ -35,6 +35,7 @@ from rxsavings.session import work_dir
 
 REVISIT_BYTES = 1000  # shorter payloads are always stored
 BLOCK = 2000  # captures per block of the index
+TASK_BYTES = 64 * 2 ** 20  # of archives that a task reads
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = "key string, archive string, offset long, size long"
 RECORD = ("asked string, page string, url string, record_type string, payload binary, payload_digest string, "
@@ -236,8 +237,12 @@ def find_captures(wanted: DataFrame, index: list[tuple[str, str]], every: bool =
     return ordered.mapInPandas(find, f"asked string, {CAPTURE}")
 
 
-def read_records(found: DataFrame) -> DataFrame:
-    """The records at the places that `find_captures` gives, each read by itself from its archive."""
+def read_records(found: DataFrame, tasks: int = 1) -> DataFrame:
+    """The records at the places that `find_captures` gives, each read by itself from its archive.
+
+    The places take little room, whatever stands there, so the number of `tasks` to read them is
+    given (at least one per core is used).
+    """
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ranges = _Ranges()
 
@@ -253,7 +258,8 @@ def read_records(found: DataFrame) -> DataFrame:
         yield from _frames(rows(), _names(RECORD), 100)
 
     places = ("archive", "offset", "asked")
-    return found.repartitionByRange(*places).sortWithinPartitions(*places).mapInPandas(fetch, RECORD)
+    tasks = max(tasks, found.sparkSession.sparkContext.defaultParallelism)
+    return found.repartitionByRange(tasks, *places).sortWithinPartitions(*places).mapInPandas(fetch, RECORD)
 
 
 def archive_report(pages: DataFrame, folder: str) -> DataFrame:
@@ -263,16 +269,18 @@ def archive_report(pages: DataFrame, folder: str) -> DataFrame:
     record_type (response or revisit), and refers_to, the page whose record holds the payload of
     a revisit.  Both are taken from the bytes read; for a revisit, from those of the page it names.
     """
-    index = build_index(write_archives(pages, folder), folder)
+    captures = write_archives(pages, folder)
+    index = build_index(captures, folder)
+    tasks = (captures.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES + 1
     page = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
     keys = pages.select(page.alias("asked"), capture_key(clean_address(F.col("url")), page).alias("key")).distinct()
     size, digest = F.octet_length("payload").cast("long"), F.sha1("payload")
-    records = written(read_records(find_captures(keys, index)).select(
+    records = written(read_records(find_captures(keys, index), tasks).select(
         "page", "record_type", "refers_to", "refers_to_url", size.alias("payload_bytes"), digest.alias("payload_digest")),
         "records")
     again = records.where("record_type = 'revisit'").select(
         F.col("page").alias("asked"), capture_key(F.col("refers_to_url"), F.col("refers_to")).alias("key"))
-    stored = read_records(find_captures(again, index, every=False)).select(
+    stored = read_records(find_captures(again, index, every=False), tasks).select(
         F.col("asked").alias("page"), F.lit("revisit").alias("record_type"), F.col("page").alias("refers_to"),
         size.alias("payload_bytes"), digest.alias("payload_digest"))
 
