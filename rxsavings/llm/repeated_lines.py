@@ -25,16 +25,22 @@ def text_lines(text: Column) -> Column:
     return F.split(text, r"\n(?=[^\S\n]*\S)", -1)
 
 
-def line_windows(lines: Column) -> Column:
-    """(place, last, key, size, last_size, next) of every two neighbouring lines and of every long line.
+def line_keys(text: Column) -> Column:
+    """(key, size) of the lines of a text; the key is null for blank lines.
 
-    The key is a SHA-256 digest, so that equal keys mean equal bytes; the sizes are those of the
-    first and last line, and `next` is a hash of the line after them.  Blank lines do not count.
+    A key is the first half of a SHA-256 digest in hex, so that equal keys mean equal bytes.
     """
-    alone = F.transform(lines, lambda line: F.substring_index(line, "\n", 1))
-    known = F.transform(alone, lambda line: F.struct(
-        F.when(F.rlike(line, F.lit(r"\S")), F.sha2(line, 256)).alias("key"), F.length(line).alias("size")))
+    alone = F.transform(text_lines(text), lambda line: F.substring_index(line, "\n", 1))
+    return F.transform(alone, lambda line: F.struct(
+        F.when(F.rlike(line, F.lit(r"\S")), F.substring(F.sha2(line, 256), 1, 32)).alias("key"), F.length(line).alias("size")))
+
 
+def line_windows(known: Column) -> Column:
+    """(place, last, key, size, last_size, next) of every two neighbouring lines and of every long line.
+
+    `known` holds the `line_keys`, which make up the windows' keys; the sizes are those of the first
+    and last line, and `next` is a hash of the line after them.  Blank lines do not count.
+    """
     def window(place: Column, more: int, key: Column, line: Column, last_size: Column, following: Column) -> Column:
         return F.struct(place.alias("place"), (place + more).alias("last"), F.unhex(key).alias("key"),
                         line["size"].alias("size"), last_size.alias("last_size"), following.alias("next"))
@@ -43,7 +49,7 @@ def line_windows(lines: Column) -> Column:
                        lambda line, following: F.struct(line.alias("line"), F.xxhash64(following["key"]).alias("next")))
     pairs = F.transform(
         F.zip_with(known, after, lambda line, other: F.struct(line.alias("line"), other.alias("other"))),
-        lambda pair, place: window(place, 1, F.sha2(F.concat(pair["line"]["key"], pair["other"]["line"]["key"]), 256),
+        lambda pair, place: window(place, 1, F.concat(pair["line"]["key"], pair["other"]["line"]["key"]),
                                    pair["line"], pair["other"]["line"]["size"], pair["other"]["next"]))
     long = F.transform(known, lambda line, place: window(
         place, 0, F.when(line["size"] >= LONG_LINE, line["key"]), line, F.lit(0), F.lit(0).cast("long")))
@@ -89,11 +95,13 @@ def remove_repeated_lines(docs: DataFrame, least_left: float = 0) -> DataFrame:
     are treated alike.
     """
     version = F.xxhash64("text").alias("version")
-    windows = written(docs.where("doc_id is not null").select(
-        F.col("doc_id").alias("id"), version, F.inline(line_windows(text_lines(F.col("text"))))), "line-windows")
+    # Both large joins are sorted ones at every size: what repeats grows with the corpus.
+    # The keys are a column of their own, so that each line is hashed once.
+    keys = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), version, line_keys(F.col("text")).alias("known"))
+    windows = written(keys.select("id", "version", F.inline(line_windows(F.col("known")))), "line-windows")
     repeated = written(windows.groupBy("key").agg(
         F.count("*").alias("n"), (F.min("next") == F.max("next")).alias("go_on")).where("n > 1"), "repeated-windows")
-    chunks = written(repeated_chunks(windows.join(repeated, "key")), "line-chunks")
+    chunks = written(repeated_chunks(windows.join(repeated.hint("merge"), "key")), "line-chunks")
     first = written(chunks.groupBy("key").agg(F.min(_position(F.col("first"))).alias("kept"), F.count("*").alias("n"))
                     .where("n > 1").select("key", "kept"), "first-chunks")
     stays = _position(F.col("first")) == F.col("kept")
@@ -106,7 +114,7 @@ def remove_repeated_lines(docs: DataFrame, least_left: float = 0) -> DataFrame:
     # Keep the runs of lines between dropped ones.
     others = [c for c in docs.columns if c != "text"]
     found = (docs.select(F.struct(*others).alias("row"), "text", F.col("doc_id").alias("id"), version)
-             .join(written(dropped, "dropped-lines"), ["id", "version"], "left").withColumn("lines", text_lines(F.col("text"))))
+             .join(written(dropped, "dropped-lines").hint("merge"), ["id", "version"], "left").withColumn("lines", text_lines(F.col("text"))))
     edges = F.col("dropped")
     runs = F.zip_with(
         F.concat(F.array(F.lit(-1)), edges), F.concat(edges, F.array(F.size("lines"))),
