@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxsavings.operators import corrections, estimates, repairs, reports
+from rxsavings.operators import corrections, estimates, paper, payer_terms, repairs, reports
 from rxsavings.operators.deliveries import DeliveredStore
 from rxsavings.operators.view import summary_view
 from rxsavings.plans.common_sql import BACKDATED_PRICES_SQL, FEE, SUMMARY_VIEW_SQL
@@ -150,3 +150,45 @@ SELECT dataset, year, month, all_classes, drug_class, withheld, CASE WHEN NOT wi
        CASE WHEN NOT withheld THEN mc_total END AS mc_total, CASE WHEN NOT withheld THEN diff END AS diff,
        CASE WHEN NOT withheld THEN rx_ct END AS rx_ct
 FROM marked"""
+
+
+def paid_price_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which the unit price that a payer pays for a package moved to a new level."""
+    return payer_terms.paid_price_shifts(Tables(spark, tables_dir).rx_claims)
+
+
+def payer_pricing_formula(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each payer's generic prices as a multiple of the benchmark cost plus a fee per prescription."""
+    t = Tables(spark, tables_dir)
+    return payer_terms.payer_pricing_formula(t.rx_claims, t.drug_ref)
+
+
+def savings_error_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far chance alone could move each payer's savings per drug class."""
+    t = Tables(spark, tables_dir)
+    return estimates.savings_error_ranges(t.rx_claims, t.drug_ref, t.price_list)
+
+
+def price_paper_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims typed from paper receipts, repriced by the drug that each misspelt name means."""
+    t = Tables(spark, tables_dir)
+    return paper.price_paper_claims(t.paper_claims, t.drug_ref, t.price_list)
+
+
+PRICE_PAPER_CLAIMS_SQL = f"""
+WITH typed AS (SELECT *, trim(regexp_replace(lower(drug_name), '\\s+', ' ', 'g')) AS name FROM paper_claims),
+packages AS (SELECT *, trim(regexp_replace(lower(product), '\\s+', ' ', 'g')) AS name FROM drug_ref),
+near AS (SELECT t.name, p.name AS product, levenshtein(t.name, p.name) AS distance
+         FROM (SELECT DISTINCT name FROM typed) t JOIN (SELECT DISTINCT name FROM packages) p
+           ON regexp_replace(t.name, '[^0-9.]', '', 'g') = regexp_replace(p.name, '[^0-9.]', '', 'g')
+         WHERE levenshtein(t.name, p.name) <= 2),
+meant AS (SELECT name, min(product) AS product, min(distance) AS distance
+          FROM (SELECT * FROM near QUALIFY distance = min(distance) OVER (PARTITION BY name)) n
+          GROUP BY name HAVING count(*) = 1),
+prices AS (SELECT d.name, p.* FROM packages d JOIN ({BACKDATED_PRICES_SQL}) p
+             ON d.gpi = p.gpi AND d.size = p.size AND d.is_brand = p.is_brand WHERE d.is_brand = false),
+charges AS (SELECT t.paper_id, min(t.qty * p.unit_price + {FEE}) AS mc_total
+            FROM typed t JOIN meant m ON t.name = m.name JOIN prices p
+              ON m.product = p.name AND t.dos BETWEEN p.effective_date AND p.end_date GROUP BY t.paper_id)
+SELECT t.paper_id, m.product, CAST(m.distance AS INTEGER) AS distance, t.paid AS total, c.mc_total, t.paid - c.mc_total AS diff
+FROM typed t LEFT JOIN meant m ON t.name = m.name LEFT JOIN charges c ON t.paper_id = c.paper_id"""
