@@ -84,8 +84,11 @@ def savings_error_ranges(claims: DataFrame, drug_ref: DataFrame, price_list: Dat
                               total / rx_ct, rate_low, rate_high)], columns=[f.split()[0] for f in ERROR_RANGES.split(",")])
 
     size = F.floor(500 * F.log1p(F.abs("diff") / 0.01))
+    # The draws are work that the cells' few bytes don't show, so the number of tasks is set here.
+    tasks = int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (priced_claims(claims, drug_ref, price_list).where(F.col("diff").isNotNull())
             .groupBy("dataset", "drug_class", "claim_id").agg(F.sum("diff").alias("diff"), F.count(F.lit(1)).alias("rows"))
             .groupBy("dataset", "drug_class", "rows", (F.col("diff") < 0).alias("_loss"), size.alias("_size"))
             .agg(F.count(F.lit(1)).alias("claims"), F.sum("diff").alias("diff"))
+            .repartition(tasks, "dataset", "drug_class")
             .groupBy("dataset", "drug_class").applyInPandas(ranges, ERROR_RANGES))
