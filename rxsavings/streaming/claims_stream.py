@@ -22,6 +22,7 @@ checkpoints.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,8 +54,8 @@ def monthly_store(spark: SparkSession, path: str) -> SummaryStore:
     return SummaryStore(spark, path, partition_by=MONTH_PARTITIONS)
 
 
-def _use_rocksdb_state(spark: SparkSession) -> None:
-    # Large state lives in RocksDB on local disk with checkpointed changes, not on the heap.
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep large state in RocksDB on local disk with checkpointed changes, not on the heap."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or "HDFSBackedStateStoreProvider" in current:
@@ -91,10 +92,19 @@ def committed_attempt(spark: SparkSession, staging_root: str, batch_id: int) ->
     return found[0]
 
 
+def replace_keys(current: DataFrame, updated: DataFrame) -> DataFrame:
+    """`current` with the summary keys of `updated` replaced by its rows."""
+    same_key = [F.col(f"cur.{k}").eqNullSafe(F.col(f"new.{k}")) for k in schemas.SUMMARY_KEYS]
+    return current.alias("cur").join(updated.alias("new"), same_key, "left_anti").unionByName(updated)
+
+
 def merge_months(store: SummaryStore, updated: DataFrame, staging_root: str | None = None,
-                 batch_id: int | None = None, run: str | None = None) -> None:
+                 batch_id: int | None = None, run: str | None = None,
+                 combine: Callable[[DataFrame, DataFrame], DataFrame] = replace_keys) -> None:
     """Write changed summary keys into the months they belong to, keeping the other keys.
 
+    `combine` makes the months' new contents from their stored rows and `updated`.
+
     With a staging folder the merge is in two steps: the complete new contents of the
     touched months are first written to a folder of this attempt, and only then copied
     over the store's partitions.  A replay of the same batch after a failure finds a
@@ -105,11 +115,7 @@ def merge_months(store: SummaryStore, updated: DataFrame, staging_root: str | No
     spark = updated.sparkSession
     staged = committed_attempt(spark, staging_root, batch_id) if staging_root else None
     if staged is None:
-        keys = list(schemas.SUMMARY_KEYS)
-        current = touched_months(store, updated).alias("cur")
-        changed = updated.alias("new")
-        same_key = [F.col(f"cur.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
-        merged = current.join(changed, same_key, "left_anti").unionByName(updated)
+        merged = combine(touched_months(store, updated), updated)
         if staging_root is None:
             # Cut the lineage to the store before overwriting the partitions it was read from.
             ensure_checkpoint_dir(spark)
@@ -131,7 +137,7 @@ def start_summary_stream(spark: SparkSession, source_dir: str, drug_ref: DataFra
     if store.partition_by != MONTH_PARTITIONS:
         raise ValueError("the streaming build needs a store partitioned by dataset, year, month")
     ensure_checkpoint_dir(spark)
-    _use_rocksdb_state(spark)
+    use_rocksdb_state(spark)
     totals = summarize(priced_claims(claim_stream(spark, source_dir, max_files_per_trigger),
                                      drug_ref, price_list))
 
@@ -168,7 +174,7 @@ def start_kpi_stream(spark: SparkSession, source_dir: str, drug_ref: DataFrame,
     the datasets it holds, so a replayed batch writes the same totals again.
     """
     ensure_checkpoint_dir(spark)
-    _use_rocksdb_state(spark)
+    use_rocksdb_state(spark)
     priced = priced_claims(claim_stream(spark, source_dir, max_files_per_trigger),
                            drug_ref, price_list)
     running = priced.groupBy("dataset").agg(sum0("total").alias("total"),
