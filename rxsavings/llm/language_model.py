@@ -6,15 +6,18 @@ customer for each table that the contexts opened.  A new table there is a word n
 training; all such words are one outcome.  A document being scored repeats its own words, and
 so has a restaurant below those of its contexts.
 
-Documents are dealt into blocks of bounded size.  The contexts of a block are seated by its own
-training documents, and all blocks share the parent, so word pairs never leave their block.
-A block asks for the values of its distinct words only, so the vocabulary is never held in one
-place either.
+Documents are dealt into blocks of bounded size, and words into shards by their hash.  Each block
+sends the counts of its distinct word pairs to the shards of their contexts.  There every context
+is seated with all its customers in the corpus, and each block is answered in the order in which
+it asked.  The parent's tables are totalled in the same way, in the shards of the words served, so
+neither the word pairs nor the vocabulary are ever held in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -53,40 +56,54 @@ def seat(customers: np.ndarray, chance: np.ndarray, discount: float, rng: np.ran
     return tables
 
 
-def word_pairs(texts: Iterable[str | None], number: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, preceding word, word) numbers of all tokens; the end token also stands before the first.
+def word_pairs(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, preceding word, word) numbers of all tokens, and the hashes of the words.
 
-    Words missing in `number` are added to it.
+    The end token also stands before the first.  Words are numbered in order of their 64-bit hashes,
+    so the same texts give the same numbers in whatever order they come.
     """
-    end = number.setdefault(b"", len(number))
+    number: dict[bytes, int] = {b"": 0}
     found = [[number.setdefault(word, len(number)) for word in tokens(text)] for text in texts]
     sizes = np.array([len(words) for words in found], np.int64)
-    word = np.fromiter((w for words in found for w in words), np.int64, int(sizes.sum()))
+    hashes = pd.util.hash_array(np.array(list(number), object), categorize=False)
+    hashes, place = np.unique(hashes, return_inverse=True)
+    word = place[np.fromiter((w for words in found for w in words), np.int64, int(sizes.sum()))]
     # Every text ends with the end token, so the one before the first word is always that.
-    return np.repeat(np.arange(len(sizes)), sizes), np.concatenate([[end], word[:-1]]).astype(np.int64), word
+    return np.repeat(np.arange(len(sizes)), sizes), np.concatenate([place[:1], word[:-1]]), word, hashes
 
 
-def sweeps(context: np.ndarray, word: np.ndarray, count: np.ndarray, rng: np.random.Generator,
-           parent: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tables per (context, word) pair and the weight of a new one, after each kept Gibbs sweep.
+def shard_bounds(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Where each shard's part of the sorted hashes begins, and the end of the last."""
+    starts = np.array([(i << 64) // shards for i in range(shards)], np.uint64)
+    return np.append(np.searchsorted(hashes, starts), len(hashes))
 
-    A sweep reseats every pair given all the others.  Without the words' `parent` probabilities
-    they follow from the tables themselves.
+
+def kept_tables(context: np.ndarray, word: np.ndarray, count: np.ndarray, parent: np.ndarray,
+                rng: np.random.Generator) -> np.ndarray:
+    """Tables of each (context, word) pair, added up over the kept Gibbs sweeps.
+
+    A sweep reseats every pair given all the others and the words' `parent` probabilities.
     """
-    tables = np.minimum(count, 1)
+    tables, kept = np.minimum(count, 1), 0
     for sweep in range(SWEEPS):
-        above = np.bincount(word, tables) / tables.sum() if parent is None else parent
-        tables = seat(count, (STRENGTH + DISCOUNT * np.bincount(context, tables)[context]) * above[word], DISCOUNT, rng)
-        if sweep >= SWEEPS - KEPT_SWEEPS:
-            yield tables, (STRENGTH + DISCOUNT * np.bincount(context, tables)[context]) * above[word]
+        tables = seat(count, (STRENGTH + DISCOUNT * np.bincount(context, tables)[context]) * parent[word], DISCOUNT, rng)
+        kept += tables * (sweep >= SWEEPS - KEPT_SWEEPS)
+    return kept
+
+
+def chances(count: np.ndarray, tables: np.ndarray, seated: np.ndarray, opened: np.ndarray, parent: np.ndarray) -> np.ndarray:
+    """Probability of words after their contexts, which have `seated` customers at `opened` tables in all.
+
+    It is linear in the tables, so their means over several sweeps give the mean probability.
+    """
+    return (count - DISCOUNT * tables + (STRENGTH + DISCOUNT * opened) * parent) / (STRENGTH + seated)
 
 
 def predictive(context: np.ndarray, word: np.ndarray, count: np.ndarray, parent: np.ndarray,
                rng: np.random.Generator) -> np.ndarray:
     """Probability of the word after the context for each pair, averaged over the kept sweeps."""
-    seated = np.bincount(context, count)[context]
-    return sum((count - DISCOUNT * tables + new) / (STRENGTH + seated)
-               for tables, new in sweeps(context, word, count, rng, parent)) / KEPT_SWEEPS
+    tables = kept_tables(context, word, count, parent, rng) / KEPT_SWEEPS
+    return chances(count, tables, np.bincount(context, count)[context], np.bincount(context, tables)[context], parent[word])
 
 
 def log_probability(outcome: np.ndarray, parent: np.ndarray) -> float:
@@ -107,6 +124,119 @@ def log_probability(outcome: np.ndarray, parent: np.ndarray) -> float:
     return float(np.log10(p / (OWN_STRENGTH + place)).sum())
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers by place value of their bytes, as most are small and the high bytes zero."""
+    return zlib.compress(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked(arrays: Iterable[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(zlib.decompress(own), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for own in arrays]
+
+
+def joined(arrays: Iterable[bytes]) -> np.ndarray:
+    """The packed numbers of several rows, one after another."""
+    return np.concatenate([np.empty(0, np.int64), *unpacked(arrays)])
+
+
+def joined_hashes(arrays: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(arrays), np.uint64)
+
+
+def ask(part: pd.DataFrame, shards: int) -> pd.DataFrame:
+    """The distinct word pairs of a block with their training counts, one row per shard of contexts."""
+    text, context, word, hashes = word_pairs(part.text)
+    pair, at = np.unique(context * len(hashes) + word, return_inverse=True)
+    count = np.bincount(at, ~part.held_out.to_numpy(bool)[text], len(pair))
+    before, after = np.divmod(pair, len(hashes))
+    followers = np.bincount(before, minlength=len(hashes))
+    bounds, rows = shard_bounds(hashes, shards), []
+    ends = np.searchsorted(before, bounds)
+    for shard in np.flatnonzero(np.diff(bounds)):
+        own, pairs = slice(*bounds[shard:shard + 2]), slice(*ends[shard:shard + 2])
+        served, dish = np.unique(after[pairs], return_inverse=True)
+        rows.append((part.block.iloc[0], shard, hashes[own].tobytes(), packed(followers[own]), hashes[served].tobytes(),
+                     packed(dish), packed(count[pairs])))
+    return pd.DataFrame(rows, columns=["block", "shard", "words", "followers", "served", "dish", "count"])
+
+
+ASKED = "block long, shard long, words binary, followers binary, served binary, dish binary, count binary"
+OPENED = "asker long, shard long, words binary, tables binary"
+SEATED = "block long, shard long, words binary, n binary, opened binary, count binary, tables binary, total long, distinct long"
+
+
+class Contexts(NamedTuple):
+    """The contexts of a shard with their customers from all blocks."""
+
+    words: np.ndarray  # hashes of the contexts
+    served: np.ndarray  # hashes of the words that follow them
+    before: np.ndarray  # place in `words` of each distinct pair
+    after: np.ndarray  # place in `served`
+    count: np.ndarray
+    asked_words: list[np.ndarray]  # places in `words` for each block, in the order in which it asked
+    asked_pairs: list[np.ndarray]  # the same for its pairs
+
+
+def split(numbers: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
+    return np.split(numbers, np.cumsum(sizes)[:-1])
+
+
+def gather(asked: pd.DataFrame) -> Contexts:
+    words, context = np.unique(joined_hashes(asked.words), return_inverse=True)
+    served, place = np.unique(joined_hashes(asked.served), return_inverse=True)
+    dishes = unpacked(asked.dish)
+    dish = np.concatenate([own[at] for own, at in zip(split(place, [len(own) // 8 for own in asked.served]), dishes)])
+    pair, at = np.unique(np.repeat(context, joined(asked.followers)) * len(served) + dish, return_inverse=True)
+    count = np.bincount(at, joined(asked["count"]), len(pair)).astype(np.int64)
+    return Contexts(words, served, *np.divmod(pair, len(served)), count,
+                    split(context, [len(own) // 8 for own in asked.words]), split(at, list(map(len, dishes))))
+
+
+def opened_tables(contexts: Contexts, tables: np.ndarray, shards: int, asker: int | None) -> pd.DataFrame:
+    """Tables that the contexts opened for each word, for the shards of these words; last, in a shard of its own, their sum."""
+    guests = np.bincount(contexts.after, tables, len(contexts.served)).astype(np.int64)
+    bounds = shard_bounds(contexts.served, shards)
+    rows = [(asker, shard, contexts.served[a:b].tobytes(), packed(guests[a:b]))
+            for shard, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+    rows.append((asker, shards, bytes(8), packed(guests.sum(keepdims=True))))
+    return pd.DataFrame(rows, columns=["asker", "shard", "words", "tables"]).astype({"asker": "Int64"})
+
+
+def total_parent(opened: pd.DataFrame) -> pd.DataFrame:
+    """Tables that all contexts opened for the words of a shard, for each asker in the order of its words."""
+    words, at = np.unique(joined_hashes(opened.words), return_inverse=True)
+    # Rows without tables only ask.
+    sizes = [len(own) // 8 for own in opened.words]
+    tables = np.concatenate([np.zeros(size, np.int64) if given is None else unpacked([given])[0]
+                             for size, given in zip(sizes, opened.tables)])
+    guests = np.bincount(at, tables, len(words)).astype(np.int64)
+    rows = [(asker, shard, packed(guests[places]), 0, 0, 0) for asker, shard, places
+            in zip(opened.asker, opened.shard, split(at, sizes)) if pd.notna(asker)]
+    mean = guests / KEPT_SWEEPS
+    rows.append((None, opened.shard.iloc[0], None, guests.sum(), np.count_nonzero((mean > 0) & (mean < 1.5)),
+                 np.count_nonzero((mean >= 1.5) & (mean <= 2.5))))
+    return pd.DataFrame(rows, columns=["asker", "shard", "guests", "all_guests", "once", "twice"]).astype({"asker": "Int64"})
+
+
+PARENT = "asker long, shard long, guests binary, all_guests long, once long, twice long"
+
+
+def seat_contexts(asked: pd.DataFrame, parent: pd.DataFrame, shards: int) -> pd.DataFrame:
+    """Seat the contexts of a shard; answer each block, and tell the words' shards of the tables opened."""
+    contexts = gather(asked)
+    guests = joined(parent.sort_values("shard").guests)  # last, the sum of all
+    tables = kept_tables(contexts.before, contexts.after, contexts.count, guests[:-1] / max(1, guests[-1]),
+                         np.random.default_rng(len(contexts.count)))
+    n = np.bincount(contexts.before, contexts.count, len(contexts.words)).astype(np.int64)
+    opened = np.bincount(contexts.before, tables, len(contexts.words)).astype(np.int64)
+    answers = pd.DataFrame([
+        (block, shard, own, packed(n[w]), packed(opened[w]), packed(contexts.count[p]), packed(tables[p]), 0, 0)
+        for block, shard, own, w, p in zip(asked.block, asked.shard, asked.words, contexts.asked_words, contexts.asked_pairs)],
+        columns=[column.split()[0] for column in SEATED.split(", ")]).astype({"block": "Int64"})
+    answers.loc[0, ["total", "distinct"]] = n.sum(), np.count_nonzero(n)
+    told = opened_tables(contexts, tables, shards, None).iloc[:-1].rename(columns={"asker": "block"})
+    return pd.concat([answers, told.assign(n=None, opened=None, count=None, total=0, distinct=0)])[answers.columns]
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every row of `docs`, learning from the rows that are not `held_out`.
 
@@ -120,46 +250,45 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     blocks = size // BLOCK_BYTES + 1
     # As many partitions as blocks, so that tasks stay small however much there is to read.
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition(blocks, "block")
-
-    def count(part: pd.DataFrame) -> pd.DataFrame:
-        number: dict[bytes, int] = {}
-        text, context, word = word_pairs(part.text, number)
-        learned = ~part.held_out.to_numpy(bool)[text]
-        pair, n = np.unique(context[learned] * len(number) + word[learned], return_counts=True)
-        before, after = np.divmod(pair, len(number))
-        tables = np.zeros(len(number))
-        if len(pair):
-            for seated, _ in sweeps(before, after, n, np.random.default_rng(len(pair))):
-                tables += np.bincount(after, seated, len(number)) / KEPT_SWEEPS
-        return pd.DataFrame({"block": part.block.iloc[0], "word": list(number), "tables": tables,
-                             "n": np.bincount(word[learned], minlength=len(number)).astype(np.int64)})
-
-    vocabulary = written(dealt.groupBy("block").applyInPandas(
-        count, "block long, word binary, tables double, n long"), "vocabulary")
-    words = written(vocabulary.groupBy("word").agg(F.sum("n").alias("n"), F.sum("tables").alias("tables")), "words")
-    known = F.col("n") > 0
-    total, distinct, guests, once, twice = (x or 0 for x in words.agg(
-        F.sum("n"), F.count_if(known), F.sum("tables"), F.count_if(known & (F.col("tables") < 1.5)),
-        F.count_if(F.col("tables").between(1.5, 2.5))).first())
+    asked = (dealt.groupBy("block").applyInPandas(lambda part: ask(part, blocks), ASKED)
+             .repartition(blocks, "shard"))
+
+    def first_tables(part: pd.DataFrame) -> pd.DataFrame:
+        contexts = gather(part)
+        return opened_tables(contexts, np.minimum(contexts.count, 1), blocks, part.shard.iloc[0])
+
+    # At first every pair has one table.
+    first = asked.groupBy("shard").applyInPandas(first_tables, OPENED).groupBy("shard").applyInPandas(total_parent, PARENT)
+    seated = written(asked.groupBy("shard").cogroup(first.where("asker is not null").groupBy("asker")).applyInPandas(
+        lambda part, parent: seat_contexts(part, parent, blocks), SEATED), "seated-contexts")
+    answers = seated.where("block is not null")
+    opened = seated.select("block", "shard", "words", F.when(F.col("block").isNull(), F.col("tables")).alias("tables"))
+    parents = written(opened.withColumnRenamed("block", "asker").groupBy("shard").applyInPandas(total_parent, PARENT),
+                      "parent-tables")
+    total, distinct = (x or 0 for x in seated.agg(F.sum("total"), F.sum("distinct")).first())
+    guests, once, twice = (x or 0 for x in parents.agg(F.sum("all_guests") / KEPT_SWEEPS, F.sum("once"), F.sum("twice")).first())
     # In the corpus every word has one table; the discount follows from the rare words.
     discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
     unseen = (1 + discount * distinct) / (1 + guests)
-    values = vocabulary.select("block", "word").join(words, "word")
+    values = answers.select("block", "shard", "n", "opened", "count", "tables").unionByName(
+        parents.where("asker is not null").select(F.col("asker").alias("block"), "shard", "guests"), allowMissingColumns=True)
 
     def score(part: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
-        number = dict(zip(values.word, range(len(values))))
-        text, context, word = word_pairs(part.text, number)
-        n = values.n.to_numpy()
+        text, context, word, hashes = word_pairs(part.text)
+        values = values.sort_values("shard")
+        guests_of = joined(values.guests.dropna()) / KEPT_SWEEPS
+        n, opened = joined(values.n.dropna()), joined(values.opened.dropna()) / KEPT_SWEEPS
+        count, tables = joined(values["count"].dropna()), joined(values.tables.dropna()) / KEPT_SWEEPS
         known = n > 0
-        # Unknown words are one outcome, numbered after the others.
-        outcome = np.where(known, np.arange(len(n)), len(n))
-        parent = np.append((values.tables.to_numpy() - discount) / (1 + guests), unseen)
+        parent = np.where(known, (guests_of - discount) / (1 + guests), unseen)
         base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
-        pair, at = np.unique(outcome[context] * len(parent) + outcome[word], return_inverse=True)
-        seated = np.bincount(at, ~part.held_out.to_numpy(bool)[text], len(pair)).astype(np.int64)
-        p = predictive(*np.divmod(pair, len(parent)), seated, parent, np.random.default_rng(len(pair)))
+        pair, at = np.unique(context * len(hashes) + word, return_inverse=True)
+        before, after = np.divmod(pair, len(hashes))
+        p = chances(count, tables, n[before], opened[before], parent[after])[at]
+        # Unknown words are one outcome, numbered after the others.
+        outcome = np.where(known, np.arange(len(n)), len(n))[word]
         size, ends = len(part), np.flatnonzero(np.diff(text)) + 1
-        own = [log_probability(*document) for document in zip(np.split(outcome[word], ends), np.split(p[at], ends))]
+        own = [log_probability(*document) for document in zip(np.split(outcome, ends), np.split(p, ends))]
         return pd.DataFrame({
             "doc_id": part.doc_id.to_numpy(), "held_out": part.held_out.to_numpy(), "n_tokens": np.bincount(text, minlength=size),
             "n_known": np.bincount(text, known[word], size).astype(np.int64), "train_tokens": total,

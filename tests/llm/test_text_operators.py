@@ -291,6 +291,20 @@ def test_order_of_words_matters(spark):
     assert all(score[i] > score[300 + i] + 30 for i in range(30))
 
 
+def test_word_pairs_are_learned_from_all_blocks(spark, monkeypatch):
+    # Invented texts that share one long sentence of words which also occur in any other order.
+    words = prose(7, 60).split()
+    sentence, r = " ".join(words), random.Random(8)
+    rows = [(i, f"{sentence} x{i}") for i in range(40)] + [(40 + i, " ".join(r.sample(words, 60))) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {row.doc_id: row for row in language_model.score_texts(docs, F.col("doc_id") % 5 == 1).collect()}
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 700)
+    dealt = {row.doc_id: row for row in language_model.score_texts(docs, F.col("doc_id") % 5 == 1).collect()}
+    for i, row in whole.items():
+        assert dealt[i][:5] == row[:5] and abs(dealt[i].base_score - row.base_score) < 1e-6
+        assert abs(dealt[i].score - row.score) < 0.05 * abs(row.score)
+
+
 def test_main_text_of_pages(spark):
     def page(i: int, body: str) -> str:
         return (f"<html><head><title>t</title><script>var a='</p>';</script><body><nav><a href=x>Menu {i}</a></nav>"
