@@ -23,6 +23,7 @@ from rxsavings.llm.tables import read, written
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 PASSAGE_CHARS = 60
+KEY_BUCKETS = 1 << 18
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 # Each starts where a run of digits starts, so that long runs are read once.
@@ -117,6 +118,17 @@ def _words(text: str) -> Column:
     return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
 
 
+def possible(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """`rows` without most of those whose `column` is not among that of `keys`; none of the others is lost.
+
+    Values are compared by a hash with few outcomes, so every task can hold those of `keys`, however
+    many there are.  A join that follows has less to sort and send.
+    """
+    bucket = F.pmod(F.xxhash64(column), F.lit(KEY_BUCKETS)).alias("bucket")
+    return (rows.withColumn("bucket", bucket).join(F.broadcast(keys.select(bucket).distinct()), "bucket", "left_semi")
+            .drop("bucket"))
+
+
 def disclosures(holders: DataFrame, docs: DataFrame, least: float, passages: int) -> DataFrame:
     """(entity, term, disclosure) of the words that reveal an entity by `least` or more.
 
@@ -127,11 +139,12 @@ def disclosures(holders: DataFrame, docs: DataFrame, least: float, passages: int
     places = holders.select("entity", "passage").distinct().groupBy("entity").agg(F.count("*").alias("of_entity"))
     shared = written(holders.join(places.where(F.col("of_entity") >= passages), "entity"), "shared-entities")
     together = written(
-        docs.join(shared, "doc_id")
+        possible(docs, shared, "doc_id").join(shared, "doc_id")
         .select("entity", "of_entity", "passage", F.explode(_words("text")).alias("term")).where(F.length("term") > 1)
         .distinct().groupBy("entity", "of_entity", "term").agg(F.count("*").alias("together"))
         .where((F.col("together") >= passages) & (2 * F.col("together") > F.col("of_entity"))), "words-of-entities")
-    terms = (docs.select(F.explode(_words("text")).alias("term")).join(together.select("term").distinct(), "term", "left_semi")
+    # Counted before they are joined, so that a task sends each word once and not once per document.
+    terms = (possible(docs.select(F.explode(_words("text")).alias("term")), together, "term")
              .groupBy("term").agg(F.count("*").alias("of_term")))
     total = F.lit(float(docs.count() + 1))
     mutual = F.log(F.col("together") * total / (F.col("of_entity") * F.greatest("of_term", "together")))
@@ -163,8 +176,9 @@ def find_personal_data(docs: DataFrame, generalise_from: float = 0.75, remove_fr
     of_doc = (holders.select("doc_id", "entity").distinct().join(revealing, "entity")
               .groupBy("doc_id", "term").agg((F.max("disclosure") >= remove_from).alias("remove"))
               .groupBy("doc_id").agg(F.collect_list(F.struct("term", "remove")).alias("terms")))
-    terms = (docs.where("text is not null").select("doc_id", "text", version)
-             .join(written(of_doc, "terms-of-documents"), "doc_id")
+    of_doc = written(of_doc, "terms-of-documents")
+    terms = (possible(docs.where("text is not null"), of_doc, "doc_id").select("doc_id", "text", version)
+             .join(of_doc, "doc_id")
              .mapInPandas(locate, f"doc_id long, version long, terms {TERMS}").dropDuplicates(["doc_id", "version"]))
     return (found.select("doc_id", "version", "spans").join(terms, ["doc_id", "version"], "left")
             .select("doc_id", "version", "spans", F.coalesce("terms", F.array().cast(TERMS)).alias("terms")))

@@ -93,6 +93,21 @@ def test_names_far_from_an_address_disclose_it(spark):
         assert "quillfeather" not in clean[i].text.lower() and "Mrs" in clean[i].text and prose(i, 80) in clean[i].text
 
 
+def test_words_are_counted_before_they_are_sent(spark):
+    # Addresses made up for the test.
+    docs = spark.createDataFrame([(i, f"word{i} anna writes to a@b.org about matter {i}") for i in range(9)], "doc_id long, text string")
+    holders = docs.selectExpr("doc_id", "'email:a@b.org' AS entity", "doc_id AS passage")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = personal_data.disclosures(holders, docs, 0.0, 3)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    # No join that sorts and sends its sides stands between the single words and their count.
+    counted = plan[plan.rindex("HashAggregate(keys=[term", 0, plan.index("Generate explode")):plan.index("Generate explode")]
+    assert "BroadcastHashJoin" in counted and "SortMergeJoin" not in counted
+
+
 def test_byte_pairs_equal_the_library_and_decode_back(docs):
     ranks = byte_pairs.read_ranks()
     library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
