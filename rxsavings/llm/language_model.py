@@ -6,7 +6,7 @@ customer for each table that the contexts opened.  A new table there is a word n
 training; all such words are one outcome.  A document being scored repeats its own words, and
 so has a restaurant below those of its contexts.
 
-Documents are dealt into blocks of bounded size, and words into shards by their hash.  Each block
+Documents are read in blocks of bounded size, and words dealt into shards by their hash.  Each block
 sends the counts of its distinct word pairs to the shards of their contexts.  There every context
 is seated with all its customers in the corpus, and each block is answered in the order in which
 it asked.  The parent's tables are totalled in the same way, in the shards of the words served, so
@@ -16,7 +16,7 @@ neither the word pairs nor the vocabulary are ever held in one place.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -56,20 +56,44 @@ def seat(customers: np.ndarray, chance: np.ndarray, discount: float, rng: np.ran
     return tables
 
 
-def word_pairs(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, preceding word, word) numbers of all tokens, and the hashes of the words.
+def numbered(batches: Iterable[pd.DataFrame], block_bytes: int) -> Iterator[pd.DataFrame]:
+    """The documents in blocks of about `block_bytes` of text, one row each, with numbers in place of words.
 
-    The end token also stands before the first.  Words are numbered in order of their 64-bit hashes,
-    so the same texts give the same numbers in whatever order they come.
+    Words are numbered as they come, so frequent ones have small numbers.  `hashes` has their 64-bit hashes
+    in order, and `place` where in that order each number's hash is.
     """
+    rows, size = [], 0
+    for part in batches:
+        for row in part.itertuples(index=False):
+            rows.append(row)
+            size += len(row.text or "")
+            if size >= block_bytes:
+                yield block_row(rows)
+                rows, size = [], 0
+    if rows:
+        yield block_row(rows)
+
+
+def block_row(rows: list) -> pd.DataFrame:
     number: dict[bytes, int] = {b"": 0}
-    found = [[number.setdefault(word, len(number)) for word in tokens(text)] for text in texts]
-    sizes = np.array([len(words) for words in found], np.int64)
-    hashes = pd.util.hash_array(np.array(list(number), object), categorize=False)
-    hashes, place = np.unique(hashes, return_inverse=True)
-    word = place[np.fromiter((w for words in found for w in words), np.int64, int(sizes.sum()))]
+    found = [np.array([number.setdefault(word, len(number)) for word in tokens(row.text)]) for row in rows]
+    hashes, place = np.unique(pd.util.hash_array(np.array(list(number), object), categorize=False), return_inverse=True)
+    return pd.DataFrame({
+        "doc_id": [[row.doc_id for row in rows]], "held_out": [packed(np.array([row.held_out for row in rows]))],
+        "sizes": [packed(np.array(list(map(len, found))))], "hashes": [packed_sorted(hashes)], "place": [packed(place)],
+        "words": [packed(np.concatenate(found))]})
+
+
+def word_pairs(block: NamedTuple) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """(text, preceding word, word) of all tokens of a block, and how many different words it has.
+
+    The end token also stands before the first.  Words are told by the places of their hashes, so the
+    same texts give the same numbers in whatever order they come.
+    """
+    sizes, place, words = unpacked([block.sizes, block.place, block.words])
+    word = place[words]
     # Every text ends with the end token, so the one before the first word is always that.
-    return np.repeat(np.arange(len(sizes)), sizes), np.concatenate([place[:1], word[:-1]]), word, hashes
+    return np.repeat(np.arange(len(sizes)), sizes), np.concatenate([place[:1], word[:-1]]), word, int(place.max()) + 1
 
 
 def shard_bounds(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -138,15 +162,21 @@ def joined(arrays: Iterable[bytes]) -> np.ndarray:
     return np.concatenate([np.empty(0, np.int64), *unpacked(arrays)])
 
 
-def joined_hashes(arrays: Iterable[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(arrays), np.uint64)
+def packed_sorted(numbers: np.ndarray) -> bytes:
+    """Ascending numbers or hashes, by their differences, which have fewer bytes."""
+    return packed(np.diff(numbers, prepend=numbers.dtype.type(0)))
 
 
-def ask(part: pd.DataFrame, shards: int) -> pd.DataFrame:
+def unpacked_sorted(arrays: Iterable[bytes]) -> list[np.ndarray]:
+    return [np.cumsum(own.view(np.uint64), dtype=np.uint64) for own in unpacked(arrays)]
+
+
+def ask(block: NamedTuple, shards: int) -> pd.DataFrame:
     """The distinct word pairs of a block with their training counts, one row per shard of contexts."""
-    text, context, word, hashes = word_pairs(part.text)
+    text, context, word, _ = word_pairs(block)
+    hashes = unpacked_sorted([block.hashes])[0]
     pair, at = np.unique(context * len(hashes) + word, return_inverse=True)
-    count = np.bincount(at, ~part.held_out.to_numpy(bool)[text], len(pair))
+    count = np.bincount(at, joined([block.held_out])[text] == 0, len(pair))
     before, after = np.divmod(pair, len(hashes))
     followers = np.bincount(before, minlength=len(hashes))
     bounds, rows = shard_bounds(hashes, shards), []
@@ -154,11 +184,12 @@ def ask(part: pd.DataFrame, shards: int) -> pd.DataFrame:
     for shard in np.flatnonzero(np.diff(bounds)):
         own, pairs = slice(*bounds[shard:shard + 2]), slice(*ends[shard:shard + 2])
         served, dish = np.unique(after[pairs], return_inverse=True)
-        rows.append((part.block.iloc[0], shard, hashes[own].tobytes(), packed(followers[own]), hashes[served].tobytes(),
+        rows.append((block.block, shard, packed_sorted(hashes[own]), packed(followers[own]), packed_sorted(hashes[served]),
                      packed(dish), packed(count[pairs])))
     return pd.DataFrame(rows, columns=["block", "shard", "words", "followers", "served", "dish", "count"])
 
 
+NUMBERED = "doc_id array<string>, held_out binary, sizes binary, hashes binary, place binary, words binary"
 ASKED = "block long, shard long, words binary, followers binary, served binary, dish binary, count binary"
 OPENED = "asker long, shard long, words binary, tables binary"
 SEATED = "block long, shard long, words binary, n binary, opened binary, count binary, tables binary, total long, distinct long"
@@ -181,36 +212,39 @@ def split(numbers: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
 
 
 def gather(asked: pd.DataFrame) -> Contexts:
-    words, context = np.unique(joined_hashes(asked.words), return_inverse=True)
-    served, place = np.unique(joined_hashes(asked.served), return_inverse=True)
-    dishes = unpacked(asked.dish)
-    dish = np.concatenate([own[at] for own, at in zip(split(place, [len(own) // 8 for own in asked.served]), dishes)])
+    asked_words, asked_served, dishes = unpacked_sorted(asked.words), unpacked_sorted(asked.served), unpacked(asked.dish)
+    words, context = np.unique(np.concatenate(asked_words), return_inverse=True)
+    served, place = np.unique(np.concatenate(asked_served), return_inverse=True)
+    dish = np.concatenate([own[at] for own, at in zip(split(place, list(map(len, asked_served))), dishes)])
     pair, at = np.unique(np.repeat(context, joined(asked.followers)) * len(served) + dish, return_inverse=True)
     count = np.bincount(at, joined(asked["count"]), len(pair)).astype(np.int64)
     return Contexts(words, served, *np.divmod(pair, len(served)), count,
-                    split(context, [len(own) // 8 for own in asked.words]), split(at, list(map(len, dishes))))
+                    split(context, list(map(len, asked_words))), split(at, list(map(len, dishes))))
 
 
 def opened_tables(contexts: Contexts, tables: np.ndarray, shards: int, asker: int | None) -> pd.DataFrame:
     """Tables that the contexts opened for each word, for the shards of these words; last, in a shard of its own, their sum."""
     guests = np.bincount(contexts.after, tables, len(contexts.served)).astype(np.int64)
     bounds = shard_bounds(contexts.served, shards)
-    rows = [(asker, shard, contexts.served[a:b].tobytes(), packed(guests[a:b]))
+    rows = [(asker, shard, packed_sorted(contexts.served[a:b]), packed(guests[a:b]))
             for shard, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
-    rows.append((asker, shards, bytes(8), packed(guests.sum(keepdims=True))))
+    rows.append((asker, shards, packed(np.zeros(1)), packed(guests.sum(keepdims=True))))
     return pd.DataFrame(rows, columns=["asker", "shard", "words", "tables"]).astype({"asker": "Int64"})
 
 
 def total_parent(opened: pd.DataFrame) -> pd.DataFrame:
-    """Tables that all contexts opened for the words of a shard, for each asker in the order of its words."""
-    words, at = np.unique(joined_hashes(opened.words), return_inverse=True)
-    # Rows without tables only ask.
-    sizes = [len(own) // 8 for own in opened.words]
-    tables = np.concatenate([np.zeros(size, np.int64) if given is None else unpacked([given])[0]
-                             for size, given in zip(sizes, opened.tables)])
-    guests = np.bincount(at, tables, len(words)).astype(np.int64)
-    rows = [(asker, shard, packed(guests[places]), 0, 0, 0) for asker, shard, places
-            in zip(opened.asker, opened.shard, split(at, sizes)) if pd.notna(asker)]
+    """Tables that all contexts opened for the words of a shard, for each asker in the order of its words.
+
+    Rows without tables only ask, for words told by their places among all of the shard.
+    """
+    telling = opened[opened.tables.notna()]
+    told = unpacked_sorted(telling.words)
+    words, at = np.unique(np.concatenate(told), return_inverse=True)
+    guests = np.bincount(at, np.concatenate(unpacked(telling.tables)), len(words)).astype(np.int64)
+    asking = opened[opened.tables.isna()]
+    places = [*split(at, list(map(len, told))), *unpacked_sorted(asking.words)]
+    askers = pd.concat([telling.asker, asking.asker])
+    rows = [(asker, opened.shard.iloc[0], packed(guests[own]), 0, 0, 0) for asker, own in zip(askers, places) if pd.notna(asker)]
     mean = guests / KEPT_SWEEPS
     rows.append((None, opened.shard.iloc[0], None, guests.sum(), np.count_nonzero((mean > 0) & (mean < 1.5)),
                  np.count_nonzero((mean >= 1.5) & (mean <= 2.5))))
@@ -229,11 +263,14 @@ def seat_contexts(asked: pd.DataFrame, parent: pd.DataFrame, shards: int) -> pd.
     n = np.bincount(contexts.before, contexts.count, len(contexts.words)).astype(np.int64)
     opened = np.bincount(contexts.before, tables, len(contexts.words)).astype(np.int64)
     answers = pd.DataFrame([
-        (block, shard, own, packed(n[w]), packed(opened[w]), packed(contexts.count[p]), packed(tables[p]), 0, 0)
-        for block, shard, own, w, p in zip(asked.block, asked.shard, asked.words, contexts.asked_words, contexts.asked_pairs)],
+        (block, shard, packed_sorted(w), packed(n[w]), packed(opened[w]), packed(contexts.count[p]), packed(tables[p]), 0, 0)
+        for block, shard, w, p in zip(asked.block, asked.shard, contexts.asked_words, contexts.asked_pairs)],
         columns=[column.split()[0] for column in SEATED.split(", ")]).astype({"block": "Int64"})
     answers.loc[0, ["total", "distinct"]] = n.sum(), np.count_nonzero(n)
     told = opened_tables(contexts, tables, shards, None).iloc[:-1].rename(columns={"asker": "block"})
+    # All words of the shard, in the order to which the places in the answers refer.
+    told.loc[len(told)] = [None, asked.shard.iloc[0], packed_sorted(contexts.words), packed(np.zeros(len(contexts.words)))]
+    told = told.astype({"block": "Int64"})
     return pd.concat([answers, told.assign(n=None, opened=None, count=None, total=0, distinct=0)])[answers.columns]
 
 
@@ -245,22 +282,26 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     (log10 probability under the model; perplexity is 10 ** (-score / n_tokens)).  Null texts
     count as empty: one end token.  Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    block_bytes = BLOCK_BYTES
+    docs = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    # As many partitions as blocks, so that tasks stay small however much there is to read.
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition(blocks, "block")
-    asked = (dealt.groupBy("block").applyInPandas(lambda part: ask(part, blocks), ASKED)
-             .repartition(blocks, "shard"))
+    # As many shards as blocks, so that tasks stay small however much there is to read.
+    shards = size // block_bytes + 1
+    # The texts themselves are read once and never sent; their numbers take less than half the room.
+    blocks = written(docs.mapInPandas(lambda batches: numbered(batches, block_bytes), NUMBERED)
+                     .withColumn("block", F.monotonically_increasing_id()), "numbered-words")
+    asked = (blocks.drop("doc_id").mapInPandas(
+        lambda batches: (ask(block, shards) for part in batches for block in part.itertuples()), ASKED)
+             .repartition(shards, "shard"))
 
     def first_tables(part: pd.DataFrame) -> pd.DataFrame:
         contexts = gather(part)
-        return opened_tables(contexts, np.minimum(contexts.count, 1), blocks, part.shard.iloc[0])
+        return opened_tables(contexts, np.minimum(contexts.count, 1), shards, part.shard.iloc[0])
 
     # At first every pair has one table.
     first = asked.groupBy("shard").applyInPandas(first_tables, OPENED).groupBy("shard").applyInPandas(total_parent, PARENT)
     seated = written(asked.groupBy("shard").cogroup(first.where("asker is not null").groupBy("asker")).applyInPandas(
-        lambda part, parent: seat_contexts(part, parent, blocks), SEATED), "seated-contexts")
+        lambda part, parent: seat_contexts(part, parent, shards), SEATED), "seated-contexts")
     answers = seated.where("block is not null")
     opened = seated.select("block", "shard", "words", F.when(F.col("block").isNull(), F.col("tables")).alias("tables"))
     parents = written(opened.withColumnRenamed("block", "asker").groupBy("shard").applyInPandas(total_parent, PARENT),
@@ -274,7 +315,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         parents.where("asker is not null").select(F.col("asker").alias("block"), "shard", "guests"), allowMissingColumns=True)
 
     def score(part: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
-        text, context, word, hashes = word_pairs(part.text)
+        block = next(part.itertuples())
+        text, context, word, distinct_words = word_pairs(block)
         values = values.sort_values("shard")
         guests_of = joined(values.guests.dropna()) / KEPT_SWEEPS
         n, opened = joined(values.n.dropna()), joined(values.opened.dropna()) / KEPT_SWEEPS
@@ -282,21 +324,21 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         known = n > 0
         parent = np.where(known, (guests_of - discount) / (1 + guests), unseen)
         base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
-        pair, at = np.unique(context * len(hashes) + word, return_inverse=True)
-        before, after = np.divmod(pair, len(hashes))
+        pair, at = np.unique(context * distinct_words + word, return_inverse=True)
+        before, after = np.divmod(pair, distinct_words)
         p = chances(count, tables, n[before], opened[before], parent[after])[at]
         # Unknown words are one outcome, numbered after the others.
         outcome = np.where(known, np.arange(len(n)), len(n))[word]
-        size, ends = len(part), np.flatnonzero(np.diff(text)) + 1
+        size, ends = len(block.doc_id), np.flatnonzero(np.diff(text)) + 1
         own = [log_probability(*document) for document in zip(np.split(outcome, ends), np.split(p, ends))]
         return pd.DataFrame({
-            "doc_id": part.doc_id.to_numpy(), "held_out": part.held_out.to_numpy(), "n_tokens": np.bincount(text, minlength=size),
+            "doc_id": block.doc_id, "held_out": joined([block.held_out]) != 0, "n_tokens": np.bincount(text, minlength=size),
             "n_known": np.bincount(text, known[word], size).astype(np.int64), "train_tokens": total,
             "base_score": np.bincount(text, base[word], size), "score": own})
 
-    return dealt.groupBy("block").cogroup(values.groupBy("block")).applyInPandas(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-               "base_score double, score double")
+    return (blocks.drop("hashes").repartition(shards, "block").groupBy("block").cogroup(values.groupBy("block")).applyInPandas(
+        score, "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+               "base_score double, score double").withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

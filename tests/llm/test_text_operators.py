@@ -320,6 +320,12 @@ def test_word_pairs_are_learned_from_all_blocks(spark, monkeypatch):
         assert abs(dealt[i].score - row.score) < 0.05 * abs(row.score)
 
 
+def test_texts_are_scored_without_being_sent(spark):
+    docs = spark.createDataFrame([(i, prose(i, 30)) for i in range(20)], "doc_id long, text string")
+    plan = language_model.score_texts(docs, F.col("doc_id") % 5 == 1)._jdf.queryExecution().sparkPlan().toString()
+    assert "words#" in plan and "text#" not in plan
+
+
 def test_main_text_of_pages(spark):
     def page(i: int, body: str) -> str:
         return (f"<html><head><title>t</title><script>var a='</p>';</script><body><nav><a href=x>Menu {i}</a></nav>"
