@@ -25,6 +25,8 @@ from rxsavings.sources.store import SummaryStore
 MONTH = ("year", "month")
 LOG = schemas.struct(("delivery", D), ("claims", L), ("months_changed", L), ("store_total", DBL), ("store_rx_ct", L))
 ADDED = T.StructType([*schemas.SUMMARY.fields, T.StructField("delivery", D)])
+#: Summary rows that one task totals, about; each takes up to half a kilobyte of its memory.
+ROWS_PER_TASK = 300_000
 
 
 class DeliveredStore:
@@ -54,8 +56,10 @@ class DeliveredStore:
         changed = self.added.read().where(named).select("dataset", *MONTH).distinct()
         months = changed.count()
         if months:
-            touched = self.added.read().join(changed.select(*MONTH).distinct(), list(MONTH), "left_semi")
-            self.store.replace_datasets(summarize(touched, count_rows=False))
+            # Months are few, so a shuffle on them, for this join, would total a whole month in one task.
+            touched = self.added.read().join(F.broadcast(changed.select(*MONTH).distinct()), list(MONTH), "left_semi")
+            tasks = touched.count() // ROWS_PER_TASK + 1
+            self.store.replace_datasets(summarize(touched.repartition(tasks, *schemas.SUMMARY_KEYS), count_rows=False))
         (self.store.read().agg(sum0("total").alias("store_total"), count_sum().alias("store_rx_ct"))
          .select(F.lit(delivery).alias("delivery"), F.lit(claims.count()).cast("bigint").alias("claims"),
                  F.lit(months).cast("bigint").alias("months_changed"), "store_total", "store_rx_ct")

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxsavings import schemas
-from rxsavings.operators import corrections, estimates, repairs, reports, summary
+from rxsavings.operators import corrections, deliveries, estimates, repairs, reports, summary
 from rxsavings.operators.deliveries import DeliveredStore
 from rxsavings.operators.view import summary_view
 from tests import builders
@@ -119,3 +120,28 @@ def test_a_delivery_without_priced_claims_is_logged(spark, tmp_path):
     store = DeliveredStore(spark, str(tmp_path / "store"))
     store.take(D(2024, 1, 1), claims.where("ndc = 'N9'"), drugs, prices)
     assert [tuple(r) for r in store.log().collect()] == [(D(2024, 1, 1), 1, 0, 0.0, 0)]
+
+
+def test_a_month_is_totalled_in_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "ROWS_PER_TASK", 20, raising=False)
+    codes = [f"N{i}" for i in range(80)]
+    drugs = builders.drug_ref(spark, [(c, "G1", False, f"product {c}", "alpha", "Misc") for c in codes])
+    prices = builders.price_list(spark, [("G1", D(2024, 1, 1), D(2024, 12, 31), 1.0, False)])
+    store = DeliveredStore(spark, str(tmp_path / "store"))
+    tasks = []
+
+    replace = store.store.replace_datasets
+
+    def watched(rows):
+        tasks.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        replace(rows)
+
+    store.store.replace_datasets = watched
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the tables were large
+    try:
+        store.take(D(2024, 1, 1), builders.claims(spark, [(c, D(2024, 2, 1), 2.0, 3.0, 1.0, True) for c in codes]), drugs, prices)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sum(tasks) == 80 and max(tasks) <= 40
+    assert [tuple(r) for r in store.log().collect()] == [(D(2024, 1, 1), 80, 1, 480.0, 80)]
